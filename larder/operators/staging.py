@@ -16,21 +16,24 @@ from larder.sources.raw import RawTables
 BATCH = "product_item_supplier_batch_id"
 
 
-def stage_orders(orders: DataFrame) -> DataFrame:
+def stage_orders(orders: DataFrame, with_loaded_at: bool = False) -> DataFrame:
     """Order lines with a time.  ``primary_key`` = order id + batch id + location id.
 
     The three parts are joined without a separator (so different triples can collide), a
     NULL batch or location reads as empty text, and a NULL order id gives a NULL key.
+    ``with_loaded_at`` adds the load time as a last column, for targets that version rows.
     """
-    return (orders.where(F.col("CreatedAt").isNotNull())
-            .select(F.concat(F.col("OrderId"),
-                             F.coalesce(F.col("ProductItemSupplierBatchId"), F.lit("")),
-                             F.coalesce(F.col("LocationId"), F.lit(""))).alias("primary_key"),
-                    F.col("OrderId").alias("order_id"),
-                    F.col("ProductItemSupplierBatchId").alias(BATCH),
-                    F.col("LocationId").alias("location_id"),
-                    F.col("CreatedAt").alias("created_at"),
-                    F.col("Amount").cast("bigint").alias("amount")))
+    cols = [F.concat(F.col("OrderId"),
+                     F.coalesce(F.col("ProductItemSupplierBatchId"), F.lit("")),
+                     F.coalesce(F.col("LocationId"), F.lit(""))).alias("primary_key"),
+            F.col("OrderId").alias("order_id"),
+            F.col("ProductItemSupplierBatchId").alias(BATCH),
+            F.col("LocationId").alias("location_id"),
+            F.col("CreatedAt").alias("created_at"),
+            F.col("Amount").cast("bigint").alias("amount")]
+    if with_loaded_at:
+        cols.append(F.col("LoadedAt").alias("loaded_at"))
+    return orders.where(F.col("CreatedAt").isNotNull()).select(*cols)
 
 
 def stage_transitions(transitions: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from larder.sources.storage import Warehouse
 
 LEDGER_TABLE = "stock_ledger"
 DEFAULT_BUCKETS = 64
+STORED_COLUMNS = [*LEDGER_COLUMNS, "prior_stock", "_bucket"]
 
 
 def _bucket(buckets: int) -> F.Column:
@@ -33,7 +34,8 @@ def _key_id() -> F.Column:
 def write_ledger(wh: Warehouse, facts: Facts, buckets: int = DEFAULT_BUCKETS,
                  table: str = LEDGER_TABLE) -> None:
     """Store the full ledger bucketed by key."""
-    led = ledger_from_events(stock_events(facts)).withColumn("_bucket", _bucket(buckets))
+    led = ledger_from_events(stock_events(facts), with_prior=True).withColumn(
+        "_bucket", _bucket(buckets))
     wh.overwrite(table, led, partition_by="_bucket")
 
 
@@ -41,7 +43,7 @@ def update_ledger(wh: Warehouse, facts: Facts, new_facts: Facts, buckets: int =
                   table: str = LEDGER_TABLE) -> DataFrame:
     """Recompute the keys touched by ``new_facts`` (rows already included in ``facts``).
 
-    Returns the touched keys.  ``facts`` are all fact rows after the arrival; ``new_facts``
+    Returns the touched keys with their buckets.  ``facts`` are all fact rows after the arrival; ``new_facts``
     are the facts of the newly arrived raw rows only.
     """
     touched = (stock_events(new_facts).select(_key_id().alias("_kid"), *KEY)
@@ -49,16 +51,21 @@ def update_ledger(wh: Warehouse, facts: Facts, new_facts: Facts, buckets: int =
                .checkpoint())
     events = (stock_events(facts).withColumn("_kid", _key_id())
               .join(touched.select("_kid"), on="_kid", how="left_semi").drop("_kid"))
-    recomputed = ledger_from_events(events).withColumn("_bucket", _bucket(buckets))
+    recomputed = ledger_from_events(events, with_prior=True).withColumn("_bucket", _bucket(buckets))
     hit = touched.select("_bucket").distinct()
     stored = wh.read(table)
     kept = (stored.join(F.broadcast(hit), on="_bucket", how="left_semi")
             .withColumn("_kid", _key_id())
             .join(touched.select("_kid"), on="_kid", how="left_anti").drop("_kid"))
-    rows = kept.select(*LEDGER_COLUMNS, "_bucket").unionByName(
-        recomputed.select(*LEDGER_COLUMNS, "_bucket"))
-    wh.replace_partitions(table, rows, partition_by="_bucket")
-    return touched.select(*KEY)
+    rows = kept.select(*STORED_COLUMNS).unionByName(recomputed.select(*STORED_COLUMNS))
+    # The bucket numbers are bounded by ``buckets``, so listing them on the driver is cheap.
+    wh.replace_partitions(table, rows, partition_by="_bucket",
+                          partitions=touched_buckets(touched))
+    return touched.select(*KEY, "_bucket")
+
+
+def touched_buckets(touched: DataFrame) -> list[int]:
+    return sorted(r[0] for r in touched.select("_bucket").distinct().collect())
 
 
 def read_ledger(wh: Warehouse, table: str = LEDGER_TABLE) -> DataFrame:

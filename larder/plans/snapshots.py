@@ -44,7 +44,10 @@ def refresh_daily_snapshots(wh: Warehouse, ledger: DataFrame, start: Cutoff, end
         write_daily_snapshots(wh, ledger, start, end, table)
         return new.select("snapshot_date").distinct()
     dates = changed_dates(wh.read(table), new).checkpoint()
-    if not dates.isEmpty():
+    # At most one value per date of the requested range, so it is safe to list.
+    changed = sorted(r[0] for r in dates.collect())
+    if changed:
         rows = new.join(F.broadcast(dates), on="snapshot_date", how="left_semi")
-        wh.replace_partitions(table, rows, partition_by="snapshot_date", sort_within=_CLUSTER)
+        wh.replace_partitions(table, rows, partition_by="snapshot_date", sort_within=_CLUSTER,
+                              partitions=[d.isoformat() for d in changed])
     return dates

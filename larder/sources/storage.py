@@ -9,6 +9,9 @@ its marker is created, so readers and restarted jobs never see a half-written se
 * ``<n>.parts``  the segment replaces exactly the partitions it contains (tables written
   with ``partition_by``); other partitions keep their stored files.
 
+A marker may carry a tag (``<n>.delta.<tag>``): a write with a tag that is already
+committed is skipped, which makes replayed streaming micro-batches idempotent.
+
 Commit numbers only grow and markers are created with ``overwrite=False``, so two writers
 racing for the same number cannot both win.  Files are reached through the Hadoop
 ``FileSystem`` of the session, so the same code runs on local disk, HDFS or object stores.
@@ -26,7 +29,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_MARKER = re.compile(r"^(\d{8})\.(base|delta|parts)$")
+_MARKER = re.compile(r"^(\d{8})\.(base|delta|parts)(?:\.([A-Za-z0-9_-]+))?$")
 
 
 def shared_work_dir(spark: SparkSession, prefix: str) -> str:
@@ -84,6 +87,7 @@ class _State:
     parts: dict[str, list[str]] = field(default_factory=dict)
     last: int = 0
     partitioned: bool = False
+    tags: set = field(default_factory=set)
 
 
 class Warehouse:
@@ -111,11 +115,13 @@ class Warehouse:
     # ----------------------------------------------------------------- state
     def _state(self, name: str) -> _State:
         table = self._table(name)
-        commits = sorted((m.group(1), m.group(2)) for m in
+        commits = sorted((m.group(1), m.group(2), m.group(3)) for m in
                          (_MARKER.match(n) for n in self._fs.list_names(f"{table}/_commits"))
                          if m)
         state = _State()
-        for number, kind in commits:
+        for number, kind, tag in commits:
+            if tag:
+                state.tags.add(tag)
             seg = f"{table}/seg-{number}"
             state.last = int(number)
             if kind == "base":
@@ -129,10 +135,16 @@ class Warehouse:
                     state.parts.setdefault(p, []).append(f"{seg}/{p}")
             else:
                 for p in (n for n in self._fs.list_names(seg) if "=" in n):
-                    state.parts[p] = [f"{seg}/{p}"]
+                    if self._has_data(f"{seg}/{p}"):
+                        state.parts[p] = [f"{seg}/{p}"]
+                    else:
+                        state.parts.pop(p, None)
                 state.segments.append(seg)
         return state
 
+    def _has_data(self, folder: str) -> bool:
+        return any(not n.startswith(("_", ".")) for n in self._fs.list_names(folder))
+
     def exists(self, name: str) -> bool:
         return self._state(name).last > 0
 
@@ -166,10 +178,17 @@ class Warehouse:
         return self.read(name).agg(F.max(column)).first()[0]
 
     # ---------------------------------------------------------------- writes
+    def has_tag(self, name: str, tag: str) -> bool:
+        """Whether a write tagged ``tag`` is committed to the table."""
+        return tag in self._state(name).tags
+
     def _write(self, name: str, df: DataFrame, kind: str,
-               partition_by: str | None = None, sort_within: list[str] | None = None) -> None:
+               partition_by: str | None = None, sort_within: list[str] | None = None,
+               tag: str | None = None, cleared: list | None = None) -> bool:
         table = self._table(name)
         state = self._state(name)
+        if tag is not None and tag in state.tags:
+            return False
         taken = {int(n[4:]) for n in self._fs.list_names(table) if n.startswith("seg-")}
         number = max([state.last, *taken]) + 1
         seg = f"{table}/seg-{number:08d}"
@@ -182,27 +201,41 @@ class Warehouse:
         if partition_by is not None:
             writer = writer.partitionBy(partition_by)
         writer.parquet(seg)
+        for value in cleared or []:
+            if not self._fs.exists(f"{seg}/{partition_by}={value}"):
+                self._fs.mkdirs(f"{seg}/{partition_by}={value}")
         self._notify(name, "written")
         self._fs.mkdirs(f"{table}/_commits")
-        if not self._fs.create_marker(f"{table}/_commits/{number:08d}.{kind}"):
+        marker = f"{number:08d}.{kind}" + (f".{tag}" if tag else "")
+        if not self._fs.create_marker(f"{table}/_commits/{marker}"):
             raise RuntimeError(f"concurrent commit to {name!r} at {number}")
         self._notify(name, "committed")
+        return True
 
     def overwrite(self, name: str, df: DataFrame, partition_by: str | None = None,
                   sort_within: list[str] | None = None) -> None:
         """Replace the whole table."""
         self._write(name, df, "base", partition_by, sort_within)
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add rows; new columns are allowed and read as NULL in older rows."""
+    def append(self, name: str, df: DataFrame, tag: str | None = None) -> bool:
+        """Add rows; new columns are allowed and read as NULL in older rows.
+
+        With a ``tag``, the append happens at most once; returns whether it was written.
+        """
         kind = "delta" if self.exists(name) else "base"
-        self._write(name, df, kind)
+        return self._write(name, df, kind, tag=tag)
 
     def replace_partitions(self, name: str, df: DataFrame, partition_by: str,
-                           sort_within: list[str] | None = None) -> None:
-        """Replace the partitions present in ``df``; keep all other stored partitions."""
+                           sort_within: list[str] | None = None,
+                           partitions: list | None = None) -> None:
+        """Replace the partitions present in ``df``; keep all other stored partitions.
+
+        ``partitions`` lists values that are replaced even if ``df`` has no rows for them
+        (they become empty).  Values are written as Spark formats partition folders, so
+        use integer, date or plain-text partition columns.
+        """
         kind = "parts" if self.exists(name) else "base"
-        self._write(name, df, kind, partition_by, sort_within)
+        self._write(name, df, kind, partition_by, sort_within, cleared=partitions)
 
     def live_files(self, name: str) -> list[str]:
         """Folders currently making up the table (segments, or partition folders)."""
