@@ -18,13 +18,15 @@ def read(root: str, name: str) -> pd.DataFrame:
 
 
 def _v(x):
-    """Turn pandas missing values into None."""
-    if x is None:
+    """Plain Python values: None for missing, datetime for timestamps, int for integers."""
+    if x is None or x is pd.NaT:
         return None
     if isinstance(x, float) and math.isnan(x):
         return None
-    if x is pd.NaT or (hasattr(pd, "isna") and not isinstance(x, (list, tuple)) and pd.isna(x)):
-        return None
+    if isinstance(x, pd.Timestamp):
+        return x.to_pydatetime()
+    if hasattr(x, "item"):
+        return x.item()
     return x
 
 
