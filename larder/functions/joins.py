@@ -22,14 +22,17 @@ def spread_null_key(key: str, salt: list[str]) -> Column:
 
 
 def left_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                salt: list[str]) -> DataFrame:
-    """``fact LEFT JOIN dim ON fact_key = dim_key``, with NULL fact keys spread out.
-
-    The dimension key column is dropped from the result.  Which side is broadcast is left
-    to Spark's size check (``spark.sql.autoBroadcastJoinThreshold``, re-checked at run
-    time by adaptive execution); a hot non-NULL key on the fact side is split by adaptive
-    skew-join handling.
+                salt: list[str] | None = None) -> DataFrame:
+    """``fact LEFT JOIN dim ON fact_key = dim_key``; the dimension key is dropped.
+
+    Which side is broadcast is left to Spark's size check
+    (``spark.sql.autoBroadcastJoinThreshold``, re-checked at run time by adaptive
+    execution).  For a dimension that grows with the data, and so may be joined by a
+    shuffle, pass ``salt``: NULL fact keys are then spread over many partitions instead of
+    one.  A hot non-NULL key on the fact side is split by adaptive skew-join handling.
     """
+    if salt is None:
+        return fact.join(dim, F.col(fact_key) == F.col(dim_key), how="left").drop(dim_key)
     jk = "_lookup_key"
     left = fact.withColumn(jk, spread_null_key(fact_key, salt))
     right = (dim.where(~F.col(dim_key).startswith(_NULL_KEY_PREFIX))

@@ -46,16 +46,6 @@ class Dims:
                 "dim_inventory_stages": self.stages,
                 "dim_product_item_supplier_batches": self.batches}
 
-    def batch_products(self) -> DataFrame:
-        """Batch attributes with their product's name and category (one lookup table)."""
-        products = self.products.select("product_id", "product_name", "food_category")
-        return self.batches.join(products, on="product_id", how="left")
-
-    def stage_locations(self) -> DataFrame:
-        """Stage type and location name per stage id."""
-        return self.stages.select("inventory_stage_id", "discriminator", "location_id").join(
-            self.locations, on="location_id", how="left")
-
 
 def build_dims(staged: Staged) -> Dims:
     return Dims(products=product_dim(staged.products),
@@ -64,15 +54,58 @@ def build_dims(staged: Staged) -> Dims:
                 batches=batch_dim(staged.batches))
 
 
+# Each dimension is looked up through one fixed projection, so every use in a plan is the
+# same subtree and Spark builds (or shuffles) it once and reuses it.
+def _batch_lookup(dims: Dims) -> DataFrame:
+    return dims.batches.select(F.col(BATCH).alias("_b"), "product_id", "production_date",
+                               "expiry_date")
+
+
+def _product_lookup(dims: Dims) -> DataFrame:
+    return dims.products.select(F.col("product_id").alias("_p"), "product_name", "food_category")
+
+
+def _stage_lookup(dims: Dims) -> DataFrame:
+    return dims.stages.select(F.col("inventory_stage_id").alias("_s"),
+                              F.col("discriminator").alias("_st"), F.col("location_id").alias("_sl"))
+
+
+def _location_lookup(dims: Dims) -> DataFrame:
+    return dims.locations.select(F.col("location_id").alias("_l"),
+                                 F.col("location_name").alias("_ln"))
+
+
+def _with_product(fact: DataFrame, dims: Dims, salt: list[str]) -> DataFrame:
+    """Look up the batch (product id, dates) and then the batch's product attributes.
+
+    Each dimension is joined on its own rather than pre-joined, so Spark's size check sees
+    the plain table: products (fixed reference data) are broadcast, and batches are
+    broadcast while small and sort-merge joined once they outgrow the threshold.
+    """
+    out = left_lookup(fact, _batch_lookup(dims), BATCH, "_b", salt)
+    return left_lookup(out, _product_lookup(dims), "product_id", "_p")
+
+
+def _with_stage(fact: DataFrame, dims: Dims, stage_key: str,
+                type_col: str, location_id_col: str | None, name_col: str) -> DataFrame:
+    """Look up a stage's type and location id, then the location's name.
+
+    Stage ids of movements and counts are never NULL, so the stage join needs no spreading;
+    locations are fixed reference data and always small enough to broadcast.
+    """
+    out = left_lookup(fact, _stage_lookup(dims), stage_key, "_s")
+    out = left_lookup(out, _location_lookup(dims), "_sl", "_l")
+    out = out.withColumnsRenamed({"_st": type_col, "_ln": name_col})
+    return (out.withColumnRenamed("_sl", location_id_col) if location_id_col
+            else out.drop("_sl"))
+
+
 def order_facts(orders: DataFrame, dims: Dims) -> DataFrame:
     """Order lines with batch dates, product id, name and category, and location name."""
-    batch_attrs = dims.batch_products().select(
-        F.col(BATCH).alias("_b"), "product_id", "product_name", "food_category",
-        "production_date", "expiry_date")
     salt = ["primary_key", "created_at", "amount"]
-    out = left_lookup(orders, batch_attrs, BATCH, "_b", salt)
-    out = left_lookup(out, dims.locations.withColumnRenamed("location_id", "_l"),
-                      "location_id", "_l", salt)
+    out = _with_product(orders, dims, salt)
+    out = left_lookup(out, _location_lookup(dims), "location_id", "_l")
+    out = out.withColumnRenamed("_ln", "location_name")
     return out.select("primary_key", "order_id", BATCH, "location_id", "product_id",
                       "created_at", "location_name", "product_name", "food_category",
                       "production_date", "expiry_date", "amount")
@@ -83,20 +116,12 @@ def transition_facts(transitions: DataFrame, dims: Dims) -> DataFrame:
 
     ``location_id`` is the from-stage's location; the comment is dropped.
     """
-    batch_attrs = dims.batch_products().select(
-        F.col(BATCH).alias("_b"), "product_id", "product_name", "food_category")
-    stages = dims.stage_locations()
-    from_stage = stages.select(F.col("inventory_stage_id").alias("_fs"),
-                               F.col("location_id"),
-                               F.col("discriminator").alias("from_stage"),
-                               F.col("location_name").alias("from_location_name"))
-    to_stage = stages.select(F.col("inventory_stage_id").alias("_ts"),
-                             F.col("discriminator").alias("to_stage"),
-                             F.col("location_name").alias("to_location_name"))
     salt = ["inventory_transition_id", "created_at", "amount"]
-    out = left_lookup(transitions, batch_attrs, BATCH, "_b", salt)
-    out = left_lookup(out, from_stage, "from_inventory_stage_id", "_fs", salt)
-    out = left_lookup(out, to_stage, "to_inventory_stage_id", "_ts", salt)
+    out = _with_product(transitions, dims, salt)
+    out = _with_stage(out, dims, "from_inventory_stage_id", "from_stage", "location_id",
+                      "from_location_name")
+    out = _with_stage(out, dims, "to_inventory_stage_id", "to_stage", None,
+                      "to_location_name")
     return out.select("inventory_transition_id", "location_id", "from_inventory_stage_id",
                       "to_inventory_stage_id", "created_at", "amount", BATCH, "product_id",
                       "product_name", "food_category", "from_stage", "to_stage",
@@ -105,15 +130,10 @@ def transition_facts(transitions: DataFrame, dims: Dims) -> DataFrame:
 
 def count_facts(counts: DataFrame, dims: Dims) -> DataFrame:
     """Counts with product attributes, stage type (``inventory_stage``) and location."""
-    batch_attrs = dims.batch_products().select(
-        F.col(BATCH).alias("_b"), "product_id", "product_name", "food_category")
-    stage = dims.stage_locations().select(F.col("inventory_stage_id").alias("_s"),
-                                          "location_id",
-                                          F.col("discriminator").alias("inventory_stage"),
-                                          "location_name")
     salt = ["inventory_count_id", "created_at", "amount"]
-    out = left_lookup(counts, batch_attrs, BATCH, "_b", salt)
-    out = left_lookup(out, stage, "inventory_stage_id", "_s", salt)
+    out = _with_product(counts, dims, salt)
+    out = _with_stage(out, dims, "inventory_stage_id", "inventory_stage", "location_id",
+                      "location_name")
     return out.select("inventory_count_id", "product_id", "inventory_stage_id", "location_id",
                       "created_at", "amount", BATCH, "product_name", "food_category", "comment",
                       "inventory_stage", "location_name")
