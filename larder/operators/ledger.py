@@ -91,19 +91,26 @@ def stock_events(facts: Facts, sale_stage: str = SALE_TYPE) -> DataFrame:
 _NO_DAY = -(2 ** 31)   # stand-in day number for NULL times: sorts before every real day
 
 
-def _key_columns(events: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str], str]:
-    """Add non-NULL partition columns for K (values plus a NULL mask) and the day.
+def _chunk_key_exprs(keys: list[str]) -> dict[str, Column]:
+    """NULL-free columns encoding K (values plus a NULL mask) and the day of ``event_at``.
 
     Equi-joins never match NULLs, so K and the day are encoded as NULL-free columns that
-    both the windows and the chunk join partition on (one shuffle serves both).
+    the merge, the windows and the chunk join all partition on (one shuffle serves all).
     """
     cols = {f"_k{i}": F.coalesce(F.col(k).cast("string"), F.lit("")) for i, k in enumerate(keys)}
-    mask = sum((F.col(k).isNull().cast("int") * (1 << i) for i, k in enumerate(keys)),
-               F.lit(0))
-    cols["_kn"] = mask
+    cols["_kn"] = sum((F.col(k).isNull().cast("int") * (1 << i) for i, k in enumerate(keys)),
+                      F.lit(0))
     cols["_kd"] = F.coalesce(F.datediff(F.to_date("event_at"), F.lit("1970-01-01").cast("date")),
                              F.lit(_NO_DAY))
-    return events.withColumns(cols), [*cols][:-1], "_kd"
+    return cols
+
+
+def _key_columns(events: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str], str]:
+    """Add the chunk key columns unless the events already carry them."""
+    cols = _chunk_key_exprs(keys)
+    if not set(cols) <= set(events.columns):
+        events = events.withColumns(cols)
+    return events, [*cols][:-1], "_kd"
 
 
 def with_balances(events: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -128,6 +135,8 @@ def with_balances(events: DataFrame, keys: list[str] | None = None) -> DataFrame
 
     ev, kcols, dcol = _key_columns(
         events.withColumns({"manual_stock": manual, "_kind": event_kind()}), keys)
+    # Events from merged_events() arrive hash-partitioned by these same columns, so the
+    # windows below add no exchange; other events are shuffled here by Spark.
     chunk = Window.partitionBy(*kcols, dcol).orderBy(*order)
     run = chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -201,6 +210,55 @@ def events_until(events: DataFrame, until) -> DataFrame:
     return events.where((F.col("event_at") <= ts_literal(until)) | F.col("event_at").isNull())
 
 
+def merged_events(facts: Facts, until: str | _dt.datetime | None = None,
+                  sale_stage: str = SALE_TYPE) -> DataFrame:
+    """The rows of :func:`stock_events`, partitioned for the ledger scan with one shuffle.
+
+    Every fact row becomes an unmerged event row (a movement may give both a receipt and
+    an outflow).  The rows are hash-partitioned once by (K, day); merging receipts,
+    outflows and sales per instant is then a grouped sum within each partition, and the
+    ledger windows need no further exchange.  Counts are not merged: they are grouped with
+    their multiplicity and expanded again, so identical counts stay separate rows.
+    """
+    tr = facts.transitions
+    inflow = F.when(tr["to_stage"] == sale_stage, F.struct(
+        F.lit("in").alias("_tag"), tr["to_location_name"].alias("location_name"),
+        F.lit(STOCK_ADDED_TYPE).alias("transition_type"), tr["amount"].alias("_amount")))
+    outflow = F.when(tr["from_stage"] == sale_stage, F.struct(
+        F.lit("out").alias("_tag"), tr["from_location_name"].alias("location_name"),
+        tr["to_stage"].alias("transition_type"), (-tr["amount"]).alias("_amount")))
+    moves = (tr.select(F.col("created_at").alias("event_at"), BATCH, "product_id", "product_name",
+                       F.explode(F.filter(F.array(inflow, outflow), lambda e: e.isNotNull()))
+                       .alias("_e"))
+             .select("_e._tag", "_e.location_name", "event_at", BATCH, "product_id",
+                     "product_name", "_e.transition_type", "_e._amount"))
+    sales = facts.orders.select(F.lit("sold").alias("_tag"), "location_name",
+                                F.col("created_at").alias("event_at"), BATCH, "product_id",
+                                "product_name", F.lit(SOLD_TYPE).alias("transition_type"),
+                                (-F.col("amount")).alias("_amount"))
+    counts = facts.counts.select(F.lit("count").alias("_tag"), "location_name",
+                                 F.col("created_at").alias("event_at"), BATCH, "product_id",
+                                 "product_name", F.lit(COUNT_TYPE).alias("transition_type"),
+                                 F.col("amount").alias("_amount"))
+    rows = moves.unionByName(sales).unionByName(counts)
+    if until is not None:
+        rows = events_until(rows, until)
+    keys = _chunk_key_exprs(KEY)
+    rows = rows.withColumns(keys).repartition(*keys)
+    is_count = F.col("_tag") == "count"
+    grouped = (rows.withColumn("_count_amount", F.when(is_count, F.col("_amount")))
+               .groupBy(*keys, "_tag", "location_name", "event_at", BATCH, "product_id",
+                        "product_name", "transition_type", "_count_amount")
+               .agg(F.sum("_amount").alias("_sum"), F.count(F.lit(1)).alias("_n")))
+    copies = F.when(F.col("_tag") == "count", F.col("_n")).otherwise(F.lit(1))
+    return grouped.select(
+        *keys, "location_name", "event_at", BATCH, "product_id", "product_name",
+        "transition_type",
+        F.when(F.col("_tag") == "count", F.col("_count_amount")).otherwise(F.col("_sum"))
+        .alias("stock_change"),
+        F.explode(F.array_repeat(F.lit(0), copies.cast("int"))).alias("_copy")).drop("_copy")
+
+
 def stock_ledger(facts: Facts, until: str | _dt.datetime | None = None,
                  sale_stage: str = SALE_TYPE, with_prior: bool = False) -> DataFrame:
     """The ledger: one row per event with a product name, with its running balance.
@@ -208,10 +266,7 @@ def stock_ledger(facts: Facts, until: str | _dt.datetime | None = None,
     ``until`` drops events after that instant before the scan; balances of the remaining
     rows are unchanged, since a balance depends only on earlier events.
     """
-    events = stock_events(facts, sale_stage)
-    if until is not None:
-        events = events_until(events, until)
-    return ledger_from_events(events, with_prior)
+    return ledger_from_events(merged_events(facts, until, sale_stage), with_prior)
 
 
 def ledger_from_events(events: DataFrame, with_prior: bool = False) -> DataFrame:

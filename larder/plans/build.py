@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.ledger import ledger_from_events, stock_events
+from larder.operators.ledger import stock_ledger
 from larder.operators.quality import quality_report
 from larder.operators.staging import (Staged, stage_batches, stage_counts, stage_locations,
                                       stage_orders, stage_products, stage_stages,
@@ -91,7 +91,7 @@ def build(raw: RawTables, wh: Warehouse, incremental: bool = True) -> DataFrame:
         transitions=_store(wh, "fct_inventory_transitions",
                            transition_facts(staged.transitions, dims), incremental),
         counts=_store(wh, "fct_inventory_counts", count_facts(staged.counts, dims), incremental))
-    _store(wh, LEDGER_TABLE, ledger_from_events(stock_events(facts)), incremental)
+    _store(wh, LEDGER_TABLE, stock_ledger(facts), incremental)
     return wh.read(QUALITY_TABLE)
 
 

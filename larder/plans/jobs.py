@@ -148,7 +148,7 @@ def stock_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reset_groups(spark: SparkSession, root: str) -> DataFrame:
-    return ledger.reset_groups(ledger.stock_events(_model(spark, root).facts))
+    return ledger.reset_groups(ledger.merged_events(_model(spark, root).facts))
 
 
 def stock_ledger(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.ledger import KEY, LEDGER_COLUMNS, ledger_from_events, stock_events
+from larder.operators.ledger import (KEY, LEDGER_COLUMNS, ledger_from_events, stock_events,
+                                    stock_ledger)
 from larder.operators.star import Facts
 from larder.sources.storage import Warehouse
 
@@ -34,8 +35,7 @@ def _key_id() -> F.Column:
 def write_ledger(wh: Warehouse, facts: Facts, buckets: int = DEFAULT_BUCKETS,
                  table: str = LEDGER_TABLE) -> None:
     """Store the full ledger bucketed by key."""
-    led = ledger_from_events(stock_events(facts), with_prior=True).withColumn(
-        "_bucket", _bucket(buckets))
+    led = stock_ledger(facts, with_prior=True).withColumn("_bucket", _bucket(buckets))
     wh.overwrite(table, led, partition_by="_bucket")
 
 
