@@ -114,11 +114,12 @@ def _key_columns(events: DataFrame, keys: list[str]) -> tuple[DataFrame, list[st
 
 
 def with_balances(events: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Add ``manual_stock``, ``reset_group``, ``current_stock`` and ``prior_stock``.
+    """Add ``manual_stock``, ``reset_group``, ``current_stock``, ``prior_stock``, ``next_event_at``.
 
     ``reset_group`` counts the count rows (non-NULL amount) at or before each row within
-    its key; ``current_stock`` is the running balance restarting at each count, and
-    ``prior_stock`` the balance of the key's previous row (NULL for its first row).
+    its key; ``current_stock`` is the running balance restarting at each count,
+    ``prior_stock`` the balance of the key's previous row (NULL for its first row), and
+    ``next_event_at`` the time of the key's next row (NULL for its last row).
     ``keys`` defaults to the ledger key K; rows are walked in the pinned event order.
     """
     keys = keys or KEY
@@ -156,12 +157,14 @@ def with_balances(events: DataFrame, keys: list[str] | None = None) -> DataFrame
                          "_canchor": F.last(anchor, ignorenulls=True).over(whole),
                          "_planchor": F.last(anchor, ignorenulls=True).over(previous),
                          "_plrg": F.lag("_lrg").over(chunk),
-                         "_plsum": F.lag("_lsum").over(chunk)})
+                         "_plsum": F.lag("_lsum").over(chunk),
+                         "_has_next": F.lead(F.lit(True)).over(chunk),
+                         "_lead_at": F.lead("event_at").over(chunk)})
 
     # One summary row per chunk; the chunk columns already hash-partition the rows.
     summary = (ev.groupBy(*kcols, dcol)
                .agg(F.max("_crg").alias("_crg"), F.max("_csum").alias("_csum"),
-                    F.max("_canchor").alias("_canchor")))
+                    F.max("_canchor").alias("_canchor"), F.min("event_at").alias("_first_at")))
     over_days = Window.partitionBy(*kcols).orderBy(dcol)
     upto = over_days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = over_days.rowsBetween(Window.unboundedPreceding, -1)
@@ -181,7 +184,8 @@ def with_balances(events: DataFrame, keys: list[str] | None = None) -> DataFrame
     })
     carry = (F.when(F.col("_rel_prev").isNotNull(), F.col("_rel_prev") + F.col("_p_prev"))
              .when(F.col("_nn_prev") > 0, F.col("_p_prev")))
-    summary = summary.select(*kcols, dcol, carry.alias("_carry"), F.col("_rg_prev"))
+    summary = summary.select(*kcols, dcol, carry.alias("_carry"), F.col("_rg_prev"),
+                             F.lead("_first_at").over(over_days).alias("_next_first"))
 
     ev = ev.join(summary, on=[*kcols, dcol], how="inner")
 
@@ -195,9 +199,12 @@ def with_balances(events: DataFrame, keys: list[str] | None = None) -> DataFrame
         balance("_plrg", "_planchor", "_plsum"))
     out = ev.withColumns({"reset_group": F.col("_rg_prev") + F.col("_lrg"),
                           "current_stock": balance("_lrg", "_lanchor", "_lsum").cast("bigint"),
-                          "prior_stock": prior.cast("bigint")})
+                          "prior_stock": prior.cast("bigint"),
+                          "next_event_at": F.when(F.col("_has_next"), F.col("_lead_at"))
+                          .otherwise(F.col("_next_first"))})
     return out.drop(*kcols, dcol, "_kind", "_delta", "_lrg", "_lsum", "_crg", "_csum", "_lanchor",
-                    "_canchor", "_planchor", "_plrg", "_plsum", "_carry", "_rg_prev")
+                    "_canchor", "_planchor", "_plrg", "_plsum", "_carry", "_rg_prev",
+                    "_has_next", "_lead_at", "_next_first")
 
 
 def reset_groups(events: DataFrame) -> DataFrame:
@@ -260,22 +267,25 @@ def merged_events(facts: Facts, until: str | _dt.datetime | None = None,
 
 
 def stock_ledger(facts: Facts, until: str | _dt.datetime | None = None,
-                 sale_stage: str = SALE_TYPE, with_prior: bool = False) -> DataFrame:
+                 sale_stage: str = SALE_TYPE, with_prior: bool = False,
+                 with_next: bool = False) -> DataFrame:
     """The ledger: one row per event with a product name, with its running balance.
 
     ``until`` drops events after that instant before the scan; balances of the remaining
     rows are unchanged, since a balance depends only on earlier events.
     """
-    return ledger_from_events(merged_events(facts, until, sale_stage), with_prior)
+    return ledger_from_events(merged_events(facts, until, sale_stage), with_prior, with_next)
 
 
-def ledger_from_events(events: DataFrame, with_prior: bool = False) -> DataFrame:
-    """Ledger rows from stock events; ``with_prior`` keeps the ``prior_stock`` column.
+def ledger_from_events(events: DataFrame, with_prior: bool = False,
+                       with_next: bool = False) -> DataFrame:
+    """Ledger rows from stock events; ``with_prior`` keeps ``prior_stock`` and
+    ``with_next`` keeps ``next_event_at``.
 
     Dropping rows without a product name after the scan drops whole keys, since a key's
     product id fixes its name.
     """
-    extra = ["prior_stock"] if with_prior else []
+    extra = (["prior_stock"] if with_prior else []) + (["next_event_at"] if with_next else [])
     return (with_balances(events)
             .where(F.col("product_name").isNotNull())
             .select("location_name", BATCH, "product_id", "product_name", "event_at",

@@ -155,16 +155,15 @@ def _with_kind(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("_lk", event_kind("last_transition_type"))
 
 
-def stock_validity_intervals(ledger: DataFrame) -> DataFrame:
+def stock_validity_intervals(ledger_with_next: DataFrame) -> DataFrame:
     """Each balance with the interval [valid_from, valid_to) during which it holds.
 
-    The window runs per fridge, batch and product: a key is one production lot at one
-    place, so its size is bounded by the lot, not by the data volume.
+    ``valid_to`` is the key's next event time, which the chunked ledger scan provides
+    (``stock_ledger(..., with_next=True)``), so no per-key window is needed here.
     """
-    return _with_kind(ledger).select("location_name", BATCH, "product_id", "product_name",
-                         F.col("event_at").alias("valid_from"),
-                         F.lead("event_at").over(_ledger_window()).alias("valid_to"),
-                         "current_stock")
+    return ledger_with_next.select("location_name", BATCH, "product_id", "product_name",
+                                   F.col("event_at").alias("valid_from"),
+                                   F.col("next_event_at").alias("valid_to"), "current_stock")
 
 
 def stockout_hours(intervals: DataFrame) -> DataFrame:

@@ -156,8 +156,10 @@ def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
     return _stored(spark, "fct_inventory_events", ledger.stock_ledger(_model(spark, root).facts))
 
 
-def _ledger(spark: SparkSession, root: str, until=None, with_prior: bool = False) -> DataFrame:
-    return ledger.stock_ledger(_model(spark, root).facts, until=until, with_prior=with_prior)
+def _ledger(spark: SparkSession, root: str, until=None, with_prior: bool = False,
+            with_next: bool = False) -> DataFrame:
+    return ledger.stock_ledger(_model(spark, root).facts, until=until, with_prior=with_prior,
+                               with_next=with_next)
 
 
 # --------------------------------------------------------- point-in-time stock
@@ -193,11 +195,11 @@ def daily_stock_snapshots(spark: SparkSession, root: str, start=SNAPSHOT_START,
 
 
 def stock_validity_intervals(spark: SparkSession, root: str) -> DataFrame:
-    return stock.stock_validity_intervals(_ledger(spark, root))
+    return stock.stock_validity_intervals(_ledger(spark, root, with_next=True))
 
 
 def stockout_hours(spark: SparkSession, root: str) -> DataFrame:
-    return stock.stockout_hours(stock.stock_validity_intervals(_ledger(spark, root)))
+    return stock.stockout_hours(stock.stock_validity_intervals(_ledger(spark, root, with_next=True)))
 
 
 def expired_stock_on_hand(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:

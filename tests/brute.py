@@ -179,8 +179,9 @@ def ledger(evs: list[dict]) -> list[dict]:
         rs.sort(key=_order_key)
         bal = None
         counts = 0
-        for e in rs:
+        for i, e in enumerate(rs):
             prior = bal
+            following = rs[i + 1]["event_at"] if i + 1 < len(rs) else None
             if e["transition_type"] == "manual adjustment" and e["stock_change"] is not None:
                 bal = e["stock_change"]
                 counts += 1
@@ -188,5 +189,6 @@ def ledger(evs: list[dict]) -> list[dict]:
                 bal = (bal or 0)
             elif e["stock_change"] is not None:
                 bal = (bal or 0) + e["stock_change"]
-            out.append(dict(e, current_stock=bal, prior_stock=prior, reset_group=counts))
+            out.append(dict(e, current_stock=bal, prior_stock=prior, reset_group=counts,
+                            next_event_at=following))
     return out

@@ -40,10 +40,11 @@ def test_random_events_match_fold(spark, seed):
           e["transition_type"], e["stock_change"]) for e in events],
         "location_name string, event_at timestamp_ntz, product_item_supplier_batch_id string, "
         "product_id string, product_name string, transition_type string, stock_change bigint")
-    got = with_balances(df).select(*EVENT_COLUMNS, "current_stock", "prior_stock", "reset_group")
+    got = with_balances(df).select(*EVENT_COLUMNS, "current_stock", "prior_stock", "reset_group",
+                                   "next_event_at")
     expected = [(e["location_name"], e["event_at"], e["batch"], e["product_id"], e["product_name"],
                  e["transition_type"], e["stock_change"], e["current_stock"], e["prior_stock"],
-                 e["reset_group"]) for e in brute.ledger(events)]
+                 e["reset_group"], e["next_event_at"]) for e in brute.ledger(events)]
     assert _as_tuples(got.collect()) == _as_tuples(expected)
 
 
