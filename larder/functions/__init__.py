@@ -1,8 +1,7 @@
 """Column expressions shared by several operators."""
 
 from larder.functions.columns import (COUNT_TYPE, SALE_TYPE, SOLD_TYPE, STOCK_ADDED_TYPE,
-                                      event_kind, ledger_order, ledger_order_desc,
-                                      name_key, ts_literal)
+                                      event_kind, ledger_order, name_key, ts_literal)
 
 __all__ = ["COUNT_TYPE", "SALE_TYPE", "SOLD_TYPE", "STOCK_ADDED_TYPE", "event_kind",
-           "ledger_order", "ledger_order_desc", "name_key", "ts_literal"]
+           "ledger_order", "name_key", "ts_literal"]

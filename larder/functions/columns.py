@@ -31,30 +31,16 @@ def event_kind(type_col: str | Column = "transition_type") -> Column:
             .when(t == COUNT_TYPE, 3).otherwise(1))
 
 
-def ledger_order(time_col: str = "event_at", type_col: str = "transition_type",
-                 change_col: str = "stock_change") -> list[Column]:
-    """Sort expressions of the pinned ledger order (ascending)."""
-    return [F.col(time_col).asc_nulls_first(), event_kind(type_col).asc(),
-            F.col(type_col).asc_nulls_first(), F.col(change_col).asc_nulls_first()]
-
-
-def ledger_order_desc(time_col: str = "event_at", type_col: str = "transition_type",
-                      change_col: str = "stock_change") -> list[Column]:
-    """The exact reverse of :func:`ledger_order`."""
-    return [F.col(time_col).desc_nulls_last(), event_kind(type_col).desc(),
-            F.col(type_col).desc_nulls_last(), F.col(change_col).desc_nulls_last()]
+def ledger_order(type_col: str = "transition_type", kind_col: str | None = None,
+                 time_col: str = "event_at", change_col: str = "stock_change") -> list[Column]:
+    """Sort expressions of the pinned ledger order (ascending).
 
-
-def ledger_order_struct(time_col: str = "event_at", type_col: str = "transition_type",
-                        change_col: str = "stock_change", *payload: str) -> Column:
-    """A struct that compares like the ledger order (struct fields sort NULLs first).
-
-    ``max`` of it picks the last event of a group with a partial (map-side) aggregate,
-    which, unlike a sort, is not hurt by one very large group.
+    ``kind_col`` names a column already holding :func:`event_kind`; windows that order by
+    a plain column share one sort, where a repeated expression would be sorted again.
     """
-    return F.struct(F.col(time_col).alias("t"), event_kind(type_col).alias("k"),
-                    F.col(type_col).alias("y"), F.col(change_col).alias("c"),
-                    *[F.col(p) for p in payload])
+    kind = F.col(kind_col) if kind_col else event_kind(type_col)
+    return [F.col(time_col).asc_nulls_first(), kind.asc(),
+            F.col(type_col).asc_nulls_first(), F.col(change_col).asc_nulls_first()]
 
 
 def name_key(col: str | Column) -> Column:

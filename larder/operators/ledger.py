@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.columns import (COUNT_TYPE, SALE_TYPE, SOLD_TYPE, STOCK_ADDED_TYPE,
-                                      event_kind, ts_literal)
+                                      event_kind, ledger_order, ts_literal)
 from larder.operators.staging import BATCH
 from larder.operators.star import Facts
 
@@ -123,10 +123,7 @@ def with_balances(events: DataFrame, keys: list[str] | None = None) -> DataFrame
     ``keys`` defaults to the ledger key K; rows are walked in the pinned event order.
     """
     keys = keys or KEY
-    # The order is built from plain columns so that every window below shares one sort.
-    order = [F.col("event_at").asc_nulls_first(), F.col("_kind").asc(),
-             F.col("transition_type").asc_nulls_first(),
-             F.col("stock_change").asc_nulls_first()]
+    order = ledger_order(kind_col="_kind")
     is_count = F.coalesce(F.col("transition_type") == COUNT_TYPE, F.lit(False))
     manual = F.when(is_count, F.col("stock_change"))
     # Changes a row adds to the running sum: a count adds nothing (a NULL-amount count

@@ -13,8 +13,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.columns import (COUNT_TYPE, SOLD_TYPE, STOCK_ADDED_TYPE, event_kind,
-                                      hours_between, ts_literal)
+from larder.functions.columns import (COUNT_TYPE, SOLD_TYPE, event_kind, hours_between,
+                                      ledger_order, ts_literal)
 from larder.operators.ledger import KEY
 from larder.operators.staging import BATCH
 
@@ -146,9 +146,7 @@ def daily_stock(ledger: DataFrame, start: Cutoff, end: Cutoff) -> DataFrame:
 # ------------------------------------------------------------ per-row views
 def _ledger_window():
     """Window over a ledger key in ledger order; needs the ``_lk`` column of _with_kind."""
-    return Window.partitionBy(*KEY).orderBy(
-        F.col("event_at").asc_nulls_first(), F.col("_lk").asc(),
-        F.col("last_transition_type").asc_nulls_first(), F.col("stock_change").asc_nulls_first())
+    return Window.partitionBy(*KEY).orderBy(*ledger_order("last_transition_type", "_lk"))
 
 
 def _with_kind(ledger: DataFrame) -> DataFrame:

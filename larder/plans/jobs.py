@@ -9,12 +9,10 @@ takes them as parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.operators import (approx, forecast, ledger, ledger_reports, quality, recall,
                               reconciliation, sales, stock)
 from larder.operators import staging as stg
-from larder.operators import star
 from larder.plans import build as builder
 from larder.plans.model import Model, load_model
 from larder.plans.snapshots import write_daily_snapshots
