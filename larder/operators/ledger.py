@@ -214,15 +214,10 @@ def events_until(events: DataFrame, until) -> DataFrame:
     return events.where((F.col("event_at") <= ts_literal(until)) | F.col("event_at").isNull())
 
 
-def merged_events(facts: Facts, until: str | _dt.datetime | None = None,
-                  sale_stage: str = SALE_TYPE) -> DataFrame:
-    """The rows of :func:`stock_events`, partitioned for the ledger scan with one shuffle.
+def event_rows(facts: Facts, sale_stage: str = SALE_TYPE) -> DataFrame:
+    """Unmerged stock event rows of all kinds, tagged by kind, with signed amounts.
 
-    Every fact row becomes an unmerged event row (a movement may give both a receipt and
-    an outflow).  The rows are hash-partitioned once by (K, day); merging receipts,
-    outflows and sales per instant is then a grouped sum within each partition, and the
-    ledger windows need no further exchange.  Counts are not merged: they are grouped with
-    their multiplicity and expanded again, so identical counts stay separate rows.
+    A movement may give both a receipt (into a sale stage) and an outflow (out of one).
     """
     tr = facts.transitions
     inflow = F.when(tr["to_stage"] == sale_stage, F.struct(
@@ -244,9 +239,17 @@ def merged_events(facts: Facts, until: str | _dt.datetime | None = None,
                                  F.col("created_at").alias("event_at"), BATCH, "product_id",
                                  "product_name", F.lit(COUNT_TYPE).alias("transition_type"),
                                  F.col("amount").alias("_amount"))
-    rows = moves.unionByName(sales).unionByName(counts)
-    if until is not None:
-        rows = events_until(rows, until)
+    return moves.unionByName(sales).unionByName(counts)
+
+
+def merge_event_rows(rows: DataFrame) -> DataFrame:
+    """Merge tagged event rows into stock events, partitioned for the ledger scan.
+
+    The rows are hash-partitioned once by (K, day); merging receipts, outflows and sales
+    per instant is then a grouped sum within each partition, and the ledger windows need
+    no further exchange.  Counts are not merged: they are grouped with their multiplicity
+    and expanded again, so identical counts stay separate rows.
+    """
     keys = _chunk_key_exprs(KEY)
     rows = rows.withColumns(keys).repartition(*keys)
     is_count = F.col("_tag") == "count"
@@ -263,6 +266,15 @@ def merged_events(facts: Facts, until: str | _dt.datetime | None = None,
         F.explode(F.array_repeat(F.lit(0), copies.cast("int"))).alias("_copy")).drop("_copy")
 
 
+def merged_events(facts: Facts, until: str | _dt.datetime | None = None,
+                  sale_stage: str = SALE_TYPE) -> DataFrame:
+    """The rows of :func:`stock_events`, partitioned for the ledger scan with one shuffle."""
+    rows = event_rows(facts, sale_stage)
+    if until is not None:
+        rows = events_until(rows, until)
+    return merge_event_rows(rows)
+
+
 def stock_ledger(facts: Facts, until: str | _dt.datetime | None = None,
                  sale_stage: str = SALE_TYPE, with_prior: bool = False,
                  with_next: bool = False) -> DataFrame:

@@ -22,50 +22,63 @@ DEFAULT_BUCKETS = 64
 STORED_COLUMNS = [*LEDGER_COLUMNS, "prior_stock", "_bucket"]
 
 
-def _bucket(buckets: int) -> F.Column:
+def key_bucket(buckets: int) -> F.Column:
+    """Hash bucket of the ledger key K (NULLs included)."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in KEY]), F.lit(buckets)).cast("int")
 
 
-def _key_id() -> F.Column:
+def key_id() -> F.Column:
     """A NULL-free struct identifying K (NULLs kept distinct from empty text)."""
     return F.struct(*[F.coalesce(F.col(k), F.lit("")).alias(f"v{i}") for i, k in enumerate(KEY)],
                     *[F.col(k).isNull().alias(f"n{i}") for i, k in enumerate(KEY)])
 
 
+def touched_keys(events: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Distinct keys (with id and bucket) of some events, checkpointed for reuse."""
+    return (events.select(key_id().alias("_kid"), *KEY).dropDuplicates(["_kid"])
+            .withColumn("_bucket", key_bucket(buckets)).checkpoint())
+
+
+def touched_buckets(touched: DataFrame) -> list[int]:
+    """Bucket numbers of the touched keys; at most ``buckets`` values, so safe to list."""
+    return sorted(r[0] for r in touched.select("_bucket").distinct().collect())
+
+
 def write_ledger(wh: Warehouse, facts: Facts, buckets: int = DEFAULT_BUCKETS,
                  table: str = LEDGER_TABLE) -> None:
     """Store the full ledger bucketed by key."""
-    led = stock_ledger(facts, with_prior=True).withColumn("_bucket", _bucket(buckets))
-    wh.overwrite(table, led, partition_by="_bucket")
+    led = stock_ledger(facts, with_prior=True).withColumn("_bucket", key_bucket(buckets))
+    wh.overwrite(table, led.select(*STORED_COLUMNS), partition_by="_bucket")
+
+
+def replace_keys(wh: Warehouse, recomputed: DataFrame, touched: DataFrame, parts: list[int],
+                 buckets: int = DEFAULT_BUCKETS, table: str = LEDGER_TABLE) -> None:
+    """Swap the stored ledger rows of the touched keys for ``recomputed`` ones.
+
+    Only the buckets in ``parts`` are rewritten; their untouched keys are carried over.
+    """
+    rows = recomputed.withColumn("_bucket", key_bucket(buckets)).select(*STORED_COLUMNS)
+    if not wh.exists(table):
+        wh.overwrite(table, rows, partition_by="_bucket")
+        return
+    kept = (wh.read(table, partitions=parts).withColumn("_kid", key_id())
+            .join(touched.select("_kid"), on="_kid", how="left_anti").drop("_kid"))
+    wh.replace_partitions(table, kept.select(*STORED_COLUMNS).unionByName(rows),
+                          partition_by="_bucket", partitions=parts)
 
 
 def update_ledger(wh: Warehouse, facts: Facts, new_facts: Facts, buckets: int = DEFAULT_BUCKETS,
                   table: str = LEDGER_TABLE) -> DataFrame:
     """Recompute the keys touched by ``new_facts`` (rows already included in ``facts``).
 
-    Returns the touched keys with their buckets.  ``facts`` are all fact rows after the arrival; ``new_facts``
-    are the facts of the newly arrived raw rows only.
+    Returns the touched keys with their buckets.
     """
-    touched = (stock_events(new_facts).select(_key_id().alias("_kid"), *KEY)
-               .dropDuplicates(["_kid"]).withColumn("_bucket", _bucket(buckets))
-               .checkpoint())
-    events = (stock_events(facts).withColumn("_kid", _key_id())
+    touched = touched_keys(stock_events(new_facts), buckets)
+    events = (stock_events(facts).withColumn("_kid", key_id())
               .join(touched.select("_kid"), on="_kid", how="left_semi").drop("_kid"))
-    recomputed = ledger_from_events(events, with_prior=True).withColumn("_bucket", _bucket(buckets))
-    hit = touched.select("_bucket").distinct()
-    stored = wh.read(table)
-    kept = (stored.join(F.broadcast(hit), on="_bucket", how="left_semi")
-            .withColumn("_kid", _key_id())
-            .join(touched.select("_kid"), on="_kid", how="left_anti").drop("_kid"))
-    rows = kept.select(*STORED_COLUMNS).unionByName(recomputed.select(*STORED_COLUMNS))
-    # The bucket numbers are bounded by ``buckets``, so listing them on the driver is cheap.
-    wh.replace_partitions(table, rows, partition_by="_bucket",
-                          partitions=touched_buckets(touched))
-    return touched.select(*KEY, "_bucket")
-
-
-def touched_buckets(touched: DataFrame) -> list[int]:
-    return sorted(r[0] for r in touched.select("_bucket").distinct().collect())
+    replace_keys(wh, ledger_from_events(events, with_prior=True), touched,
+                 touched_buckets(touched), buckets, table)
+    return touched
 
 
 def read_ledger(wh: Warehouse, table: str = LEDGER_TABLE) -> DataFrame:

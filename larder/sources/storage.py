@@ -148,9 +148,22 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self._state(name).last > 0
 
-    def read(self, name: str) -> DataFrame:
-        """The table as of its latest commit."""
+    def read(self, name: str, partitions: list | None = None) -> DataFrame:
+        """The table as of its latest commit.
+
+        For a partitioned table, ``partitions`` limits the read to those partition values
+        (only their folders are listed and scanned).
+        """
         state = self._state(name)
+        empty = False
+        if partitions is not None and state.partitioned and state.parts:
+            column = next(iter(state.parts)).split("=", 1)[0]
+            wanted = {f"{column}={v}" for v in partitions}
+            kept = {p: d for p, d in state.parts.items() if p in wanted}
+            if not kept:
+                # Keep one folder to know the schema; the filter below empties it.
+                kept, empty = dict([next(iter(state.parts.items()))]), True
+            state.parts = kept
         if state.last == 0:
             raise FileNotFoundError(f"table {name!r} has no committed data under {self.root}")
         reader = self.spark.read.option("mergeSchema", "true")
@@ -169,7 +182,7 @@ class Warehouse:
         out = frames[0]
         for frame in frames[1:]:
             out = out.unionByName(frame, allowMissingColumns=True)
-        return out
+        return out.where(F.lit(False)) if empty else out
 
     def high_water_mark(self, name: str, column: str):
         """Largest value of ``column`` in the stored table; None if empty or absent."""
@@ -217,13 +230,15 @@ class Warehouse:
         """Replace the whole table."""
         self._write(name, df, "base", partition_by, sort_within)
 
-    def append(self, name: str, df: DataFrame, tag: str | None = None) -> bool:
+    def append(self, name: str, df: DataFrame, tag: str | None = None,
+               partition_by: str | None = None) -> bool:
         """Add rows; new columns are allowed and read as NULL in older rows.
 
         With a ``tag``, the append happens at most once; returns whether it was written.
+        A partitioned table is appended with the same ``partition_by``.
         """
         kind = "delta" if self.exists(name) else "base"
-        return self._write(name, df, kind, tag=tag)
+        return self._write(name, df, kind, partition_by=partition_by, tag=tag)
 
     def replace_partitions(self, name: str, df: DataFrame, partition_by: str,
                            sort_within: list[str] | None = None,

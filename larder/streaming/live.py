@@ -1,20 +1,23 @@
 """Live stock per location and product, and low-stock alerts, from streamed raw events.
 
 The three raw event tables arrive as files and are read as one tagged stream with declared
-schemas.  Each micro-batch (``foreachBatch``):
-
-1. appends its raw rows to stored raw-event tables, tagged with the batch id, so a batch
-   replayed after a restart is not stored twice;
-2. recomputes the ledger of every key K its rows touch, from all stored events of those
-   keys, and replaces only the ledger buckets holding them (late rows change every later
-   balance of their key, which recomputing the key covers);
+schemas; the reference tables (locations, products, batches, stages) are static.  Each
+micro-batch (``foreachBatch``):
+
+1. turns its raw rows into stock event rows (staging and dimension lookups) and appends
+   them to an event-row table partitioned by hash bucket of the ledger key K, tagged with
+   the batch id so a batch replayed after a restart is not stored twice;
+2. reads back only the buckets its keys fall into, recomputes the ledger of every touched
+   key from all of that key's events (a late row changes every later balance of its key),
+   and replaces those ledger buckets;
 3. refreshes, for the same buckets, the latest balance per key and the alerts (rows that
    bring a balance to zero or below from above or from nothing), replacing earlier alerts
    of those keys: the alert table accepts revisions;
 4. rewrites the small live view: the latest balances summed per (location, product).
 
-Every table write is an atomic commit, and each step is recomputed from stored state, so
-a batch that fails part-way is simply processed again.
+Work per micro-batch is proportional to the touched buckets, not to all data seen.  Every
+table write is an atomic commit and each step is recomputed from stored state, so a batch
+that fails part-way is simply processed again.
 """
 
 from __future__ import annotations
@@ -25,9 +28,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from larder.functions.columns import event_kind
-from larder.operators.ledger import KEY
+from larder.operators.ledger import KEY, event_rows, ledger_from_events, merge_event_rows
 from larder.operators.staging import stage_all
-from larder.operators.star import build_dims, build_facts
+from larder.operators.star import Facts, build_dims, count_facts, order_facts, transition_facts
 from larder.plans import ledger_update
 from larder.sources.raw import RawTables
 from larder.sources.schemas import COUNTS, ORDERS, TRANSITIONS
@@ -35,6 +38,7 @@ from larder.sources.storage import Warehouse
 
 EVENT_SOURCES = {"src_orders": ORDERS, "src_inventory_transitions": TRANSITIONS,
                  "src_inventory_counts": COUNTS}
+EVENT_ROWS_TABLE = "event_rows"
 LATEST_TABLE = "latest_balance"
 ALERT_TABLE = "low_stock_alerts"
 VIEW_TABLE = "live_stock"
@@ -83,42 +87,38 @@ class LiveStock:
         self.wh = wh
         self.reference = reference
         self.buckets = buckets
-
-    def _raw(self, events: dict[str, DataFrame]) -> RawTables:
-        return self.reference.replace(orders=events["src_orders"],
-                                      transitions=events["src_inventory_transitions"],
-                                      counts=events["src_inventory_counts"])
-
-    def _stored_events(self) -> dict[str, DataFrame]:
-        spark = self.wh.spark
-        return {name: (self.wh.read(name) if self.wh.exists(name)
-                       else spark.createDataFrame([], schema))
-                for name, schema in EVENT_SOURCES.items()}
+        # Locations, products, batches and stages are static while the stream runs.
+        self.dims = build_dims(stage_all(reference))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = _split(batch.persist())
-        for name, df in rows.items():
-            self.wh.append(name, df, tag=f"b{batch_id}")
-        raw_all = self._raw(self._stored_events())
-        staged = stage_all(raw_all)
-        dims = build_dims(staged)
-        facts = build_facts(staged, dims)
-        if not self.wh.exists(ledger_update.LEDGER_TABLE):
-            ledger_update.write_ledger(self.wh, facts, self.buckets)
-            touched = None
-        else:
-            new_staged = stage_all(self._raw(rows))
-            new_facts = build_facts(new_staged, dims)
-            touched = ledger_update.update_ledger(self.wh, facts, new_facts, self.buckets)
-        self._refresh_derived(touched)
+        batch = batch.persist()
+        new = _split(batch)
+        raw = self.reference.replace(orders=new["src_orders"],
+                                     transitions=new["src_inventory_transitions"],
+                                     counts=new["src_inventory_counts"])
+        staged = stage_all(raw)
+        facts = Facts(orders=order_facts(staged.orders, self.dims),
+                      transitions=transition_facts(staged.transitions, self.dims),
+                      counts=count_facts(staged.counts, self.dims))
+        rows = event_rows(facts).withColumn("_bucket", ledger_update.key_bucket(self.buckets))
+        # Stored once per batch id: a batch replayed after a restart is not added twice.
+        self.wh.append(EVENT_ROWS_TABLE, rows, tag=f"b{batch_id}", partition_by="_bucket")
+        touched = ledger_update.touched_keys(rows, self.buckets)
+        parts = ledger_update.touched_buckets(touched)
+        if parts:
+            stored = (self.wh.read(EVENT_ROWS_TABLE, partitions=parts)
+                      .withColumn("_kid", ledger_update.key_id())
+                      .join(touched.select("_kid"), on="_kid", how="left_semi")
+                      .drop("_kid", "_bucket"))
+            recomputed = ledger_from_events(merge_event_rows(stored), with_prior=True)
+            ledger_update.replace_keys(self.wh, recomputed, touched, parts, self.buckets)
+            self._refresh_derived(touched, parts)
         batch.unpersist()
 
-    def _refresh_derived(self, touched: DataFrame | None) -> None:
+    def _refresh_derived(self, touched: DataFrame, parts: list[int]) -> None:
         """Latest balance per key and alerts for the touched buckets, then the view."""
-        ledger = self.wh.read(ledger_update.LEDGER_TABLE)
-        if touched is not None:
-            hit = touched.select("_bucket").distinct()
-            ledger = ledger.join(F.broadcast(hit), on="_bucket", how="left_semi")
+        first = not self.wh.exists(LATEST_TABLE)
+        ledger = self.wh.read(ledger_update.LEDGER_TABLE, partitions=parts)
         last_row = F.struct(F.col("event_at").alias("t"),
                             event_kind("last_transition_type").alias("k"),
                             F.col("last_transition_type").alias("y"),
@@ -128,11 +128,10 @@ class LiveStock:
         alerts = ledger.where((F.col("current_stock") <= 0)
                               & (F.col("prior_stock").isNull() | (F.col("prior_stock") > 0)))
         alerts = alerts.select(*ALERT_COLUMNS, "_bucket")
-        if touched is None:
+        if first:
             self.wh.overwrite(LATEST_TABLE, latest, partition_by="_bucket")
             self.wh.overwrite(ALERT_TABLE, alerts, partition_by="_bucket")
         else:
-            parts = ledger_update.touched_buckets(touched)
             self.wh.replace_partitions(LATEST_TABLE, latest, partition_by="_bucket",
                                        partitions=parts)
             self.wh.replace_partitions(ALERT_TABLE, alerts, partition_by="_bucket",
