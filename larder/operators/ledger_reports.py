@@ -149,3 +149,28 @@ def stock_before_each_sale(order_facts: DataFrame, ledger: DataFrame) -> DataFra
     return (merged.where(F.col("_src") == 0)
             .select("primary_key", "order_id", "location_name", BATCH, "product_id", "created_at",
                     "amount", F.col("_before.s").alias("stock_before")))
+
+
+def days_of_cover(stock_now: DataFrame, order_facts: DataFrame, as_of: Cutoff,
+                  window_days: int = 28) -> DataFrame:
+    """How many days the stock on hand lasts at the recent rate of sale.
+
+    ``stock_now`` is :func:`larder.operators.stock.stock_as_of` at ``as_of``.  The rate is
+    units sold per day over the ``window_days`` days before ``as_of`` (sales with a NULL
+    amount add nothing).  ``days_of_cover`` = current stock / daily rate; NULL when nothing
+    sold.  Pairs with stock but no sales keep a NULL rate, so they stand out for markdown.
+    """
+    cut = ts_literal(as_of)
+    recent = (order_facts.where((F.col("created_at") < cut)
+                                & (F.col("created_at") >= cut - F.expr(f"INTERVAL {int(window_days)} DAYS")))
+              .groupBy("location_name", "product_name")
+              .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("units_sold")))
+    rate = (F.col("units_sold") / F.lit(float(window_days))).cast("double")
+    # NULL names form their own group, as in the stock report, so they match null-safely.
+    s, r = stock_now.alias("s"), recent.alias("r")
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"r.{c}")) for c in ("location_name", "product_name")]
+    return (s.join(r, on=same, how="left")
+            .select("s.location_name", "s.product_name", "current_stock",
+                    F.coalesce(F.col("units_sold"), F.lit(0)).cast("bigint").alias("units_sold"),
+                    rate.alias("daily_rate"),
+                    F.when(rate > 0, F.col("current_stock") / rate).alias("days_of_cover")))

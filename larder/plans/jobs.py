@@ -255,6 +255,13 @@ def daily_movement_summary(spark: SparkSession, root: str) -> DataFrame:
     return ledger_reports.daily_movement_summary(_ledger(spark, root))
 
 
+def days_of_cover(spark: SparkSession, root: str, as_of=AS_OF, window_days: int = 28) -> DataFrame:
+    """Days the stock on hand lasts at the last four weeks' rate of sale."""
+    m = _model(spark, root)
+    now = stock.stock_as_of(ledger.stock_ledger(m.facts, until=as_of), as_of)
+    return ledger_reports.days_of_cover(now, m.facts.orders, as_of, window_days)
+
+
 def stock_before_each_sale(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     return ledger_reports.stock_before_each_sale(m.facts.orders, ledger.stock_ledger(m.facts))
