@@ -166,7 +166,9 @@ class Warehouse:
             state.parts = kept
         if state.last == 0:
             raise FileNotFoundError(f"table {name!r} has no committed data under {self.root}")
-        reader = self.spark.read.option("mergeSchema", "true")
+        # One job writes a segment with one schema; segments are unioned by name below, so
+        # a column added by a later append reads as NULL in older rows.
+        reader = self.spark.read
         if not state.partitioned:
             frames = [reader.parquet(seg) for seg in state.segments]
         else:
@@ -252,6 +254,22 @@ class Warehouse:
         kind = "parts" if self.exists(name) else "base"
         self._write(name, df, kind, partition_by, sort_within, cleared=partitions)
 
+    def segment_count(self, name: str) -> int:
+        """Segments a read of the table has to union (grows with appends and replaces)."""
+        state = self._state(name)
+        if state.partitioned:
+            return len({d.rsplit("/", 1)[0] for dirs in state.parts.values() for d in dirs})
+        return len(state.segments)
+
+    def compact(self, name: str, partition_by: str | None = None) -> None:
+        """Rewrite the table's current rows as one new base segment.
+
+        Reads then stop unioning the many segments that appends and partition replaces
+        leave behind.  Tags of earlier commits stay known, so tagged writes stay idempotent.
+        """
+        rows = self.read(name).checkpoint()
+        self.overwrite(name, rows, partition_by=partition_by)
+
     def live_files(self, name: str) -> list[str]:
         """Folders currently making up the table (segments, or partition folders)."""
         state = self._state(name)

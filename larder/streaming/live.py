@@ -83,10 +83,11 @@ class LiveStock:
     """State and micro-batch logic of the live stock view (see the module docstring)."""
 
     def __init__(self, wh: Warehouse, reference: RawTables,
-                 buckets: int = ledger_update.DEFAULT_BUCKETS):
+                 buckets: int = ledger_update.DEFAULT_BUCKETS, compact_after: int = 32):
         self.wh = wh
         self.reference = reference
         self.buckets = buckets
+        self.compact_after = compact_after
         # Locations, products, batches and stages are static while the stream runs.
         self.dims = build_dims(stage_all(reference))
 
@@ -113,8 +114,15 @@ class LiveStock:
             recomputed = ledger_from_events(merge_event_rows(stored), with_prior=True)
             ledger_update.replace_keys(self.wh, recomputed, touched, parts, self.buckets)
             self._refresh_derived(touched, parts)
+        self._compact_if_fragmented()
         batch.unpersist()
 
+    def _compact_if_fragmented(self) -> None:
+        """Merge the bucketed tables once reads would union too many segments."""
+        for table in (EVENT_ROWS_TABLE, ledger_update.LEDGER_TABLE, LATEST_TABLE, ALERT_TABLE):
+            if self.wh.exists(table) and self.wh.segment_count(table) > self.compact_after:
+                self.wh.compact(table, partition_by="_bucket")
+
     def _refresh_derived(self, touched: DataFrame, parts: list[int]) -> None:
         """Latest balance per key and alerts for the touched buckets, then the view."""
         first = not self.wh.exists(LATEST_TABLE)

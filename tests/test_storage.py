@@ -54,3 +54,16 @@ def test_high_water_mark(spark, scratch):
     wh.overwrite("t", spark.createDataFrame([(dt.datetime(2024, 1, 1),)], "ts timestamp_ntz"))
     assert wh.high_water_mark("t", "ts") == dt.datetime(2024, 1, 1)
     assert wh.read("t").where(F.col("ts").isNotNull()).count() == 1
+
+
+def test_compact_keeps_rows_and_tags(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    for i in range(4):
+        wh.append("t", _df(spark, [(i, "x")]), tag=f"b{i}", partition_by="k")
+    assert wh.segment_count("t") == 4
+    wh.compact("t", partition_by="k")
+    assert wh.segment_count("t") == 1
+    assert sorted(r.k for r in wh.read("t").collect()) == [0, 1, 2, 3]
+    assert not wh.append("t", _df(spark, [(1, "x")]), tag="b1", partition_by="k")
+    assert wh.read("t", partitions=[2]).count() == 1
+    assert wh.read("t", partitions=[9]).count() == 0
