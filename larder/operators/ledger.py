@@ -87,6 +87,16 @@ def stock_events(facts: Facts, sale_stage: str = SALE_TYPE) -> DataFrame:
             .unionByName(count_events(facts.counts)))
 
 
+def key_id() -> Column:
+    """A NULL-free struct identifying K (NULLs kept distinct from empty text).
+
+    Equi-joins and semi-joins on it match a NULL key part with NULL, as the ledger's
+    grouping does.
+    """
+    return F.struct(*[F.coalesce(F.col(k), F.lit("")).alias(f"v{i}") for i, k in enumerate(KEY)],
+                    *[F.col(k).isNull().alias(f"n{i}") for i, k in enumerate(KEY)])
+
+
 # ------------------------------------------------------------ running scan
 _NO_DAY = -(2 ** 31)   # stand-in day number for NULL times: sorts before every real day
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.columns import (COUNT_TYPE, DONATION_TYPE, SALE_TYPE, SOLD_TYPE,
                                       STOCK_ADDED_TYPE, WASTE_TYPE, event_kind, hours_between,
                                       ts_literal)
-from larder.operators.ledger import KEY
+from larder.operators.ledger import KEY, key_id
 from larder.operators.staging import BATCH
 from larder.operators.stock import Cutoff
 
@@ -30,16 +30,20 @@ def missing_receipts(ledger: DataFrame) -> DataFrame:
 
 
 def first_sale_latency(ledger: DataFrame) -> DataFrame:
-    """Hours from a batch's first receipt in a fridge to its first sale there after it."""
-    led = ledger.where(F.col("event_at").isNotNull())
+    """Hours from a batch's first receipt in a fridge to its first sale there after it.
+
+    Built from aggregates and joins on the key rather than a window over each key, so a
+    key with very many sales is split by adaptive skew-join handling.
+    """
     t = F.col("last_transition_type")
-    first_added = F.min(F.when(t == STOCK_ADDED_TYPE, F.col("event_at"))).over(
-        Window.partitionBy(*KEY))
-    marked = led.withColumn("_fa", first_added).where(F.col("_fa").isNotNull())
-    return (marked.groupBy(*KEY)
-            .agg(F.min("_fa").alias("first_added_at"),
-                 F.min(F.when((t == SOLD_TYPE) & (F.col("event_at") >= F.col("_fa")),
-                              F.col("event_at"))).alias("first_sold_at"))
+    led = ledger.where(F.col("event_at").isNotNull()).withColumn("_kid", key_id())
+    firsts = (led.where(t == STOCK_ADDED_TYPE).groupBy("_kid", *KEY)
+              .agg(F.min("event_at").alias("first_added_at")))
+    sold = led.where(t == SOLD_TYPE).select("_kid", F.col("event_at").alias("_sold_at"))
+    first_sold = (sold.join(firsts.select("_kid", "first_added_at"), on="_kid", how="inner")
+                  .where(F.col("_sold_at") >= F.col("first_added_at"))
+                  .groupBy("_kid").agg(F.min("_sold_at").alias("first_sold_at")))
+    return (firsts.join(first_sold, on="_kid", how="left")
             .select(*KEY, "first_added_at", "first_sold_at",
                     hours_between("first_sold_at", "first_added_at").alias("latency_hours")))
 
@@ -119,36 +123,52 @@ def stock_age_on_hand(batch_stock: DataFrame, batches: DataFrame, as_of: Cutoff)
 def stock_before_each_sale(order_facts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each order line with the balance of its key just before the sale (as-of lookup).
 
-    Order lines and ledger rows are merged into one stream per key; at one instant the
-    order line sorts before the ledger rows, so ``last`` over the rows before it sees only
-    ledger rows strictly earlier.  Lines without a product have no ledger rows at all;
-    they are spread over many tasks by a salt instead of forming one huge key.
+    Two levels, so no key has to fit in one task.  Within each (key, day), order lines and
+    ledger rows are merged in time order, a line sorting before ledger rows of its own
+    instant, so ``last`` over the rows before a line sees only strictly earlier ledger
+    rows.  A line with no such row that day takes the last balance of the key's latest
+    earlier day, found among per-day summaries (one row per key and day with events).
+    Lines without a product have no ledger rows; they only spread over (key, day).
     """
     sales = order_facts.where(F.col("created_at").isNotNull())
-    salt = F.when(F.col("product_name").isNull(),
-                  F.pmod(F.xxhash64("primary_key", "created_at", "amount"), F.lit(4096))
-                  ).otherwise(F.lit(0))
     lines = sales.select("primary_key", "order_id", "location_name", BATCH, "product_id",
-                         "created_at", "amount", salt.alias("_salt"),
-                         F.col("created_at").alias("_t"), F.lit(0).alias("_src"),
-                         F.lit(None).cast("int").alias("_k"),
+                         "created_at", "amount", F.col("created_at").alias("_t"),
+                         F.lit(0).alias("_src"), F.lit(None).cast("int").alias("_k"),
                          F.lit(None).cast("string").alias("_y"),
                          F.lit(None).cast("bigint").alias("_c"),
                          F.lit(None).cast("struct<s:bigint>").alias("_bal"))
     led = ledger.where(F.col("event_at").isNotNull()).select(
         F.lit(None).cast("string").alias("primary_key"), F.lit(None).cast("string").alias("order_id"),
         "location_name", BATCH, "product_id", F.lit(None).cast("timestamp_ntz").alias("created_at"),
-        F.lit(None).cast("bigint").alias("amount"), F.lit(0).cast("bigint").alias("_salt"),
-        F.col("event_at").alias("_t"), F.lit(1).alias("_src"),
-        event_kind("last_transition_type").alias("_k"), F.col("last_transition_type").alias("_y"),
-        F.col("stock_change").alias("_c"), F.struct(F.col("current_stock").alias("s")).alias("_bal"))
-    w = (Window.partitionBy(*KEY, "_salt")
-         .orderBy("_t", "_src", "_k", F.col("_y").asc_nulls_first(), F.col("_c").asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    merged = lines.unionByName(led).withColumn("_before", F.last("_bal", ignorenulls=True).over(w))
-    return (merged.where(F.col("_src") == 0)
-            .select("primary_key", "order_id", "location_name", BATCH, "product_id", "created_at",
-                    "amount", F.col("_before.s").alias("stock_before")))
+        F.lit(None).cast("bigint").alias("amount"), F.col("event_at").alias("_t"),
+        F.lit(1).alias("_src"), event_kind("last_transition_type").alias("_k"),
+        F.col("last_transition_type").alias("_y"), F.col("stock_change").alias("_c"),
+        F.struct(F.col("current_stock").alias("s")).alias("_bal"))
+    merged = (lines.unionByName(led)
+              .withColumns({"_kid": key_id(), "_day": F.to_date("_t")}))
+    within_day = (Window.partitionBy("_kid", "_day")
+                  .orderBy("_t", "_src", "_k", F.col("_y").asc_nulls_first(),
+                           F.col("_c").asc_nulls_first())
+                  .rowsBetween(Window.unboundedPreceding, -1))
+    merged = merged.withColumn("_same_day", F.last("_bal", ignorenulls=True).over(within_day))
+
+    # Last balance of each (key, day) with ledger rows, and the days that need a carry.
+    last_of_day = (merged.where(F.col("_src") == 1).groupBy("_kid", "_day")
+                   .agg(F.max(F.struct("_t", "_k", F.col("_y"), F.col("_c"), "_bal")).alias("_m"))
+                   .select("_kid", "_day", F.col("_m._bal").alias("_end"), F.lit(1).alias("_src")))
+    asking = (merged.where(F.col("_src") == 0).select("_kid", "_day").distinct()
+              .select("_kid", "_day", F.lit(None).cast("struct<s:bigint>").alias("_end"),
+                      F.lit(0).alias("_src")))
+    earlier = (Window.partitionBy("_kid").orderBy("_day", "_src")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = (asking.unionByName(last_of_day)
+             .withColumn("_carry", F.last("_end", ignorenulls=True).over(earlier))
+             .where(F.col("_src") == 0).select("_kid", "_day", "_carry"))
+
+    out = merged.where(F.col("_src") == 0).join(carry, on=["_kid", "_day"], how="left")
+    before = F.when(F.col("_same_day").isNotNull(), F.col("_same_day.s")).otherwise(F.col("_carry.s"))
+    return out.select("primary_key", "order_id", "location_name", BATCH, "product_id", "created_at",
+                      "amount", before.alias("stock_before"))
 
 
 def days_of_cover(stock_now: DataFrame, order_facts: DataFrame, as_of: Cutoff,

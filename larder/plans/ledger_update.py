@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.ledger import (KEY, LEDGER_COLUMNS, ledger_from_events, stock_events,
-                                    stock_ledger)
+from larder.operators.ledger import (KEY, LEDGER_COLUMNS, key_id, ledger_from_events,
+                                    stock_events, stock_ledger)
 from larder.operators.star import Facts
 from larder.sources.storage import Warehouse
 
@@ -27,12 +27,6 @@ def key_bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in KEY]), F.lit(buckets)).cast("int")
 
 
-def key_id() -> F.Column:
-    """A NULL-free struct identifying K (NULLs kept distinct from empty text)."""
-    return F.struct(*[F.coalesce(F.col(k), F.lit("")).alias(f"v{i}") for i, k in enumerate(KEY)],
-                    *[F.col(k).isNull().alias(f"n{i}") for i, k in enumerate(KEY)])
-
-
 def touched_keys(events: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Distinct keys (with id and bucket) of some events, checkpointed for reuse."""
     return (events.select(key_id().alias("_kid"), *KEY).dropDuplicates(["_kid"])

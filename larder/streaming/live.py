@@ -28,7 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from larder.functions.columns import event_kind
-from larder.operators.ledger import KEY, event_rows, ledger_from_events, merge_event_rows
+from larder.operators.ledger import (KEY, event_rows, key_id, ledger_from_events,
+                                    merge_event_rows)
 from larder.operators.staging import stage_all
 from larder.operators.star import Facts, build_dims, count_facts, order_facts, transition_facts
 from larder.plans import ledger_update
@@ -108,7 +109,7 @@ class LiveStock:
         parts = ledger_update.touched_buckets(touched)
         if parts:
             stored = (self.wh.read(EVENT_ROWS_TABLE, partitions=parts)
-                      .withColumn("_kid", ledger_update.key_id())
+                      .withColumn("_kid", key_id())
                       .join(touched.select("_kid"), on="_kid", how="left_semi")
                       .drop("_kid", "_bucket"))
             recomputed = ledger_from_events(merge_event_rows(stored), with_prior=True)
