@@ -214,6 +214,29 @@ def with_balances(events: DataFrame, keys: list[str] | None = None) -> DataFrame
                     "_has_next", "_lead_at", "_next_first")
 
 
+def running_count(ledger: DataFrame, flag_col: str, out_col: str = "_seq") -> DataFrame:
+    """Add the number of rows with ``flag_col`` true at or before each row, per key.
+
+    Rows are walked in ledger order.  As in :func:`with_balances` the count is taken per
+    (key, day) chunk and carried across days through per-chunk totals, so one key's rows
+    are spread over many tasks; the totals come from an aggregate, not a second sort.
+    """
+    keys = _chunk_key_exprs(KEY)
+    kcols, dcol = [*keys][:-1], "_kd"
+    df = ledger.withColumns({**keys, "_kind": event_kind("last_transition_type")})
+    flag = F.coalesce(F.col(flag_col), F.lit(False)).cast("long")
+    chunk = (Window.partitionBy(*kcols, dcol)
+             .orderBy(*ledger_order("last_transition_type", "_kind"))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    df = df.withColumn("_local", F.sum(flag).over(chunk))
+    earlier = Window.partitionBy(*kcols).orderBy(dcol).rowsBetween(Window.unboundedPreceding, -1)
+    totals = (df.groupBy(*kcols, dcol).agg(F.sum(flag).alias("_n"))
+              .select(*kcols, dcol, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    return (df.join(totals, on=[*kcols, dcol], how="inner")
+            .withColumn(out_col, F.col("_before") + F.col("_local"))
+            .drop(*keys, "_kind", "_local", "_before"))
+
+
 def reset_groups(events: DataFrame) -> DataFrame:
     """Stock events numbered by how many counts of their key came at or before them."""
     return with_balances(events).select(*EVENT_COLUMNS, "manual_stock", "reset_group")

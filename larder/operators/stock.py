@@ -13,9 +13,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.columns import (COUNT_TYPE, SOLD_TYPE, event_kind, hours_between,
-                                      ledger_order, ts_literal)
-from larder.operators.ledger import KEY
+from larder.functions.columns import COUNT_TYPE, SOLD_TYPE, event_kind, hours_between, ts_literal
+from larder.operators.ledger import KEY, running_count
 from larder.operators.staging import BATCH
 
 GROUP = ["location_name", "product_name", BATCH]
@@ -144,15 +143,6 @@ def daily_stock(ledger: DataFrame, start: Cutoff, end: Cutoff) -> DataFrame:
 
 
 # ------------------------------------------------------------ per-row views
-def _ledger_window():
-    """Window over a ledger key in ledger order; needs the ``_lk`` column of _with_kind."""
-    return Window.partitionBy(*KEY).orderBy(*ledger_order("last_transition_type", "_lk"))
-
-
-def _with_kind(ledger: DataFrame) -> DataFrame:
-    return ledger.withColumn("_lk", event_kind("last_transition_type"))
-
-
 def stock_validity_intervals(ledger_with_next: DataFrame) -> DataFrame:
     """Each balance with the interval [valid_from, valid_to) during which it holds.
 
@@ -226,29 +216,28 @@ def oversold_sales(ledger: DataFrame) -> DataFrame:
                     "stock_change", "current_stock"))
 
 
-def negative_stock_episodes(ledger: DataFrame) -> DataFrame:
+def negative_stock_episodes(ledger_with_prior: DataFrame) -> DataFrame:
     """Maximal runs of consecutive negative balances per key, with depth and length.
 
-    A run starts at a negative row whose predecessor is not negative; rows are numbered by
-    the runs started so far (gaps and islands).  The row after a run's last row (NULL
-    balance included) ends it; a run reaching the key's last row has no end.
+    From each row's own and prior balance: a run starts at a negative row whose prior
+    balance is not negative (or NULL), and the first later row that is not negative (a
+    NULL balance included) ends it.  Runs are numbered by a running count of starts
+    (chunked by day, see :func:`larder.operators.ledger.running_count`) and summarised by a
+    grouped aggregate, so no key has to be walked in one task.  A run reaching the key's
+    last row has no end.
     """
-    w = _ledger_window()
     neg = F.coalesce(F.col("current_stock") < 0, F.lit(False))
-    marked = _with_kind(ledger).withColumns({"_neg": neg,
-                                 "_start": neg & ~F.coalesce(F.lag(neg).over(w), F.lit(False)),
-                                 "_next_at": F.lead("event_at").over(w),
-                                 "_next_neg": F.lead(neg).over(w)})
-    marked = marked.withColumn("_run", F.sum(F.col("_start").cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    ends_run = ~F.coalesce(F.col("_next_neg"), F.lit(False))
-    return (marked.where("_neg")
-            .groupBy("location_name", BATCH, "product_id", "product_name", "_run")
-            .agg(F.max(F.when(F.col("_start"), F.struct(F.col("event_at").alias("v"))))
-                 .alias("_s"),
-                 F.max(F.when(ends_run, F.struct(F.col("_next_at").alias("v")))).alias("_e"),
-                 F.min("current_stock").alias("min_stock"),
-                 F.count(F.lit(1)).alias("events"))
+    was_neg = F.coalesce(F.col("prior_stock") < 0, F.lit(False))
+    flagged = ledger_with_prior.withColumns({"_neg": neg, "_start": neg & ~was_neg,
+                                             "_end": ~neg & was_neg})
+    # Starts are negative rows, so counting them over negative and end rows only is exact.
+    runs = running_count(flagged.where(F.col("_neg") | F.col("_end")), "_start")
+    return (runs
+            .groupBy("location_name", BATCH, "product_id", "product_name", "_seq")
+            .agg(F.max(F.when(F.col("_start"), F.struct(F.col("event_at").alias("v")))).alias("_s"),
+                 F.max(F.when(F.col("_end"), F.struct(F.col("event_at").alias("v")))).alias("_e"),
+                 F.min(F.when(F.col("_neg"), F.col("current_stock"))).alias("min_stock"),
+                 F.count(F.when(F.col("_neg"), 1)).alias("events"))
             .select("location_name", BATCH, "product_id", "product_name",
                     F.col("_s.v").alias("start_at"), F.col("_e.v").alias("end_at"),
                     "min_stock", "events"))

@@ -236,7 +236,7 @@ def oversold_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def negative_stock_episodes(spark: SparkSession, root: str) -> DataFrame:
-    return stock.negative_stock_episodes(_ledger(spark, root))
+    return stock.negative_stock_episodes(_ledger(spark, root, with_prior=True))
 
 
 def missing_receipts(spark: SparkSession, root: str) -> DataFrame:
