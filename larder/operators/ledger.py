@@ -145,15 +145,34 @@ def with_balances(events: DataFrame, keys: list[str] | None = None) -> DataFrame
         events.withColumns({"manual_stock": manual, "_kind": event_kind()}), keys)
     # Events from merged_events() arrive hash-partitioned by these same columns, so the
     # windows below add no exchange; other events are shuffled here by Spark.
-    chunk = Window.partitionBy(*kcols, dcol).orderBy(*order)
+    ev = ev.withColumn("_delta", delta)
+    chunk_cols = [*kcols, dcol]
+
+    # Chunk summaries by hash aggregation, without sorting: counts sort last at their
+    # instant, so the rows after a chunk's last count are exactly the rows with a later
+    # time, and the balance at the chunk's end is that count plus their changes.  The
+    # last count's time comes first; its amount (the largest at that time) and the later
+    # changes come from one more pass over the rows, joined without a sort.
+    has_amount = F.col("manual_stock").isNotNull()
+    chunks = (ev.groupBy(*chunk_cols)
+              .agg(F.count("manual_stock").alias("_crg"), F.sum("_delta").alias("_csum"),
+                   F.max(F.when(has_amount, F.col("event_at"))).alias("_tl"),
+                   F.min("event_at").alias("_first_at")))
+    at_last = has_amount & F.col("event_at").eqNullSafe(F.col("_tl"))
+    tails = (ev.join(chunks.select(*chunk_cols, "_tl").hint("shuffle_hash"), on=chunk_cols,
+                     how="inner")
+             .groupBy(*chunk_cols)
+             .agg(F.sum(F.when(F.col("event_at") > F.col("_tl"), F.col("_delta"))).alias("_after"),
+                  F.max(F.when(at_last, F.col("manual_stock"))).alias("_last_amount")))
+    summary = chunks.join(tails.hint("shuffle_hash"), on=chunk_cols, how="inner").withColumn(
+        "_end_after_count", F.col("_last_amount") + F.coalesce(F.col("_after"), F.lit(0)))
+
+    # The rows: one sort per chunk serves every window below.
+    chunk = Window.partitionBy(*chunk_cols).orderBy(*order)
     run = chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ev = ev.withColumns({
-        "_delta": delta,
         "_lrg": F.count("manual_stock").over(run),
         "_lsum": F.sum(delta).over(run),
-        "_crg": F.count("manual_stock").over(whole),
-        "_csum": F.sum(delta).over(whole),
     })
     # Balance right after a count = its amount minus the chunk's running sum at that row,
     # plus the running sum later on; same window spec, so no second sort.
@@ -161,17 +180,12 @@ def with_balances(events: DataFrame, keys: list[str] | None = None) -> DataFrame
                     F.col("manual_stock") - F.coalesce(F.col("_lsum"), F.lit(0)))
     previous = chunk.rowsBetween(Window.unboundedPreceding, -1)
     ev = ev.withColumns({"_lanchor": F.last(anchor, ignorenulls=True).over(run),
-                         "_canchor": F.last(anchor, ignorenulls=True).over(whole),
                          "_planchor": F.last(anchor, ignorenulls=True).over(previous),
                          "_plrg": F.lag("_lrg").over(chunk),
                          "_plsum": F.lag("_lsum").over(chunk),
                          "_has_next": F.lead(F.lit(True)).over(chunk),
                          "_lead_at": F.lead("event_at").over(chunk)})
 
-    # One summary row per chunk; the chunk columns already hash-partition the rows.
-    summary = (ev.groupBy(*kcols, dcol)
-               .agg(F.max("_crg").alias("_crg"), F.max("_csum").alias("_csum"),
-                    F.max("_canchor").alias("_canchor"), F.min("event_at").alias("_first_at")))
     over_days = Window.partitionBy(*kcols).orderBy(dcol)
     upto = over_days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = over_days.rowsBetween(Window.unboundedPreceding, -1)
@@ -182,8 +196,7 @@ def with_balances(events: DataFrame, keys: list[str] | None = None) -> DataFrame
     })
     # A chunk with a count ends at (balance after its last count) + later changes; keep
     # that end minus the prefix sum so later chunks only add their own prefix sum.
-    end_rel = F.when(F.col("_crg") > 0, F.col("_canchor") + F.coalesce(F.col("_csum"), F.lit(0))
-                     - F.col("_p"))
+    end_rel = F.when(F.col("_crg") > 0, F.col("_end_after_count") - F.col("_p"))
     summary = summary.withColumns({
         "_p_prev": F.coalesce(F.sum(F.coalesce(F.col("_csum"), F.lit(0))).over(before),
                               F.lit(0)),
@@ -194,7 +207,7 @@ def with_balances(events: DataFrame, keys: list[str] | None = None) -> DataFrame
     summary = summary.select(*kcols, dcol, carry.alias("_carry"), F.col("_rg_prev"),
                              F.lead("_first_at").over(over_days).alias("_next_first"))
 
-    ev = ev.join(summary, on=[*kcols, dcol], how="inner")
+    ev = ev.join(summary, on=chunk_cols, how="inner")
 
     def balance(rg: str, anchor_col: str, running: str) -> Column:
         lsum = F.coalesce(F.col(running), F.lit(0))
@@ -209,8 +222,8 @@ def with_balances(events: DataFrame, keys: list[str] | None = None) -> DataFrame
                           "prior_stock": prior.cast("bigint"),
                           "next_event_at": F.when(F.col("_has_next"), F.col("_lead_at"))
                           .otherwise(F.col("_next_first"))})
-    return out.drop(*kcols, dcol, "_kind", "_delta", "_lrg", "_lsum", "_crg", "_csum", "_lanchor",
-                    "_canchor", "_planchor", "_plrg", "_plsum", "_carry", "_rg_prev",
+    return out.drop(*kcols, dcol, "_kind", "_delta", "_lrg", "_lsum", "_lanchor",
+                    "_planchor", "_plrg", "_plsum", "_carry", "_rg_prev",
                     "_has_next", "_lead_at", "_next_first")
 
 
