@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import near_duplicates, page_text, pieces, quality_rules, quality_trees
-from larder.llm.common import in_fold, read_table, utf8
+from larder.llm import licenses, mixing, near_duplicates, page_text, pieces, quality_rules, quality_trees
+from larder.llm.common import ROW, in_fold, read_table, utf8
 
 PIECES = "piece_bpe_32k.model"
 
@@ -50,3 +50,21 @@ def text_pieces(spark: SparkSession, root: str, tokenizer_dir: str | None = None
     vocabulary = pieces.Vocabulary.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECES))
     docs = read_table(spark, root, "documents").select("doc_id", pieces.encoded(utf8(), vocabulary).alias("found"))
     return docs.select("doc_id", F.size("found.pieces").alias("n_pieces"), "found.pieces", "found.round_trips")
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """The block and slot of every document in a mix that lifts small sources."""
+    return mixing.mixing_plan(read_table(spark, root, "documents"))
+
+
+def license_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """The licenses that every document names, and where the counted phrases stand."""
+    found = licenses.scan(read_table(spark, root, "documents").select("doc_id", "text"))
+    starts = F.transform("phrases", lambda at: at.start.cast("bigint"))
+    named = F.transform("phrases", lambda at: at.label)
+    every = F.concat(named, F.transform("licenses", lambda at: at.label))
+    return found.select(
+        f"{ROW}.doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        licenses.labels(named).alias("base_labels"), licenses.labels(every).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda at: at.confidence)), F.lit(0.0)).alias("score"))
