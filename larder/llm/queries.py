@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import licenses, mixing, near_duplicates, page_text, pieces, quality_rules, quality_trees
+from larder.llm import licenses, mixing, near_duplicates, page_text, pieces, quality_rules, quality_trees, toxicity
 from larder.llm.common import ROW, in_fold, read_table, utf8
 
 PIECES = "piece_bpe_32k.model"
@@ -68,3 +68,12 @@ def license_mentions(spark: SparkSession, root: str) -> DataFrame:
         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         licenses.labels(named).alias("base_labels"), licenses.labels(every).alias("labels"),
         F.coalesce(F.array_max(F.transform("licenses", lambda at: at.confidence)), F.lit(0.0)).alias("score"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity score; the labels of one fold in three are never learnt from."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    held_out = in_fold("doc_id", 3, 1)
+    machine = toxicity.train(docs, labels.where(~held_out))
+    return toxicity.scored(docs, machine).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
