@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import licenses, mixing, near_duplicates, page_text, pieces, quality_rules, quality_trees, toxicity
+from larder.llm import licenses, mixing, near_duplicates, page_text, phrase_prints, pieces, quality_rules, quality_trees, toxicity
 from larder.llm.common import ROW, in_fold, read_table, utf8
 
 PIECES = "piece_bpe_32k.model"
@@ -77,3 +77,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     machine = toxicity.train(docs, labels.where(~held_out))
     return toxicity.scored(docs, machine).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def edit_resemblance(spark: SparkSession, root: str) -> DataFrame:
+    """How alike the fingerprints of every document, of an edited copy and of its neighbour are."""
+    return phrase_prints.edit_likeness(read_table(spark, root, "documents"))
