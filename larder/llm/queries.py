@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import licenses, mixing, near_duplicates, page_text, phrase_prints, pieces, quality_rules, quality_trees, toxicity
+from larder.llm import licenses, mixing, near_duplicates, page_text, phrase_prints, pieces, quality_rules, quality_trees, repeats, toxicity
 from larder.llm.common import ROW, in_fold, read_table, utf8
 
 PIECES = "piece_bpe_32k.model"
@@ -82,3 +82,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def edit_resemblance(spark: SparkSession, root: str) -> DataFrame:
     """How alike the fingerprints of every document, of an edited copy and of its neighbour are."""
     return phrase_prints.edit_likeness(read_table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without the passages that stand earlier in the corpus."""
+    return repeats.removal_report(read_table(spark, root, "documents"))
