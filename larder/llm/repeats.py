@@ -24,6 +24,7 @@ Of rows that agree in id and text, one counts as the first and the others as its
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -207,11 +208,16 @@ def _common(a: bytes, b: bytes, known: int) -> int:
 def _repeats_of_contested(contested: DataFrame) -> DataFrame:
     """(doc, tie, start, stop) of every later occurrence of a maximal repeat among contested units."""
 
-    def spans(group: list[tuple]):
+    def spans(group: list[tuple]) -> list[tuple[int, int, int, int]]:
+        """The runs that later occurrences cover, so nested repeats of a unit give it no more rows."""
+        later = defaultdict(list)
         for length, places in maximal_repeats([bytes_ for *_, bytes_ in group], LENGTH):
             found = [(*group[k][:2], group[k][2] + i) for k, i in places]
             first = min(found)
-            yield from ((doc, tie, at, at + length) for doc, tie, at in found if (doc, tie, at) != first)
+            for doc, tie, at in found:
+                if (doc, tie, at) != first:
+                    later[doc, tie].append((at, at + length))
+        return [(*key, *run) for key, own in later.items() for run in merged(own)]
 
     def walk(batches):
         anchor, group = None, []
@@ -223,10 +229,10 @@ def _repeats_of_contested(contested: DataFrame) -> DataFrame:
                     anchor, group = row[0], []
                 group.append(row[1:])
             yield as_batch(out)
-        yield as_batch(list(spans(group)))
+        yield as_batch(spans(group))
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-        columns = np.array(sorted(set(rows)), np.int64).reshape(-1, 4).T
+        columns = np.array(rows, np.int64).reshape(-1, 4).T
         return pa.RecordBatch.from_arrays(
             [pa.array(columns[0]), pa.array(columns[1].astype(np.int32)), pa.array(columns[2]), pa.array(columns[3])],
             ["doc", "tie", "start", "stop"])
