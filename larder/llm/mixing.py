@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from larder.llm.common import ROW, packed, unpacked
 
 BLOCK_CHARS = 65_536
-CHUNK_CHARS = 32 * 2**20
+CHUNKS, CHUNK_CHARS = 100_000, 2**22  # parts of sources: so many at most, beside one a source, and so long at least
 MAX_SOURCES = 5_000
 # Stream names: a source's own name follows "=", so it never equals one of these.
 OTHERS = "others"
@@ -91,13 +91,14 @@ def placed(rows: DataFrame, source: Column, chars: Column, order: Column, weight
     share = quotas(weights, max(1_000, 10 * len(weights)))
     slots = sum(share.values())
 
+    chunk_chars = max(CHUNK_CHARS, sum(sizes.values()) // CHUNKS)
     spark = rows.sparkSession
     table = lambda values, schema: spark.range(1).select(
         F.inline(F.from_json(F.lit(json.dumps(values)), f"array<struct<{schema}>>")))
     period = table([dict(zip(("source_", "turn", "slot", "release", "deadline"), row)) for row in schedule(share)],
                    "source_:string,turn:bigint,slot:bigint,release:bigint,deadline:bigint")
     streams = table([
-        {"name": s, "quota": q, "chunks": max(1, sizes.get(s, 0) // CHUNK_CHARS)} for s, q in share.items()],
+        {"name": s, "quota": q, "chunks": max(1, sizes.get(s, 0) // chunk_chars)} for s, q in share.items()],
         "name:string,quota:bigint,chunks:bigint")
     known = keyed.join(F.broadcast(streams), F.col("own.source") == F.col("name"), "left")
     other = {"name": OTHERS, "quota": share.get(OTHERS, 1), "chunks": MAX_SOURCES}
@@ -106,7 +107,7 @@ def placed(rows: DataFrame, source: Column, chars: Column, order: Column, weight
         *rows.columns, "own", stream_of("name").alias("stream"), stream_of("quota").alias("quota_"),
         F.pmod(F.xxhash64("own.order"), stream_of("chunks")).alias("chunk"))
 
-    # One row for each CHUNK_CHARS of text at most, beside one for each source.
+    # A row for each chunk: CHUNKS + 2 * MAX_SOURCES at most, whatever the size of the corpus.
     totals = cut.groupBy("stream", "chunk").agg(F.sum("own.chars").alias("total"))
     before = Window.partitionBy("stream").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(F.col("stream").alias("stream_"), F.col("chunk").alias("chunk_"),

@@ -2,18 +2,23 @@
 
 An Aho-Corasick automaton over the pieces reads a text once.  At each position its output links
 name every piece that ends there, and each piece relaxes the best score of that position from the
-position where it starts; walking back from the end gives the best-scoring pieces.  Characters in
-no piece are written as byte pieces, so decoding gives back the very bytes of the text.
+position where it starts; walking back from the end gives the best-scoring pieces.  Characters that
+are no piece by themselves can be written as byte pieces, so decoding gives back the very bytes.
 
 A text is read in parts that no piece can straddle, blank-led words as a rule, and each worker
-keeps the pieces of the parts it has met.  NULL and empty texts have no pieces.
+keeps the pieces of many parts it has met, from one task to the next.  NULL and empty texts have no pieces.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
-from dataclasses import dataclass, field
+from array import array
+from dataclasses import dataclass
 from functools import cached_property
+from heapq import merge
+from math import inf
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -23,9 +28,11 @@ from pyspark.sql import functions as F
 
 BLANK = "▁"  # how pieces write a space
 REAL_BLANK = "\ud800"  # stands for that character where a text itself has it
-REMEMBERED = 200_000
+REMEMBERED = 400_000  # parts of which a worker keeps the pieces; common words are met first
 FALLBACK_COST = 10.0
 
+_KNOWN: dict[str, dict[str, bytes]] = {}
+
 
 @dataclass
 class Vocabulary:
@@ -33,7 +40,7 @@ class Vocabulary:
 
     scored: list[tuple[str, int, float]]
     byte_ids: list[int]
-    known: dict[str, bytes] = field(default_factory=dict)
+    name: str = ""
 
     @classmethod
     def load(cls, model_file: str) -> Vocabulary:
@@ -44,10 +51,16 @@ class Vocabulary:
         ids = range(model.get_piece_size())
         bytes_ = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-        return cls([(model.id_to_piece(i), i, model.get_score(i)) for i in plain], bytes_)
+        scored = [(model.id_to_piece(i), i, model.get_score(i)) for i in plain]
+        return cls(scored, bytes_, hashlib.sha256(repr((scored, bytes_)).encode()).hexdigest())
 
     def __getstate__(self):
-        return {"scored": self.scored, "byte_ids": self.byte_ids, "known": {}}
+        return {"scored": self.scored, "byte_ids": self.byte_ids, "name": self.name}
+
+    @cached_property
+    def known(self) -> dict[str, bytes]:
+        """The pieces of parts met before, shared by all copies of a named vocabulary in one process."""
+        return _KNOWN.setdefault(self.name, {}) if self.name else {}
 
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
@@ -63,6 +76,11 @@ class Vocabulary:
         inner = any(BLANK in piece.lstrip(BLANK) for piece, _, _ in self.scored)
         return re.compile(".+" if inner else f"{BLANK}*[^{BLANK}]+|{BLANK}+", re.S)
 
+    @cached_property
+    def single(self) -> frozenset[str]:
+        """The characters that are pieces by themselves."""
+        return frozenset(piece for piece, _, _ in self.scored if len(piece) == 1)
+
     @cached_property
     def worst(self) -> float:
         return min((score for _, _, score in self.scored), default=0.0) - FALLBACK_COST
@@ -75,32 +93,26 @@ class Vocabulary:
 
     def best(self, part: str) -> list[int]:
         """The best-scoring ids of one part, by a single pass of the automaton."""
-        n = len(part)
-        score, back = [0.0] + [-np.inf] * n, [None] * (n + 1)
-        reached = 0
-
-        def spell(upto: int) -> None:  # every position can be reached by spelling the character before it
-            for i in range(reached + 1, upto + 1):
-                if score[i - 1] + self.worst > score[i]:
-                    score[i], back[i] = score[i - 1] + self.worst, (i - 1, None)
-
-        for end, (length, piece, worth) in self.automaton.iter(part):
-            if end > reached:
-                spell(end)
-                reached = end
-            start = end + 1 - length
-            if score[start] + worth > score[end + 1]:
-                score[end + 1], back[end + 1] = score[start] + worth, (start, piece)
-        spell(n)
-        ids, at = [], n
+        found = self.automaton.iter(part)
+        if not self.single.issuperset(part):
+            spelled = ((i, (1, None, self.worst)) for i, char in enumerate(part) if char not in self.single)
+            found = merge(found, spelled, key=itemgetter(0))
+        score, back = [0.0] + [-inf] * len(part), [None] * (len(part) + 1)
+        for end, piece in found:  # by their ends, so the score of a piece's start is final
+            length, _, worth = piece
+            end += 1
+            worth += score[end - length]
+            if worth > score[end]:
+                score[end], back[end] = worth, piece
+        ids, at = [], len(part)
         while at:
-            start, piece = back[at]
+            length, piece, _ = back[at]
+            at -= length
             if piece is None:
-                char = BLANK if part[start] == REAL_BLANK else " " if part[start] == BLANK else part[start]
+                char = {REAL_BLANK: BLANK, BLANK: " "}.get(part[at], part[at])
                 ids += [self.byte_ids[b] for b in reversed(char.encode("utf-8", "surrogateescape"))]
             else:
                 ids.append(piece)
-            at = start
         return ids[::-1]
 
     def encode(self, text: bytes) -> np.ndarray:
@@ -109,11 +121,13 @@ class Vocabulary:
             return np.zeros(0, np.int32)
         chars = text.decode("utf-8", "surrogateescape").replace(BLANK, REAL_BLANK).replace(" ", BLANK)
         parts, known = self.parts.findall(BLANK + chars), self.known
-        for part in set(parts).difference(known):
-            known[part] = np.array(self.best(part), np.int32).tobytes()
+        new = set(parts).difference(known)
+        for part in new:
+            known[part] = array("i", self.best(part)).tobytes()
         ids = np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int32)
         if len(known) > REMEMBERED:
-            known.clear()
+            for part in new:
+                del known[part]
         return ids
 
     def decode(self, ids) -> bytes:

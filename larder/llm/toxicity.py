@@ -122,8 +122,9 @@ class Machine:
                 part = new[i : i + 20_000]
                 self.known.update(zip(part, self.word_margins([plain(t) for t in part]).tolist()))
             found += [max(map(self.known.__getitem__, own), default=self.bias) for own in tokens]
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
+            if len(self.known) > REMEMBERED:  # common tokens are met first and stay
+                for token in new:
+                    del self.known[token]
         return np.array(found, np.float64)
 
     def probability(self, margins: np.ndarray) -> np.ndarray:
