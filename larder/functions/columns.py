@@ -51,18 +51,28 @@ def name_key(col: str | Column) -> Column:
 
 def ts_literal(value: str | _dt.datetime | _dt.date) -> Column:
     """A zone-less timestamp literal; a bare date means 00:00 at the start of that day."""
-    if isinstance(value, _dt.datetime):
-        return F.lit(value).cast("timestamp_ntz")
-    if isinstance(value, _dt.date):
-        value = value.isoformat()
-    return F.lit(str(value)).cast("timestamp_ntz")
+    # As text, since a literal from a Python datetime would pass through two time zones.
+    text = value.isoformat() if isinstance(value, _dt.date) else str(value)
+    return F.lit(text).cast("timestamp_ntz")
 
 
-def hours_between(later: str | Column, earlier: str | Column) -> Column:
-    """(later - earlier) in hours as double, from microsecond timestamps."""
+def micros_between(later: str | Column, earlier: str | Column) -> Column:
+    """(later - earlier) in microseconds, between zone-less timestamps: every day has 24 hours."""
     a = F.col(later) if isinstance(later, str) else later
     b = F.col(earlier) if isinstance(earlier, str) else earlier
-    return (F.unix_micros(a.cast("timestamp")) - F.unix_micros(b.cast("timestamp"))) / 3.6e9
+    seconds = (a - b).cast("interval second").cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
+def hours_between(later: str | Column, earlier: str | Column) -> Column:
+    """(later - earlier) in hours as double."""
+    return micros_between(later, earlier) / 3.6e9
+
+
+def hour_start(col: str) -> Column:
+    """The full hour of a zone-less timestamp."""
+    day = F.to_date(col).cast("timestamp_ntz")
+    return day + F.make_dt_interval(F.lit(0), F.hour(col))
 
 
 def month_start(col: str | Column) -> Column:

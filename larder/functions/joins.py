@@ -5,20 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Prefix of the stand-in keys given to NULL fact keys; dimension keys never start with it.
-_NULL_KEY_PREFIX = "\u0000null:"
-_NULL_KEY_BUCKETS = 4096
+_NULL_KEY_SHARES = 4096
 
 
-def spread_null_key(key: str, salt: list[str]) -> Column:
-    """The key, or for NULL keys a stand-in spread over many hash partitions.
+def null_key_share(key: str, salt: list[str]) -> Column:
+    """0 for a row with a key; for a row without, one of many numbers from 1 up.
 
-    A NULL key never matches in an equi-join, but a shuffle would still send every NULL
-    row to the same task.  The stand-in is derived from the row's own columns (so a rerun
-    task computes the same value) and cannot match any dimension key.
+    A NULL key never matches in an equi-join, but a shuffle would still send every NULL row to
+    the same task.  Joined on this number too, such rows spread out, and as a dimension's rows
+    all have 0 they match none.  It comes from the row's own columns, so a rerun task gets it again.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in salt]), F.lit(_NULL_KEY_BUCKETS))
-    return F.coalesce(F.col(key), F.concat(F.lit(_NULL_KEY_PREFIX), bucket.cast("string")))
+    share = F.pmod(F.xxhash64(*[F.col(c) for c in salt]), F.lit(_NULL_KEY_SHARES)) + 1
+    return F.when(F.col(key).isNull(), share).otherwise(F.lit(0).cast("bigint"))
 
 
 def left_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
@@ -33,8 +31,6 @@ def left_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     """
     if salt is None:
         return fact.join(dim, F.col(fact_key) == F.col(dim_key), how="left").drop(dim_key)
-    jk = "_lookup_key"
-    left = fact.withColumn(jk, spread_null_key(fact_key, salt))
-    right = (dim.where(~F.col(dim_key).startswith(_NULL_KEY_PREFIX))
-             .withColumnRenamed(dim_key, jk))
-    return left.join(right, on=jk, how="left").drop(jk)
+    left = fact.withColumns({"_key": F.coalesce(F.col(fact_key), F.lit("")), "_share": null_key_share(fact_key, salt)})
+    right = dim.withColumnRenamed(dim_key, "_key").withColumn("_share", F.lit(0).cast("bigint"))
+    return left.join(right, on=["_key", "_share"], how="left").drop("_key", "_share")

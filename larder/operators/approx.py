@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.columns import micros_between
 from larder.sources.raw import RawTables
 
 # Rank accuracy of percentile_approx: the returned value's rank is within 1/ACCURACY.
@@ -15,18 +16,21 @@ HLL_LG_K = 14
 
 
 def approx_orders_per_location_day(named_orders: DataFrame) -> DataFrame:
-    """Order lines (exact) and distinct orders (HLL sketch) per location and day."""
+    """Order lines (exact) and distinct orders (HLL sketch) per location and day.
+
+    Colliding hashes only lower a sketch's estimate of a small set, so the larger of two sketches
+    over differently salted ids is the count itself there.
+    """
+    sketched = lambda ids: F.hll_sketch_estimate(F.hll_sketch_agg(ids, HLL_LG_K))
     return (named_orders.where(F.col("order_id").isNotNull())
             .groupBy("location_name", F.to_date("created_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("lines"),
-                 F.hll_sketch_estimate(F.hll_sketch_agg("order_id", HLL_LG_K))
+                 F.greatest(sketched(F.col("order_id")), sketched(F.concat("order_id", F.lit("+"))))
                  .cast("bigint").alias("distinct_orders")))
 
 
 def _seconds_between(later: str, earlier: str) -> F.Column:
-    micros = (F.unix_micros(F.col(later).cast("timestamp"))
-              - F.unix_micros(F.col(earlier).cast("timestamp")))
-    return F.floor(micros / 1_000_000).cast("bigint")
+    return F.floor(micros_between(later, earlier) / 1_000_000).cast("bigint")
 
 
 def load_lag_quantiles(raw: RawTables) -> DataFrame:

@@ -7,12 +7,10 @@ order (:func:`larder.functions.ledger_order`), a count sets the balance and ever
 event adds its change.  The balance is NULL until K has seen a count or a non-NULL change;
 it may go negative, and expiry removes nothing.
 
-The running balance is computed as a two-level scan so that no key has to fit in one
-task.  Rows are first split into chunks of one key and one calendar day; each chunk is
-scanned on its own (one shuffle, one sort), and a small per-chunk summary (counts seen,
-sum of changes, balance after the chunk's last count) is folded over the key's days to
-give the balance carried into each chunk.  A key with a third of all rows is thus spread
-over as many tasks as it has days, and the per-chunk summaries are tiny next to the rows.
+A key with a product is one production lot in one fridge, so the ledger walks each key in one
+window.  Events without a product share keys that grow with the data; the ledger leaves them out,
+and only the reset groups, which keep them, use a two-level scan: rows are scanned in chunks of one
+key and one day, and a summary of each chunk carries counts and balances over to the next days.
 """
 
 from __future__ import annotations
@@ -288,16 +286,16 @@ def event_rows(facts: Facts, sale_stage: str = SALE_TYPE) -> DataFrame:
     return moves.unionByName(sales).unionByName(counts)
 
 
-def merge_event_rows(rows: DataFrame) -> DataFrame:
-    """Merge tagged event rows into stock events, partitioned for the ledger scan.
+def merge_event_rows(rows: DataFrame, by_day: bool = False) -> DataFrame:
+    """Merge tagged event rows into stock events, partitioned for the scan that follows.
 
-    The rows are hash-partitioned once by (K, day); merging receipts, outflows and sales
-    per instant is then a grouped sum within each partition, and the ledger windows need
-    no further exchange.  Counts are not merged: they are grouped with their multiplicity
+    The rows are hash-partitioned once by K, or with ``by_day`` by K and day; merging receipts,
+    outflows and sales per instant is then a grouped sum within each partition, and the windows
+    need no further exchange.  Counts are not merged: they are grouped with their multiplicity
     and expanded again, so identical counts stay separate rows.
     """
-    keys = _chunk_key_exprs(KEY)
-    rows = rows.withColumns(keys).repartition(*keys)
+    keys = _chunk_key_exprs(KEY) if by_day else {}
+    rows = rows.withColumns(keys).repartition(*keys) if by_day else rows.repartition(*KEY)
     is_count = F.col("_tag") == "count"
     grouped = (rows.withColumn("_count_amount", F.when(is_count, F.col("_amount")))
                .groupBy(*keys, "_tag", "location_name", "event_at", BATCH, "product_id",
@@ -314,35 +312,63 @@ def merge_event_rows(rows: DataFrame) -> DataFrame:
 
 def merged_events(facts: Facts, until: str | _dt.datetime | None = None,
                   sale_stage: str = SALE_TYPE) -> DataFrame:
-    """The rows of :func:`stock_events`, partitioned for the ledger scan with one shuffle."""
+    """The rows of :func:`stock_events`, partitioned for the chunked scan with one shuffle."""
     rows = event_rows(facts, sale_stage)
     if until is not None:
         rows = events_until(rows, until)
-    return merge_event_rows(rows)
+    return merge_event_rows(rows, by_day=True)
 
 
 def stock_ledger(facts: Facts, until: str | _dt.datetime | None = None,
                  sale_stage: str = SALE_TYPE, with_prior: bool = False,
-                 with_next: bool = False) -> DataFrame:
+                 with_next: bool = False, latest: bool = False, location: str | None = None,
+                 product: str | None = None) -> DataFrame:
     """The ledger: one row per event with a product name, with its running balance.
 
     ``until`` drops events after that instant before the scan; balances of the remaining
-    rows are unchanged, since a balance depends only on earlier events.
+    rows are unchanged, since a balance depends only on earlier events.  ``location`` and
+    ``product`` (names) are part of a key or fixed by it, so they too filter the events.
+    ``latest`` keeps only the last row of each key, which is all that a question about one
+    moment needs.
     """
-    return ledger_from_events(merged_events(facts, until, sale_stage), with_prior, with_next)
+    rows = event_rows(facts, sale_stage).where(F.col("product_name").isNotNull())
+    if until is not None:
+        rows = events_until(rows, until)
+    if location is not None:
+        rows = rows.where(F.col("location_name") == location)
+    if product is not None:
+        rows = rows.where(F.col("product_name") == product)
+    return ledger_from_events(merge_event_rows(rows), with_prior, with_next, latest)
 
 
 def ledger_from_events(events: DataFrame, with_prior: bool = False,
-                       with_next: bool = False) -> DataFrame:
-    """Ledger rows from stock events; ``with_prior`` keeps ``prior_stock`` and
-    ``with_next`` keeps ``next_event_at``.
+                       with_next: bool = False, latest: bool = False) -> DataFrame:
+    """Ledger rows from stock events; ``with_prior`` keeps ``prior_stock``, ``with_next`` keeps
+    ``next_event_at`` and ``latest`` keeps only each key's last row.
 
-    Dropping rows without a product name after the scan drops whole keys, since a key's
-    product id fixes its name.
+    With the changes summed along a key, a count's amount less the sum so far is an offset that
+    holds until the next count.  All windows share one sort.
     """
-    extra = (["prior_stock"] if with_prior else []) + (["next_event_at"] if with_next else [])
-    return (with_balances(events)
-            .where(F.col("product_name").isNotNull())
-            .select("location_name", BATCH, "product_id", "product_name", "event_at",
-                    F.col("transition_type").alias("last_transition_type"), "stock_change",
-                    "current_stock", *extra))
+    walk = Window.partitionBy(*KEY).orderBy(*ledger_order(kind_col="_kind"))
+    so_far = walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_count = F.coalesce(F.col("transition_type") == COUNT_TYPE, F.lit(False))
+    total, counted = F.coalesce("_total", F.lit(0)), F.when(is_count, F.col("stock_change"))
+    # A count changes nothing by itself; one without an amount still shows that stock is known.
+    change = F.when(~is_count, F.col("stock_change")).when(F.col("stock_change").isNull(), F.lit(0))
+    rows = (events.where(F.col("product_name").isNotNull())
+            .withColumn("_kind", event_kind())
+            .withColumn("_total", F.sum(change).over(so_far))
+            .withColumn("_offset", F.last(counted - total, ignorenulls=True).over(so_far))
+            .withColumn("current_stock", F.coalesce(F.col("_offset") + total, "_total").cast("bigint")))
+    extra = {}
+    if with_prior:
+        extra["prior_stock"] = F.lag("current_stock").over(walk)
+    if with_next:
+        extra["next_event_at"] = F.lead("event_at").over(walk)
+    if latest:
+        extra["_followed"] = F.lead(F.lit(True)).over(walk)
+    rows = rows.withColumns(extra) if extra else rows
+    rows = rows.where(F.col("_followed").isNull()) if latest else rows
+    return rows.select("location_name", BATCH, "product_id", "product_name", "event_at",
+                       F.col("transition_type").alias("last_transition_type"), "stock_change",
+                       "current_stock", *[name for name in extra if name != "_followed"])

@@ -1,9 +1,8 @@
 """Point-in-time stock: balances at a cutoff, at many cutoffs, and over intervals.
 
-All cutoffs are inclusive; a bare date means 00:00 at the start of that day.  The latest
-ledger row per group is picked with ``max`` over a struct that compares like the ledger
-order, which Spark aggregates partially before the shuffle, so a very large group costs
-no more than a small one.
+All cutoffs are inclusive; a bare date means 00:00 at the start of that day.  A question about one
+moment needs only the last ledger row of each key (``stock_ledger(..., latest=True)``); it also
+takes a whole ledger, such as a stored one.
 """
 
 from __future__ import annotations
@@ -75,11 +74,6 @@ def stock_by_category_as_of(ledger: DataFrame, products: DataFrame, as_of: Cutof
                  F.count(F.lit(1)).alias("batches")))
 
 
-def _cutoff_array(cutoffs: list[Cutoff]) -> F.Column:
-    """Sorted array literal of cutoff timestamps."""
-    return F.array(*[ts_literal(c) for c in sorted(cutoffs, key=_as_datetime)])
-
-
 def _as_datetime(c: Cutoff) -> _dt.datetime:
     if isinstance(c, _dt.datetime):
         return c
@@ -88,27 +82,43 @@ def _as_datetime(c: Cutoff) -> _dt.datetime:
     return _dt.datetime.fromisoformat(str(c))
 
 
-def stock_at_cutoffs(ledger: DataFrame, cutoffs: list[Cutoff]) -> DataFrame:
-    """Stock per (as_of, location name, product name) for every cutoff, in one pass.
+def _first_cutoff(time: str, step: str) -> F.Column:
+    """The first start of a day or month at or after a time, as a date."""
+    start = F.to_date(time) if step == "day" else F.trunc(F.to_date(time), "month")
+    after = F.date_add(start, 1) if step == "day" else F.to_date(F.add_months(start, 1))
+    return F.when(F.col(time) > start.cast("timestamp_ntz"), after).otherwise(start)
+
+
+def stock_at_cutoffs(ledger_with_next: DataFrame, cutoffs: list[_dt.datetime], step: str) -> DataFrame:
+    """Stock per (as_of, location name, product name) at 00:00 of every day or month in a row.
 
-    Each ledger row can first count at the earliest cutoff not before it.  Per group and
-    such cutoff only the last row matters (a partial aggregate); it then holds for every
-    following cutoff until the group's next bucket, which a window over the few buckets
-    of each group finds.  Work is rows + groups x cutoffs, not rows x cutoffs.
+    The last row of a key before a cutoff holds from there until the cutoff after the key's next
+    row.  It adds its balance at the one and takes it away at the other, so the stock of all
+    cutoffs is a running sum over the cutoffs of one location and product.
     """
-    arr = _cutoff_array(cutoffs)
-    last_cut = max(cutoffs, key=_as_datetime)
-    rows = ledger.where(F.col("event_at") <= ts_literal(last_cut))
-    first_cut = F.filter(arr, lambda c: c >= F.col("event_at"))[0]
-    buckets = (rows.withColumn("_b", first_cut)
-               .groupBy(*GROUP, "_b").agg(F.max(_last_row_struct()).alias("_m")))
-    w = Window.partitionBy(*GROUP).orderBy("_b")
-    spans = buckets.withColumn("_next", F.lead("_b").over(w))
-    covered = F.filter(arr, lambda c: (c >= F.col("_b")) & (F.col("_next").isNull()
-                                                              | (c < F.col("_next"))))
-    return (spans.select(*GROUP, F.col("_m.s").alias("s"), F.explode(covered).alias("as_of"))
-            .groupBy("as_of", "location_name", "product_name")
-            .agg(F.sum("s").alias("current_stock")))
+    first, last = (F.lit(c.date()) for c in (min(cutoffs), max(cutoffs)))
+    holding = (
+        ledger_with_next.where(F.col("event_at").isNotNull())
+        .withColumns({"_from": F.greatest(_first_cutoff("event_at", step), first),
+                      "_to": F.when(F.col("next_event_at").isNotNull(),
+                             F.greatest(_first_cutoff("next_event_at", step), first))})
+        .where((F.col("_from") <= last) & (F.col("_to").isNull() | (F.col("_to") > F.col("_from")))))
+    known = F.col("current_stock").isNotNull().cast("int")
+    change = lambda at, sign: F.struct(F.col(at).alias("at"), (F.col("current_stock") * sign).alias("stock"),
+                                       (known * sign).alias("known"))
+    changes = (
+        holding.select("location_name", "product_name", F.explode(F.array(change("_from", 1), change("_to", -1))).alias("c"))
+        .where(F.col("c.at") <= last)
+        .groupBy("location_name", "product_name", "c.at").agg(F.sum("c.stock").alias("stock"), F.sum("c.known").alias("known")))
+    over = Window.partitionBy("location_name", "product_name").orderBy("at")
+    so_far = over.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.date_sub(F.lead("at").over(over), 1), last)
+    every = F.expr("interval 1 day" if step == "day" else "interval 1 month")
+    dates = F.transform(F.sequence("at", "_until", every), lambda date: date.cast("timestamp_ntz"))
+    return (
+        changes.withColumns({"_stock": F.sum("stock").over(so_far), "_known": F.sum("known").over(so_far), "_until": until})
+        .select(F.explode(dates).alias("as_of"), "location_name",
+                "product_name", F.when(F.col("_known") > 0, F.col("_stock")).alias("current_stock")))
 
 
 def month_starts(first: Cutoff, last: Cutoff) -> list[_dt.datetime]:
@@ -128,16 +138,16 @@ def day_starts(start: Cutoff, end: Cutoff) -> list[_dt.datetime]:
     return [a + _dt.timedelta(days=i) for i in range((b - a).days + 1)]
 
 
-def stock_as_of_month_ends(ledger: DataFrame, first: Cutoff = "2023-02-01",
+def stock_as_of_month_ends(ledger_with_next: DataFrame, first: Cutoff = "2023-02-01",
                            last: Cutoff = "2025-01-01") -> DataFrame:
     """Stock per location and product at 00:00 on the first day of every month."""
-    return stock_at_cutoffs(ledger, month_starts(first, last)).select(
+    return stock_at_cutoffs(ledger_with_next, month_starts(first, last), "month").select(
         "as_of", "location_name", "product_name", "current_stock")
 
 
-def daily_stock(ledger: DataFrame, start: Cutoff, end: Cutoff) -> DataFrame:
+def daily_stock(ledger_with_next: DataFrame, start: Cutoff, end: Cutoff) -> DataFrame:
     """Stock per (snapshot_date, location name, product name) at 00:00 of each date."""
-    return stock_at_cutoffs(ledger, day_starts(start, end)).select(
+    return stock_at_cutoffs(ledger_with_next, day_starts(start, end), "day").select(
         F.to_date("as_of").alias("snapshot_date"), "location_name", "product_name",
         "current_stock")
 

@@ -27,6 +27,7 @@ from larder.operators.staging import (Staged, stage_batches, stage_counts, stage
                                       stage_transitions)
 from larder.operators.star import (Dims, Facts, batch_dim, count_facts, location_dim,
                                    order_facts, product_dim, stage_dim, transition_facts)
+from larder.functions.columns import ts_literal
 from larder.sources.raw import RawTables
 from larder.sources.storage import Warehouse
 
@@ -47,7 +48,7 @@ def load_incremental(wh: Warehouse, name: str, rows: DataFrame, time_col: str =
     """Append rows newer than the target's high-water mark (all rows if it has none)."""
     mark = wh.high_water_mark(name, time_col)
     if mark is not None:
-        rows = rows.where(F.col(time_col) > F.lit(mark).cast("timestamp_ntz"))
+        rows = rows.where(F.col(time_col) > ts_literal(mark))
     wh.append(name, rows)
 
 

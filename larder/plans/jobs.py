@@ -154,40 +154,40 @@ def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
     return _stored(spark, "fct_inventory_events", ledger.stock_ledger(_model(spark, root).facts))
 
 
-def _ledger(spark: SparkSession, root: str, until=None, with_prior: bool = False,
-            with_next: bool = False) -> DataFrame:
-    return ledger.stock_ledger(_model(spark, root).facts, until=until, with_prior=with_prior,
-                               with_next=with_next)
+def _ledger(spark: SparkSession, root: str, **options) -> DataFrame:
+    return ledger.stock_ledger(_model(spark, root).facts, **options)
 
 
 # --------------------------------------------------------- point-in-time stock
 def batch_stock_as_of(spark: SparkSession, root: str, as_of=AS_OF, location=None,
                       product=None) -> DataFrame:
-    return stock.batch_stock_as_of(_ledger(spark, root, until=as_of), as_of, location, product)
+    latest = _ledger(spark, root, until=as_of, latest=True, location=location, product=product)
+    return stock.batch_stock_as_of(latest, as_of)
 
 
 def stock_as_of(spark: SparkSession, root: str, as_of=AS_OF, location=None,
                 product=None) -> DataFrame:
     """Stock of each product at each location at ``as_of``: the flagship question."""
-    return stock.stock_as_of(_ledger(spark, root, until=as_of), as_of, location, product)
+    latest = _ledger(spark, root, until=as_of, latest=True, location=location, product=product)
+    return stock.stock_as_of(latest, as_of)
 
 
 def stock_by_category_as_of(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     m = _model(spark, root)
-    return stock.stock_by_category_as_of(ledger.stock_ledger(m.facts, until=as_of),
+    return stock.stock_by_category_as_of(ledger.stock_ledger(m.facts, until=as_of, latest=True),
                                          m.dims.products, as_of)
 
 
 def stock_as_of_month_ends(spark: SparkSession, root: str, first="2023-02-01",
                            last="2025-01-01") -> DataFrame:
-    return stock.stock_as_of_month_ends(_ledger(spark, root, until=last), first, last)
+    return stock.stock_as_of_month_ends(_ledger(spark, root, until=last, with_next=True), first, last)
 
 
 def daily_stock_snapshots(spark: SparkSession, root: str, start=SNAPSHOT_START,
                           end=SNAPSHOT_END) -> DataFrame:
     """Daily snapshots written partitioned by date and clustered by location, product."""
     wh = _warehouse(spark, "snapshots")
-    write_daily_snapshots(wh, _ledger(spark, root, until=end), start, end)
+    write_daily_snapshots(wh, _ledger(spark, root, until=end, with_next=True), start, end)
     return wh.read("stock_snapshots").select("snapshot_date", "location_name", "product_name",
                                              "current_stock")
 
@@ -202,19 +202,19 @@ def stockout_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def expired_stock_on_hand(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     m = _model(spark, root)
-    bs = stock.batch_stock_as_of(ledger.stock_ledger(m.facts, until=as_of), as_of)
+    bs = stock.batch_stock_as_of(ledger.stock_ledger(m.facts, until=as_of, latest=True), as_of)
     return ledger_reports.expired_stock_on_hand(bs, m.dims.batches, as_of)
 
 
 def batches_near_expiry(spark: SparkSession, root: str, as_of=AS_OF, horizon_days: int = 2) -> DataFrame:
     m = _model(spark, root)
-    bs = stock.batch_stock_as_of(ledger.stock_ledger(m.facts, until=as_of), as_of)
+    bs = stock.batch_stock_as_of(ledger.stock_ledger(m.facts, until=as_of, latest=True), as_of)
     return ledger_reports.batches_near_expiry(bs, m.dims.batches, as_of, horizon_days)
 
 
 def stock_age_on_hand(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     m = _model(spark, root)
-    bs = stock.batch_stock_as_of(ledger.stock_ledger(m.facts, until=as_of), as_of)
+    bs = stock.batch_stock_as_of(ledger.stock_ledger(m.facts, until=as_of, latest=True), as_of)
     return ledger_reports.stock_age_on_hand(bs, m.dims.batches, as_of)
 
 
@@ -258,7 +258,7 @@ def daily_movement_summary(spark: SparkSession, root: str) -> DataFrame:
 def days_of_cover(spark: SparkSession, root: str, as_of=AS_OF, window_days: int = 28) -> DataFrame:
     """Days the stock on hand lasts at the last four weeks' rate of sale."""
     m = _model(spark, root)
-    now = stock.stock_as_of(ledger.stock_ledger(m.facts, until=as_of), as_of)
+    now = stock.stock_as_of(ledger.stock_ledger(m.facts, until=as_of, latest=True), as_of)
     return ledger_reports.days_of_cover(now, m.facts.orders, as_of, window_days)
 
 

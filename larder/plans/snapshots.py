@@ -21,7 +21,7 @@ _CLUSTER = ["location_name", "product_name"]
 
 def write_daily_snapshots(wh: Warehouse, ledger: DataFrame, start: Cutoff, end: Cutoff,
                           table: str = SNAPSHOT_TABLE) -> None:
-    """Replace the snapshot table with the dates ``start``..``end``."""
+    """Replace the snapshot table with the dates ``start``..``end``, from a ledger with next event times."""
     wh.overwrite(table, daily_stock(ledger, start, end).select(*SNAPSHOT_COLUMNS),
                  partition_by="snapshot_date", sort_within=_CLUSTER)
 
@@ -36,13 +36,12 @@ def refresh_daily_snapshots(wh: Warehouse, ledger: DataFrame, start: Cutoff, end
                             table: str = SNAPSHOT_TABLE) -> DataFrame:
     """Rewrite only the date partitions whose rows change; returns the changed dates.
 
-    The changed dates are checkpointed first so the comparison is not repeated while the
-    new partitions are written.
+    The new snapshots are computed once and kept, since the comparison and the write both read them.
     """
-    new = daily_stock(ledger, start, end).select(*SNAPSHOT_COLUMNS)
     if not wh.exists(table):
         write_daily_snapshots(wh, ledger, start, end, table)
-        return new.select("snapshot_date").distinct()
+        return wh.read(table).select("snapshot_date").distinct()
+    new = daily_stock(ledger, start, end).select(*SNAPSHOT_COLUMNS).checkpoint()
     dates = changed_dates(wh.read(table), new).checkpoint()
     # At most one value per date of the requested range, so it is safe to list.
     changed = sorted(r[0] for r in dates.collect())

@@ -1,10 +1,9 @@
 """Hourly units sold per location, by event time, from streamed order lines.
 
-Order lines are staged, named through the location dimension (a stream-static join) and
-aggregated into one-hour event-time windows.  The watermark trails the latest event time
-by the lateness the loader allows, so a line up to that late still updates its hour while
-older window state is dropped.  Each micro-batch's updated windows are merged into a
-result table partitioned by day: only the days those windows fall on are rewritten.
+Order lines are staged, named through the location dimension (a stream-static join) and summed
+per hour within each micro-batch.  The sums of a micro-batch are appended once, under its batch
+id, and summed up on reading.  No line is ever too late, and none is dropped because another one
+is dated far ahead: there is no watermark and no state to expire.
 """
 
 from __future__ import annotations
@@ -13,67 +12,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from larder.functions.columns import hour_start
 from larder.operators.staging import stage_orders
 from larder.sources.schemas import ORDERS
 from larder.sources.storage import Warehouse
 
-HOURLY_TABLE = "hourly_sales"
+HOURLY_TABLE = "hourly_sales_parts"
 HOURLY_COLUMNS = ["location_name", "hour_start", "units", "lines"]
-# Lines arrive up to ten days after they happen; one extra hour covers window alignment.
-DEFAULT_LATENESS = "10 days 1 hour"
 
 
-def hourly_sales_stream(spark: SparkSession, landing: str, locations: DataFrame,
-                        lateness: str = DEFAULT_LATENESS,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+def hourly_sums(lines: DataFrame) -> DataFrame:
+    """Units and lines per location and hour of named order lines with a time."""
+    return (lines.where(F.col("created_at").isNotNull())
+            .groupBy("location_name", hour_start("created_at").alias("hour_start"))
+            .agg(F.sum("amount").alias("units"), F.count(F.lit(1)).alias("lines")))
+
+
+def named_order_lines(spark: SparkSession, landing: str, locations: DataFrame,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stream of staged order lines with their location names."""
     reader = spark.readStream.schema(ORDERS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    staged = stage_orders(reader.parquet(landing))
-    named = staged.join(locations.select("location_id", "location_name"), on="location_id",
-                        how="left")
-    # Watermarks need a zone-aware timestamp; the session zone is fixed, so this is exact.
-    timed = named.withColumn("_t", F.col("created_at").cast("timestamp")).withWatermark(
-        "_t", lateness)
-    return (timed.groupBy("location_name", F.window("_t", "1 hour").alias("_w"))
-            .agg(F.sum("amount").alias("units"), F.count(F.lit(1)).alias("lines"))
-            .select("location_name",
-                    F.col("_w.start").cast("timestamp_ntz").alias("hour_start"),
-                    "units", "lines"))
-
-
-def _merge_hours(wh: Warehouse, updates: DataFrame, batch_id: int) -> None:
-    """Replace the stored rows of the updated (location, hour) keys, per touched day."""
-    updates = updates.withColumn("_day", F.to_date("hour_start")).persist()
-    days = sorted(r[0].isoformat() for r in updates.select("_day").distinct().collect())
-    if not days:
-        updates.unpersist()
-        return
-    key = ["location_name", "hour_start"]
-    if wh.exists(HOURLY_TABLE):
-        stored = wh.read(HOURLY_TABLE).where(F.col("_day").cast("string").isin(days)).alias("s")
-        changed = updates.select(*key).alias("u")
-        same_key = [F.col(f"s.{k}").eqNullSafe(F.col(f"u.{k}")) for k in key]
-        kept = stored.join(changed, on=same_key, how="left_anti")
-        rows = kept.select(*HOURLY_COLUMNS, F.col("_day").cast("date").alias("_day")).unionByName(
-            updates.select(*HOURLY_COLUMNS, "_day"))
-        wh.replace_partitions(HOURLY_TABLE, rows, partition_by="_day", partitions=days)
-    else:
-        wh.overwrite(HOURLY_TABLE, updates.select(*HOURLY_COLUMNS, "_day"), partition_by="_day")
-    updates.unpersist()
+    return stage_orders(reader.parquet(landing)).join(
+        locations.select("location_id", "location_name"), on="location_id", how="left")
 
 
 def start_hourly_sales(spark: SparkSession, landing: str, locations: DataFrame, wh: Warehouse,
                        checkpoint: str, available_now: bool = True,
-                       lateness: str = DEFAULT_LATENESS,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    writer = (hourly_sales_stream(spark, landing, locations, lateness, max_files_per_trigger)
-              .writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: _merge_hours(wh, df, batch_id))
-              .option("checkpointLocation", checkpoint))
+    """Store each micro-batch's sums; a batch that runs again after a failure is stored once."""
+    def store(lines: DataFrame, batch_id: int) -> None:
+        wh.append(HOURLY_TABLE, hourly_sums(lines), tag=f"hourly-{batch_id}")
+
+    writer = (named_order_lines(spark, landing, locations, max_files_per_trigger)
+              .writeStream.foreachBatch(store).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_hourly_sales(wh: Warehouse) -> DataFrame:
-    return wh.read(HOURLY_TABLE).select(*HOURLY_COLUMNS)
+    """The sums of all micro-batches so far."""
+    return (wh.read(HOURLY_TABLE).groupBy("location_name", "hour_start")
+            .agg(F.sum("units").alias("units"), F.sum("lines").alias("lines")).select(*HOURLY_COLUMNS))

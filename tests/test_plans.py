@@ -24,15 +24,29 @@ def test_no_python_or_cartesian(spark, data_dir, name):
         assert bad not in text
 
 
-def test_ledger_sorts_events_once(spark, data_dir):
-    from larder.operators.ledger import stock_events, with_balances
+def exchanges_above_union(text: str) -> int:
+    """Exchanges between the union of all event rows and the result."""
+    tree = text.split("\n\n")[0].splitlines()
+    union = next(i for i, line in enumerate(tree) if "Union" in line)
+    return sum("Exchange" in line for line in tree[:union])
+
+
+def test_ledger_shuffles_and_sorts_events_once(spark, data_dir):
+    from larder.operators.ledger import stock_ledger
     from larder.plans.model import load_model
-    events = stock_events(load_model(spark, f"{data_dir}/sf0.001").facts)
-    text = plan_text(with_balances(events))
-    initial = text.split("== Physical Plan ==")[1].split("\n\n")[0]
-    # The running windows over a chunk share one sort; the join back reuses its partitioning.
-    window_sorts = [line for line in initial.splitlines() if "Window" in line]
-    assert window_sorts
+    text = plan_text(stock_ledger(load_model(spark, f"{data_dir}/sf0.001").facts, with_prior=True, with_next=True))
+    tree = text.split("\n\n")[0].splitlines()
+    union = next(i for i, line in enumerate(tree) if "Union" in line)
+    assert sum("Window" in line for line in tree[:union]) >= 2
+    assert sum("- Sort " in line for line in tree[:union]) == 1
+    assert exchanges_above_union(text) == 1
+
+
+def test_location_filters_events_before_their_shuffle(spark, data_dir):
+    text = plan_text(jobs.stock_as_of(spark, f"{data_dir}/sf0.001", location="Central Atrium Campus"))
+    tree = text.split("\n\n")[0]
+    below = text[text.index("Union"):]
+    assert "Union" in tree and "Central Atrium Campus" in below
 
 
 def test_cutoff_filter_reaches_the_scan(spark, data_dir):

@@ -40,7 +40,7 @@ def test_split_loads_equal_one_load(spark, data_dir, scratch):
 
 def test_snapshots_agree_with_stock_as_of(spark, data_dir, scratch):
     facts = load_model(spark, f"{data_dir}/sf0.001").facts
-    led = ledger.stock_ledger(facts)
+    led = ledger.stock_ledger(facts, with_next=True)
     wh = Warehouse(spark, scratch)
     write_daily_snapshots(wh, led, "2024-02-27", "2024-03-02")
     stored = wh.read(SNAPSHOT_TABLE)
