@@ -3,7 +3,7 @@
 A page is stripped to lines of text, one for each block of markup.  The text lengths of a sliding
 window of lines rise sharply where the article begins (surge) and fall to nothing where it ends
 (dive); the text between is kept.  Markup helps in two ways: containers that never hold article
-text (menus, footers, forms, adverts, reader comments, ...) leave empty lines, and inside an
+text (menus, footers, forms, adverts, reader comments, ...) leave nothing or empty lines, and inside an
 ``article`` or ``main`` element any text at all counts as a surge.
 
 NULL and empty pages, and pages without text, give an empty text.  Repeated pages are read alike.
@@ -27,6 +27,8 @@ RAW = frozenset("script style textarea title xmp iframe noembed noframes".split(
 SKIPPED = frozenset(
     "head nav header footer aside form button select option datalist dialog menu noscript template svg math "
     "object audio video canvas map".split())
+# Those that lie beside an article; what else is skipped may interrupt one.
+SEPARATE = frozenset("nav header footer aside".split())
 # Words in a class, id or role that say the same.
 HINTS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation "
@@ -98,7 +100,7 @@ def lines_of(page: str) -> list[tuple[str, bool]]:
             continue
         if not tag["close"] and name not in VOID and _is_skipped(name, tag["attributes"]) and closes_later(name, at):
             end_line()
-            lines.extend([("", False)] * WINDOW)
+            lines.extend([("", False)] * (WINDOW * (name in SEPARATE)))
             skipped, depth = name, 1
         elif name in SPACES:
             parts.append(" ")

@@ -28,7 +28,8 @@ from larder.llm.common import utf8
 LEVEL = 2
 BINS = 128
 CHUNK_BYTES = 2**20
-BUCKET_BYTES = 16 * 2**20
+BUCKET_BYTES = 2 * 2**20
+BUCKETS_A_TASK = 8
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.cumprod(np.full(64, 0xD6E8FEB86659FD93, np.uint64))
@@ -70,9 +71,9 @@ def parse(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarra
     labels = symbols
     for _ in range(4 if symbols.dtype == np.uint64 else 3):
         labels = _toss(labels, first)
-    start = first.copy()
-    start[1:-1] |= (labels[1:-1] > labels[:-2]) & (labels[1:-1] >= labels[2:])
-    start[1:] &= ~first[:-1] | first[1:]
+    before, after = np.roll(labels, 1), np.roll(labels, -1)
+    after[np.roll(first, -1)] = 0  # the last symbol of a text has nothing after it
+    start = first | (labels > before) & (labels >= after)
     starts = np.flatnonzero(start)
     place = np.arange(len(symbols)) - np.repeat(starts, np.diff(starts, append=len(symbols)))
     values = mixed(symbols.astype(np.uint64) + np.uint64(1) + (runs.astype(np.uint64) << np.uint64(40)))
@@ -156,7 +157,7 @@ def with_following(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", utf8().alias("text"), F.xxhash64("text").alias("tie"))
     return (
         rows.mapInArrow(dealt, "bucket int, last boolean, doc_id bigint, packed binary, tie bigint")
-        .repartition(len(ends), "bucket")
+        .repartition(-(-len(ends) // BUCKETS_A_TASK), "bucket")
         .sortWithinPartitions("bucket", "last", F.desc_nulls_last("doc_id"), "tie")
     )
 
