@@ -172,14 +172,14 @@ def late_row_audit(raw: RawTables) -> DataFrame:
     event time among rows loaded earlier; a row skipped by an earlier load lies at or below
     that load's mark, so the mark equals the largest event time among *all* rows of earlier
     loads.  The replay is therefore one running max over the distinct load times (one row
-    per load, bounded by the load schedule), broadcast back to the rows.
+    per load, bounded by the load schedule), joined back to the rows.
     """
     def audit(table: str, kept: DataFrame) -> DataFrame:
         per_load = kept.groupBy("loaded_at").agg(F.max("created_at").alias("_max"))
         earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
         marks = per_load.select("loaded_at", F.max("_max").over(earlier).alias("_mark"))
         t, m = F.col("created_at"), F.col("_mark")
-        rows = kept.join(F.broadcast(marks), on="loaded_at", how="left")
+        rows = kept.join(marks, on="loaded_at", how="left")
         return rows.agg(
             F.count(F.lit(1)).alias("rows_kept"),
             F.count(F.when(m.isNull() | (t > m), 1)).alias("rows_loaded"),

@@ -20,6 +20,7 @@ Superseded segments stay on disk until a caller removes them.
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
@@ -28,6 +29,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _MARKER = re.compile(r"^(\d{8})\.(base|delta|parts)(?:\.([A-Za-z0-9_-]+))?$")
 
@@ -78,6 +80,18 @@ class _FS:
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._Path(path))
 
+    def write_text(self, path: str, text: str) -> None:
+        out = self._fs.create(self._Path(path))
+        out.write(bytearray(text.encode()))
+        out.close()
+
+    def read_text(self, path: str) -> str:
+        source = self._fs.open(self._Path(path))
+        try:
+            return bytes(source.readAllBytes()).decode()
+        finally:
+            source.close()
+
 
 @dataclass
 class _State:
@@ -132,6 +146,7 @@ class Warehouse:
             elif kind == "delta":
                 state.segments.append(seg)
                 for p in (n for n in self._fs.list_names(seg) if "=" in n):
+                    state.partitioned = True
                     state.parts.setdefault(p, []).append(f"{seg}/{p}")
             else:
                 for p in (n for n in self._fs.list_names(seg) if "=" in n):
@@ -170,7 +185,8 @@ class Warehouse:
         # a column added by a later append reads as NULL in older rows.
         reader = self.spark.read
         if not state.partitioned:
-            frames = [reader.parquet(seg) for seg in state.segments]
+            # A partitioned write without rows leaves no file, and so no schema but the stored one.
+            frames = [reader.parquet(seg) for seg in state.segments if self._has_data(seg)]
         else:
             by_segment: dict[str, list[str]] = {}
             for dirs in state.parts.values():
@@ -178,9 +194,9 @@ class Warehouse:
                     by_segment.setdefault(d.rsplit("/", 1)[0], []).append(d)
             frames = [reader.option("basePath", seg).parquet(*sorted(dirs))
                       for seg, dirs in sorted(by_segment.items())]
-            if not frames:
-                base = f"{self._table(name)}/seg-{state.last:08d}"
-                frames = [reader.parquet(base)]
+        if not frames:
+            schema = self._fs.read_text(f"{self._table(name)}/_schemas/{state.last:08d}.json")
+            frames = [self.spark.createDataFrame([], StructType.fromJson(json.loads(schema)))]
         out = frames[0]
         for frame in frames[1:]:
             out = out.unionByName(frame, allowMissingColumns=True)
@@ -209,7 +225,8 @@ class Warehouse:
         seg = f"{table}/seg-{number:08d}"
         writer_df = df
         if partition_by is not None:
-            writer_df = writer_df.repartition(partition_by)
+            # Rows of one partition together, but a large partition in several tasks and files.
+            writer_df = writer_df.hint("rebalance", F.col(partition_by))
         if sort_within:
             writer_df = writer_df.sortWithinPartitions(*sort_within)
         writer = writer_df.write.mode("error")
@@ -219,6 +236,7 @@ class Warehouse:
         for value in cleared or []:
             if not self._fs.exists(f"{seg}/{partition_by}={value}"):
                 self._fs.mkdirs(f"{seg}/{partition_by}={value}")
+        self._fs.write_text(f"{table}/_schemas/{number:08d}.json", df.schema.json())
         self._notify(name, "written")
         self._fs.mkdirs(f"{table}/_commits")
         marker = f"{number:08d}.{kind}" + (f".{tag}" if tag else "")

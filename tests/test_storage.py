@@ -67,3 +67,24 @@ def test_compact_keeps_rows_and_tags(spark, scratch):
     assert not wh.append("t", _df(spark, [(1, "x")]), tag="b1", partition_by="k")
     assert wh.read("t", partitions=[2]).count() == 1
     assert wh.read("t", partitions=[9]).count() == 0
+
+
+def test_partitioned_table_without_rows(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    none = spark.range(0).selectExpr("id", "id % 2 as part")
+    wh.append("t", none, partition_by="part")
+    assert wh.read("t").count() == 0 and set(wh.read("t").columns) == {"id", "part"}
+    wh.append("t", spark.range(5).selectExpr("id", "id % 2 as part"), partition_by="part")
+    assert wh.read("t").count() == 5
+    wh.append("t", none, partition_by="part")
+    assert wh.read("t", partitions=[1]).count() == 2
+
+
+def test_large_partition_is_written_by_several_tasks(spark, scratch):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    try:
+        rows = spark.range(0, 200_000, 1, 8).selectExpr("id", "sha2(cast(id as string), 256) as text", "1 as part")
+        Warehouse(spark, scratch).overwrite("t", rows, partition_by="part")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(Warehouse(spark, scratch).read("t").inputFiles()) > 1
