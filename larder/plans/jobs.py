@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import (approx, forecast, ledger, ledger_reports, quality, recall,
-                              reconciliation, sales, stock)
+                              reconciliation, sales, stock, turnover)
 from larder.operators import staging as stg
 from larder.plans import build as builder
 from larder.plans.model import Model, load_model
@@ -262,6 +262,11 @@ def days_of_cover(spark: SparkSession, root: str, as_of=AS_OF, window_days: int
     return ledger_reports.days_of_cover(now, m.facts.orders, as_of, window_days)
 
 
+def stock_turnover_by_product_month(spark: SparkSession, root: str) -> DataFrame:
+    """Average units on hand against units sold, per product and month."""
+    return turnover.stock_turnover_by_product_month(_ledger(spark, root, with_next=True))
+
+
 def stock_before_each_sale(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     return ledger_reports.stock_before_each_sale(m.facts.orders, ledger.stock_ledger(m.facts))
