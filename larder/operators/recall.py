@@ -25,8 +25,7 @@ def most_batched_product(staged_batches: DataFrame) -> str | None:
     return None if row is None else row[0]
 
 
-def recall_reach(transition_facts: DataFrame, batches: DataFrame, product_id: str,
-                 max_rounds: int = 1000) -> DataFrame:
+def recall_reach(transition_facts: DataFrame, batches: DataFrame, product_id: str) -> DataFrame:
     """(batch, location) pairs reached by ``product_id``'s batches, first time, directness."""
     lots = batches.where(F.col("product_id") == product_id).select(BATCH).distinct()
     moves = transition_facts.where(F.col("created_at").isNotNull()).join(lots, on=BATCH, how="inner")
@@ -45,7 +44,7 @@ def recall_reach(transition_facts: DataFrame, batches: DataFrame, product_id: st
     reached = deliveries.select(BATCH, "location_name",
                                 F.col("_delivered").alias("first_reached_at")).checkpoint()
     frontier = reached
-    for _ in range(max_rounds):
+    while not frontier.isEmpty():
         hops = (transfers.join(frontier.select(BATCH, F.col("location_name").alias("_from"),
                                                F.col("first_reached_at").alias("_since")),
                                on=[BATCH, "_from"], how="inner")
@@ -60,10 +59,6 @@ def recall_reach(transition_facts: DataFrame, batches: DataFrame, product_id: st
                   .checkpoint())
         frontier = merged.where("_improved").drop("_improved").checkpoint()
         reached = merged.drop("_improved")
-        if frontier.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"recall reach did not converge in {max_rounds} rounds")
     return (reached.join(deliveries, on=[BATCH, "location_name"], how="left")
             .select(BATCH, "location_name", "first_reached_at",
                     F.coalesce(F.col("_delivered") == F.col("first_reached_at"), F.lit(False))
