@@ -16,6 +16,7 @@ key and one day, and a summary of each chunk carries counts and balances over to
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -261,49 +262,52 @@ def events_until(events: DataFrame, until) -> DataFrame:
 def event_rows(facts: Facts, sale_stage: str = SALE_TYPE) -> DataFrame:
     """Unmerged stock event rows of all kinds, tagged by kind, with signed amounts.
 
-    A movement may give both a receipt (into a sale stage) and an outflow (out of one).
+    A movement may give both a receipt (into a sale stage) and an outflow (out of one).  Facts with
+    a load time give event rows with one.
     """
     tr = facts.transitions
+    more = [c for c in tr.columns if c == "loaded_at"]
     inflow = F.when(tr["to_stage"] == sale_stage, F.struct(
         F.lit("in").alias("_tag"), tr["to_location_name"].alias("location_name"),
         F.lit(STOCK_ADDED_TYPE).alias("transition_type"), tr["amount"].alias("_amount")))
     outflow = F.when(tr["from_stage"] == sale_stage, F.struct(
         F.lit("out").alias("_tag"), tr["from_location_name"].alias("location_name"),
         tr["to_stage"].alias("transition_type"), (-tr["amount"]).alias("_amount")))
-    moves = (tr.select(F.col("created_at").alias("event_at"), BATCH, "product_id", "product_name",
+    moves = (tr.select(F.col("created_at").alias("event_at"), BATCH, "product_id", "product_name", *more,
                        F.explode(F.filter(F.array(inflow, outflow), lambda e: e.isNotNull()))
                        .alias("_e"))
              .select("_e._tag", "_e.location_name", "event_at", BATCH, "product_id",
-                     "product_name", "_e.transition_type", "_e._amount"))
+                     "product_name", "_e.transition_type", "_e._amount", *more))
     sales = facts.orders.select(F.lit("sold").alias("_tag"), "location_name",
                                 F.col("created_at").alias("event_at"), BATCH, "product_id",
                                 "product_name", F.lit(SOLD_TYPE).alias("transition_type"),
-                                (-F.col("amount")).alias("_amount"))
+                                (-F.col("amount")).alias("_amount"), *more)
     counts = facts.counts.select(F.lit("count").alias("_tag"), "location_name",
                                  F.col("created_at").alias("event_at"), BATCH, "product_id",
                                  "product_name", F.lit(COUNT_TYPE).alias("transition_type"),
-                                 F.col("amount").alias("_amount"))
+                                 F.col("amount").alias("_amount"), *more)
     return moves.unionByName(sales).unionByName(counts)
 
 
-def merge_event_rows(rows: DataFrame, by_day: bool = False) -> DataFrame:
+def merge_event_rows(rows: DataFrame, by_day: bool = False, versions: Sequence[str] = ()) -> DataFrame:
     """Merge tagged event rows into stock events, partitioned for the scan that follows.
 
     The rows are hash-partitioned once by K, or with ``by_day`` by K and day; merging receipts,
     outflows and sales per instant is then a grouped sum within each partition, and the windows
     need no further exchange.  Counts are not merged: they are grouped with their multiplicity
-    and expanded again, so identical counts stay separate rows.
+    and expanded again, so identical counts stay separate rows.  Rows that differ in a column of
+    ``versions`` belong to different ledgers.
     """
     keys = _chunk_key_exprs(KEY) if by_day else {}
     rows = rows.withColumns(keys).repartition(*keys) if by_day else rows.repartition(*KEY)
     is_count = F.col("_tag") == "count"
     grouped = (rows.withColumn("_count_amount", F.when(is_count, F.col("_amount")))
-               .groupBy(*keys, "_tag", "location_name", "event_at", BATCH, "product_id",
+               .groupBy(*keys, *versions, "_tag", "location_name", "event_at", BATCH, "product_id",
                         "product_name", "transition_type", "_count_amount")
                .agg(F.sum("_amount").alias("_sum"), F.count(F.lit(1)).alias("_n")))
     copies = F.when(F.col("_tag") == "count", F.col("_n")).otherwise(F.lit(1))
     return grouped.select(
-        *keys, "location_name", "event_at", BATCH, "product_id", "product_name",
+        *keys, *versions, "location_name", "event_at", BATCH, "product_id", "product_name",
         "transition_type",
         F.when(F.col("_tag") == "count", F.col("_count_amount")).otherwise(F.col("_sum"))
         .alias("stock_change"),
@@ -342,14 +346,14 @@ def stock_ledger(facts: Facts, until: str | _dt.datetime | None = None,
 
 
 def ledger_from_events(events: DataFrame, with_prior: bool = False,
-                       with_next: bool = False, latest: bool = False) -> DataFrame:
-    """Ledger rows from stock events; ``with_prior`` keeps ``prior_stock``, ``with_next`` keeps
+                       with_next: bool = False, latest: bool = False, versions: Sequence[str] = ()) -> DataFrame:
+    """Ledger rows from stock events, one ledger for each value of ``versions``; ``with_prior`` keeps ``prior_stock``, ``with_next`` keeps
     ``next_event_at`` and ``latest`` keeps only each key's last row.
 
     With the changes summed along a key, a count's amount less the sum so far is an offset that
     holds until the next count.  All windows share one sort.
     """
-    walk = Window.partitionBy(*KEY).orderBy(*ledger_order(kind_col="_kind"))
+    walk = Window.partitionBy(*KEY, *versions).orderBy(*ledger_order(kind_col="_kind"))
     so_far = walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_count = F.coalesce(F.col("transition_type") == COUNT_TYPE, F.lit(False))
     total, counted = F.coalesce("_total", F.lit(0)), F.when(is_count, F.col("stock_change"))
@@ -371,4 +375,4 @@ def ledger_from_events(events: DataFrame, with_prior: bool = False,
     rows = rows.where(F.col("_followed").isNull()) if latest else rows
     return rows.select("location_name", BATCH, "product_id", "product_name", "event_at",
                        F.col("transition_type").alias("last_transition_type"), "stock_change",
-                       "current_stock", *[name for name in extra if name != "_followed"])
+                       "current_stock", *[name for name in extra if name != "_followed"], *versions)

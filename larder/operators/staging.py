@@ -36,16 +36,18 @@ def stage_orders(orders: DataFrame, with_loaded_at: bool = False) -> DataFrame:
     return orders.where(F.col("CreatedAt").isNotNull()).select(*cols)
 
 
-def stage_transitions(transitions: DataFrame) -> DataFrame:
+def stage_transitions(transitions: DataFrame, with_loaded_at: bool = False) -> DataFrame:
     """Stock movements with a positive amount; zero, negative and NULL amounts go."""
-    return (transitions.where(F.col("Amount") > 0)
-            .select(F.col("InventoryTransitionId").alias("inventory_transition_id"),
-                    F.col("FromInventoryStageId").alias("from_inventory_stage_id"),
-                    F.col("ToInventoryStageId").alias("to_inventory_stage_id"),
-                    F.col("ProductItemSupplierBatchId").alias(BATCH),
-                    F.col("Amount").cast("bigint").alias("amount"),
-                    F.col("Comment").alias("comment"),
-                    F.col("CreatedAt").alias("created_at")))
+    cols = [F.col("InventoryTransitionId").alias("inventory_transition_id"),
+            F.col("FromInventoryStageId").alias("from_inventory_stage_id"),
+            F.col("ToInventoryStageId").alias("to_inventory_stage_id"),
+            F.col("ProductItemSupplierBatchId").alias(BATCH),
+            F.col("Amount").cast("bigint").alias("amount"),
+            F.col("Comment").alias("comment"),
+            F.col("CreatedAt").alias("created_at")]
+    if with_loaded_at:
+        cols.append(F.col("LoadedAt").alias("loaded_at"))
+    return transitions.where(F.col("Amount") > 0).select(*cols)
 
 
 def stage_counts(counts: DataFrame, with_loaded_at: bool = False) -> DataFrame:
@@ -119,10 +121,11 @@ class Staged:
         }
 
 
-def stage_all(raw: RawTables) -> Staged:
-    return Staged(orders=stage_orders(raw.orders),
-                  transitions=stage_transitions(raw.transitions),
-                  counts=stage_counts(raw.counts),
+def stage_all(raw: RawTables, with_loaded_at: bool = False) -> Staged:
+    """All staged tables; ``with_loaded_at`` keeps the load time of the three event tables."""
+    return Staged(orders=stage_orders(raw.orders, with_loaded_at),
+                  transitions=stage_transitions(raw.transitions, with_loaded_at),
+                  counts=stage_counts(raw.counts, with_loaded_at),
                   batches=stage_batches(raw.batches),
                   products=stage_products(raw.products),
                   stages=stage_stages(raw.stages),

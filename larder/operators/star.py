@@ -100,6 +100,11 @@ def _with_stage(fact: DataFrame, dims: Dims, stage_key: str,
             else out.drop("_sl"))
 
 
+def _load_time(rows: DataFrame) -> list[str]:
+    """The load time, for facts of staged rows that keep it."""
+    return [c for c in rows.columns if c == "loaded_at"]
+
+
 def order_facts(orders: DataFrame, dims: Dims) -> DataFrame:
     """Order lines with batch dates, product id, name and category, and location name."""
     salt = ["primary_key", "created_at", "amount"]
@@ -108,7 +113,7 @@ def order_facts(orders: DataFrame, dims: Dims) -> DataFrame:
     out = out.withColumnRenamed("_ln", "location_name")
     return out.select("primary_key", "order_id", BATCH, "location_id", "product_id",
                       "created_at", "location_name", "product_name", "food_category",
-                      "production_date", "expiry_date", "amount")
+                      "production_date", "expiry_date", "amount", *_load_time(orders))
 
 
 def transition_facts(transitions: DataFrame, dims: Dims) -> DataFrame:
@@ -125,7 +130,7 @@ def transition_facts(transitions: DataFrame, dims: Dims) -> DataFrame:
     return out.select("inventory_transition_id", "location_id", "from_inventory_stage_id",
                       "to_inventory_stage_id", "created_at", "amount", BATCH, "product_id",
                       "product_name", "food_category", "from_stage", "to_stage",
-                      "from_location_name", "to_location_name")
+                      "from_location_name", "to_location_name", *_load_time(transitions))
 
 
 def count_facts(counts: DataFrame, dims: Dims) -> DataFrame:
@@ -136,7 +141,7 @@ def count_facts(counts: DataFrame, dims: Dims) -> DataFrame:
                       "location_name")
     return out.select("inventory_count_id", "product_id", "inventory_stage_id", "location_id",
                       "created_at", "amount", BATCH, "product_name", "food_category", "comment",
-                      "inventory_stage", "location_name")
+                      "inventory_stage", "location_name", *_load_time(counts))
 
 
 @dataclass(frozen=True)

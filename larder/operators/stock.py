@@ -82,7 +82,7 @@ def _as_datetime(c: Cutoff) -> _dt.datetime:
     return _dt.datetime.fromisoformat(str(c))
 
 
-def _first_cutoff(time: str, step: str) -> F.Column:
+def first_cutoff(time: str, step: str) -> F.Column:
     """The first start of a day or month at or after a time, as a date."""
     start = F.to_date(time) if step == "day" else F.trunc(F.to_date(time), "month")
     after = F.date_add(start, 1) if step == "day" else F.to_date(F.add_months(start, 1))
@@ -94,14 +94,15 @@ def stock_at_cutoffs(ledger_with_next: DataFrame, cutoffs: list[_dt.datetime], s
 
     The last row of a key before a cutoff holds from there until the cutoff after the key's next
     row.  It adds its balance at the one and takes it away at the other, so the stock of all
-    cutoffs is a running sum over the cutoffs of one location and product.
+    cutoffs is a running sum over the cutoffs of one location and product.  ``balances`` counts the
+    known balances in a sum; without any, the stock is NULL.
     """
     first, last = (F.lit(c.date()) for c in (min(cutoffs), max(cutoffs)))
     holding = (
         ledger_with_next.where(F.col("event_at").isNotNull())
-        .withColumns({"_from": F.greatest(_first_cutoff("event_at", step), first),
+        .withColumns({"_from": F.greatest(first_cutoff("event_at", step), first),
                       "_to": F.when(F.col("next_event_at").isNotNull(),
-                             F.greatest(_first_cutoff("next_event_at", step), first))})
+                             F.greatest(first_cutoff("next_event_at", step), first))})
         .where((F.col("_from") <= last) & (F.col("_to").isNull() | (F.col("_to") > F.col("_from")))))
     known = F.col("current_stock").isNotNull().cast("int")
     change = lambda at, sign: F.struct(F.col(at).alias("at"), (F.col("current_stock") * sign).alias("stock"),
@@ -118,7 +119,8 @@ def stock_at_cutoffs(ledger_with_next: DataFrame, cutoffs: list[_dt.datetime], s
     return (
         changes.withColumns({"_stock": F.sum("stock").over(so_far), "_known": F.sum("known").over(so_far), "_until": until})
         .select(F.explode(dates).alias("as_of"), "location_name",
-                "product_name", F.when(F.col("_known") > 0, F.col("_stock")).alias("current_stock")))
+                "product_name", F.when(F.col("_known") > 0, F.col("_stock")).alias("current_stock"),
+                F.col("_known").alias("balances")))
 
 
 def month_starts(first: Cutoff, last: Cutoff) -> list[_dt.datetime]:

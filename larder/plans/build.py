@@ -15,6 +15,7 @@ read again from the committed target.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -42,6 +43,7 @@ ALL_TABLES = [*STAGED_TABLES, *DIM_TABLES, *FACT_TABLES, LEDGER_TABLE]
 INCREMENTAL_TABLES = {"stg_orders", "stg_inventory_transitions", "stg_inventory_counts",
                       "fct_orders"}
 QUALITY_TABLE = "quality_report"
+Load = Callable[[Warehouse, str, DataFrame], None]
 
 
 def load_incremental(wh: Warehouse, name: str, rows: DataFrame, time_col: str = "created_at") -> None:
@@ -52,17 +54,24 @@ def load_incremental(wh: Warehouse, name: str, rows: DataFrame, time_col: str =
     wh.append(name, rows)
 
 
-def _store(wh: Warehouse, name: str, rows: DataFrame, incremental: bool) -> DataFrame:
-    if incremental and name in INCREMENTAL_TABLES:
-        load_incremental(wh, name, rows)
+def load_missing(wh: Warehouse, name: str, rows: DataFrame) -> None:
+    """Append the rows that the target lacks, counting copies; its stored rows stay in place."""
+    wh.append(name, rows.exceptAll(wh.read(name).select(*rows.columns)) if wh.exists(name) else rows)
+
+
+def _store(wh: Warehouse, name: str, rows: DataFrame, load: Load) -> DataFrame:
+    if name in INCREMENTAL_TABLES:
+        load(wh, name, rows)
     else:
         wh.overwrite(name, rows)
     return wh.read(name)
 
 
-def build(raw: RawTables, wh: Warehouse, incremental: bool = True) -> DataFrame:
+def build(raw: RawTables, wh: Warehouse, load: Load = load_incremental) -> DataFrame:
     """Run the whole build into ``wh``; returns the stored quality report of staging.
 
+    ``load`` adds rows to the four incremental tables: those newer than the mark, or with
+    :func:`load_missing` all that are not stored yet.
     Failed quality checks are reported, not raised: the caller decides what to stop.
     """
     staged_rows = {
@@ -74,7 +83,7 @@ def build(raw: RawTables, wh: Warehouse, incremental: bool = True) -> DataFrame:
         "stg_inventory_stages": stage_stages(raw.stages),
         "stg_locations": stage_locations(raw.locations),
     }
-    stored = {name: _store(wh, name, rows, incremental) for name, rows in staged_rows.items()}
+    stored = {name: _store(wh, name, rows, load) for name, rows in staged_rows.items()}
     staged = Staged(orders=stored["stg_orders"], transitions=stored["stg_inventory_transitions"],
                     counts=stored["stg_inventory_counts"],
                     batches=stored["stg_product_item_supplier_batches"],
@@ -82,17 +91,17 @@ def build(raw: RawTables, wh: Warehouse, incremental: bool = True) -> DataFrame:
                     locations=stored["stg_locations"])
     wh.overwrite(QUALITY_TABLE, quality_report(staged))
 
-    dims = Dims(products=_store(wh, "dim_products", product_dim(staged.products), incremental),
-                locations=_store(wh, "dim_locations", location_dim(staged.locations), incremental),
-                stages=_store(wh, "dim_inventory_stages", stage_dim(staged.stages), incremental),
+    dims = Dims(products=_store(wh, "dim_products", product_dim(staged.products), load),
+                locations=_store(wh, "dim_locations", location_dim(staged.locations), load),
+                stages=_store(wh, "dim_inventory_stages", stage_dim(staged.stages), load),
                 batches=_store(wh, "dim_product_item_supplier_batches",
-                               batch_dim(staged.batches), incremental))
+                               batch_dim(staged.batches), load))
     facts = Facts(
-        orders=_store(wh, "fct_orders", order_facts(staged.orders, dims), incremental),
+        orders=_store(wh, "fct_orders", order_facts(staged.orders, dims), load),
         transitions=_store(wh, "fct_inventory_transitions",
-                           transition_facts(staged.transitions, dims), incremental),
-        counts=_store(wh, "fct_inventory_counts", count_facts(staged.counts, dims), incremental))
-    _store(wh, LEDGER_TABLE, stock_ledger(facts), incremental)
+                           transition_facts(staged.transitions, dims), load),
+        counts=_store(wh, "fct_inventory_counts", count_facts(staged.counts, dims), load))
+    _store(wh, LEDGER_TABLE, stock_ledger(facts), load)
     return wh.read(QUALITY_TABLE)
 
 
@@ -101,3 +110,15 @@ def table_counts(wh: Warehouse, tables: list[str] | None = None) -> DataFrame:
     frames = [wh.read(t).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(t).alias("table_name"), "row_count") for t in tables or ALL_TABLES]
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def backfill(raw: RawTables, wh: Warehouse) -> DataFrame:
+    """Add the rows that the high-water marks skipped and renew the tables that depend on them.
+
+    One row for each incremental table: rows stored before, rows added, rows stored now.
+    """
+    tables = sorted(INCREMENTAL_TABLES)
+    before = table_counts(wh, tables).withColumnRenamed("row_count", "rows_before").checkpoint()
+    build(raw, wh, load=load_missing)
+    return (before.join(table_counts(wh, tables), "table_name")
+            .select("table_name", "rows_before", (F.col("row_count") - F.col("rows_before")).alias("rows_added"), "row_count"))

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators import (approx, forecast, ledger, ledger_reports, quality, recall,
-                              reconciliation, sales, stock, turnover)
+from larder.operators import (approx, assortment, deliveries, forecast, freshness, ledger,
+                              ledger_reports, quality, recall, reconciliation, restatement, sales,
+                              stock, turnover)
 from larder.operators import staging as stg
+from larder.operators.star import build_dims, build_facts
 from larder.plans import build as builder
 from larder.plans.model import Model, load_model
 from larder.plans.snapshots import write_daily_snapshots
@@ -272,6 +274,18 @@ def stock_before_each_sale(spark: SparkSession, root: str) -> DataFrame:
     return ledger_reports.stock_before_each_sale(m.facts.orders, ledger.stock_ledger(m.facts))
 
 
+def newer_batch_sold_first(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold from a fresher batch while one expiring sooner was in the fridge."""
+    m = _model(spark, root)
+    return freshness.newer_batch_sold_first(ledger.stock_ledger(m.facts, with_next=True), m.dims.batches)
+
+
+def month_end_restatement(spark: SparkSession, root: str, first="2023-02-01", last="2025-01-01") -> DataFrame:
+    """Month-end stock as it was known then against what is known now, where they differ."""
+    staged = stg.stage_all(read_raw(spark, root), with_loaded_at=True)
+    return restatement.month_end_restatement(build_facts(staged, build_dims(staged)), first, last)
+
+
 # ----------------------------------------------------------- reconciliation
 def batch_trace(spark: SparkSession, root: str, batch_id=None) -> DataFrame:
     m = _model(spark, root)
@@ -361,6 +375,17 @@ def delivery_contents(spark: SparkSession, root: str) -> DataFrame:
     return sales.delivery_contents(m.facts.transitions, m.dims.stages)
 
 
+def delivery_shortfall(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery runs whose deliveries a first count found short."""
+    return deliveries.delivery_shortfall(_model(spark, root).staged)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products in the same purchase, and how much more often than chance."""
+    m = _model(spark, root)
+    return assortment.products_bought_together(m.facts.orders, m.dims.products)
+
+
 def approx_orders_per_location_day(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     return approx.approx_orders_per_location_day(sales.named_orders(m.staged.orders, m.dims.locations))
@@ -378,6 +403,14 @@ def demand_forecast(spark: SparkSession, root: str, cut=FORECAST_CUT) -> DataFra
     return forecast.demand_forecast(_model(spark, root).facts.orders, cut)
 
 
+def expiry_write_off_forecast(spark: SparkSession, root: str, cut=FORECAST_CUT, days: int = 7) -> DataFrame:
+    """Units expected to expire unsold per location and day over the next week."""
+    m = _model(spark, root)
+    on_hand = stock.batch_stock_as_of(ledger.stock_ledger(m.facts, until=cut, latest=True), cut)
+    demand = forecast.demand_forecast(m.facts.orders, cut, horizon_days=days)
+    return freshness.expiry_write_off_forecast(on_hand, m.dims.batches, demand, cut, days)
+
+
 def recall_reach(spark: SparkSession, root: str, product_id=None) -> DataFrame:
     m = _model(spark, root)
     shared_work_dir(spark, "recall")
