@@ -44,9 +44,13 @@ def ledger_order(type_col: str = "transition_type", kind_col: str | None = None,
 
 
 def name_key(col: str | Column) -> Column:
-    """Name with leading and trailing spaces removed, lower-cased: how names get confused."""
+    """Name with leading and trailing spaces removed, lower-cased: how names get confused.
+
+    Every character becomes one character, wherever it stands: Spark alone would give a dotted I two
+    characters and a sigma at the end of a word another form.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.btrim(c, F.lit(" ")))
+    return F.lower(F.translate(F.btrim(c, F.lit(" ")), "\u0130\u03a3", "i\u03c3"))
 
 
 def ts_literal(value: str | _dt.datetime | _dt.date) -> Column:

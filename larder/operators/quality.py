@@ -171,13 +171,18 @@ def late_row_audit(raw: RawTables) -> DataFrame:
     Loads are replayed one per distinct load time.  The mark before load i is the largest
     event time among rows loaded earlier; a row skipped by an earlier load lies at or below
     that load's mark, so the mark equals the largest event time among *all* rows of earlier
-    loads.  The replay is therefore one running max over the distinct load times (one row
-    per load, bounded by the load schedule), joined back to the rows.
+    loads.  The replay is therefore a running max over the distinct load times, taken within each
+    day and carried over from the days before, joined back to the rows.
     """
     def audit(table: str, kept: DataFrame) -> DataFrame:
-        per_load = kept.groupBy("loaded_at").agg(F.max("created_at").alias("_max"))
-        earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-        marks = per_load.select("loaded_at", F.max("_max").over(earlier).alias("_mark"))
+        day = F.to_date("loaded_at").alias("_day")
+        per_load = kept.groupBy("loaded_at", day).agg(F.max("created_at").alias("_max"))
+        before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+        days = kept.groupBy(day).agg(F.max("created_at").alias("_max")).select(   # one row for each day
+            "_day", F.max("_max").over(before(Window.orderBy("_day"))).alias("_carried"))
+        same_day = F.max("_max").over(before(Window.partitionBy("_day").orderBy("loaded_at")))
+        marks = (per_load.withColumn("_same_day", same_day).join(days, "_day")
+                 .select("loaded_at", F.greatest("_carried", "_same_day").alias("_mark")))
         t, m = F.col("created_at"), F.col("_mark")
         rows = kept.join(marks, on="loaded_at", how="left")
         return rows.agg(

@@ -117,6 +117,9 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.listener = listener
         self._fs = _FS(spark, self.root)
+        self._listed: dict[str, dict[str, bool]] = {}
+        if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+            spark.sparkContext.setCheckpointDir(f"{self.root}/_checkpoints")
 
     # ----------------------------------------------------------------- paths
     def _table(self, name: str) -> str:
@@ -132,31 +135,31 @@ class Warehouse:
         commits = sorted((m.group(1), m.group(2), m.group(3)) for m in
                          (_MARKER.match(n) for n in self._fs.list_names(f"{table}/_commits"))
                          if m)
-        state = _State()
-        for number, kind, tag in commits:
-            if tag:
-                state.tags.add(tag)
+        state = _State(tags={tag for _, _, tag in commits if tag})
+        # What was committed before the last full segment no longer counts.
+        start = max((i for i, (_, kind, _) in enumerate(commits) if kind == "base"), default=0)
+        for number, kind, _ in commits[start:]:
             seg = f"{table}/seg-{number}"
             state.last = int(number)
-            if kind == "base":
-                part_dirs = [n for n in self._fs.list_names(seg) if "=" in n]
-                state.partitioned = bool(part_dirs)
-                state.segments = [seg]
-                state.parts = {p: [f"{seg}/{p}"] for p in part_dirs}
-            elif kind == "delta":
-                state.segments.append(seg)
-                for p in (n for n in self._fs.list_names(seg) if "=" in n):
-                    state.partitioned = True
-                    state.parts.setdefault(p, []).append(f"{seg}/{p}")
-            else:
-                for p in (n for n in self._fs.list_names(seg) if "=" in n):
-                    if self._has_data(f"{seg}/{p}"):
-                        state.parts[p] = [f"{seg}/{p}"]
-                    else:
-                        state.parts.pop(p, None)
-                state.segments.append(seg)
+            state.segments.append(seg)
+            for part, filled in self._partitions(seg).items():
+                state.partitioned = True
+                if kind == "parts":
+                    state.parts.pop(part, None)
+                if filled:
+                    state.parts.setdefault(part, []).append(f"{seg}/{part}")
         return state
 
+    def _partitions(self, segment: str) -> dict[str, bool]:
+        """The partition folders of a committed segment, and whether they hold rows.
+
+        A committed segment never changes, so each is listed once.
+        """
+        if segment not in self._listed:
+            names = [n for n in self._fs.list_names(segment) if "=" in n]
+            self._listed[segment] = {n: self._has_data(f"{segment}/{n}") for n in names}
+        return self._listed[segment]
+
     def _has_data(self, folder: str) -> bool:
         return any(not n.startswith(("_", ".")) for n in self._fs.list_names(folder))
 
@@ -272,21 +275,15 @@ class Warehouse:
         kind = "parts" if self.exists(name) else "base"
         self._write(name, df, kind, partition_by, sort_within, cleared=partitions)
 
-    def segment_count(self, name: str) -> int:
-        """Segments a read of the table has to union (grows with appends and replaces)."""
-        state = self._state(name)
-        if state.partitioned:
-            return len({d.rsplit("/", 1)[0] for dirs in state.parts.values() for d in dirs})
-        return len(state.segments)
-
-    def compact(self, name: str, partition_by: str | None = None) -> None:
-        """Rewrite the table's current rows as one new base segment.
+    def compact(self, name: str, partition_by: str, at_most: int = 1) -> None:
+        """Merge the folders of each partition that appends have spread over more than ``at_most``.
 
-        Reads then stop unioning the many segments that appends and partition replaces
-        leave behind.  Tags of earlier commits stay known, so tagged writes stay idempotent.
+        Other partitions keep their files.  Tags of earlier commits stay known, so tagged writes
+        stay idempotent.
         """
-        rows = self.read(name).checkpoint()
-        self.overwrite(name, rows, partition_by=partition_by)
+        crowded = [part.split("=", 1)[1] for part, folders in self._state(name).parts.items() if len(folders) > at_most]
+        if crowded:
+            self.replace_partitions(name, self.read(name, crowded), partition_by, partitions=crowded)
 
     def live_files(self, name: str) -> list[str]:
         """Folders currently making up the table (segments, or partition folders)."""

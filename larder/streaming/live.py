@@ -5,8 +5,9 @@ schemas; the reference tables (locations, products, batches, stages) are static.
 micro-batch (``foreachBatch``):
 
 1. turns its raw rows into stock event rows (staging and dimension lookups) and appends
-   them to an event-row table partitioned by hash bucket of the ledger key K, tagged with
-   the batch id so a batch replayed after a restart is not stored twice;
+   them to an event-row table partitioned like the ledger (by the batch's production week,
+   then a hash of the key K), tagged with the batch id so a batch replayed after a restart is
+   not stored twice;
 2. reads back only the buckets its keys fall into, recomputes the ledger of every touched
    key from all of that key's events (a late row changes every later balance of its key),
    and replaces those ledger buckets;
@@ -15,7 +16,8 @@ micro-batch (``foreachBatch``):
    of those keys: the alert table accepts revisions;
 4. rewrites the small live view: the latest balances summed per (location, product).
 
-Work per micro-batch is proportional to the touched buckets, not to all data seen.  Every
+New rows are about recent batches, so a micro-batch touches the buckets of recent weeks and not
+all data seen.  Every
 table write is an atomic commit and each step is recomputed from stored state, so a batch
 that fails part-way is simply processed again.
 """
@@ -28,8 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from larder.functions.columns import event_kind
-from larder.operators.ledger import (KEY, event_rows, key_id, ledger_from_events,
-                                    merge_event_rows)
+from larder.operators.ledger import KEY, event_rows, key_id
 from larder.operators.staging import stage_all
 from larder.operators.star import Facts, build_dims, count_facts, order_facts, transition_facts
 from larder.plans import ledger_update
@@ -84,7 +85,7 @@ class LiveStock:
     """State and micro-batch logic of the live stock view (see the module docstring)."""
 
     def __init__(self, wh: Warehouse, reference: RawTables,
-                 buckets: int = ledger_update.DEFAULT_BUCKETS, compact_after: int = 32):
+                 buckets: int = ledger_update.BUCKETS_PER_WEEK, compact_after: int = 32):
         self.wh = wh
         self.reference = reference
         self.buckets = buckets
@@ -102,29 +103,21 @@ class LiveStock:
         facts = Facts(orders=order_facts(staged.orders, self.dims),
                       transitions=transition_facts(staged.transitions, self.dims),
                       counts=count_facts(staged.counts, self.dims))
-        rows = event_rows(facts).withColumn("_bucket", ledger_update.key_bucket(self.buckets))
+        rows = ledger_update.placed(event_rows(facts), self.dims.batches, self.buckets)
         # Stored once per batch id: a batch replayed after a restart is not added twice.
         self.wh.append(EVENT_ROWS_TABLE, rows, tag=f"b{batch_id}", partition_by="_bucket")
-        touched = ledger_update.touched_keys(rows, self.buckets)
+        touched = ledger_update.touched_keys(rows)
         parts = ledger_update.touched_buckets(touched)
-        if parts:
-            stored = (self.wh.read(EVENT_ROWS_TABLE, partitions=parts)
-                      .withColumn("_kid", key_id())
-                      .join(touched.select("_kid"), on="_kid", how="left_semi")
-                      .drop("_kid", "_bucket"))
-            recomputed = ledger_from_events(merge_event_rows(stored), with_prior=True)
-            ledger_update.replace_keys(self.wh, recomputed, touched, parts, self.buckets)
-            self._refresh_derived(touched, parts)
-        self._compact_if_fragmented()
+        if parts or not self.wh.exists(VIEW_TABLE):
+            stored = (self.wh.read(EVENT_ROWS_TABLE, partitions=parts).withColumn("_kid", key_id())
+                      .join(touched.select("_kid"), on="_kid", how="left_semi").drop("_kid"))
+            ledger_update.replace_keys(self.wh, ledger_update.ledger_of(stored), touched, parts)
+            self._refresh_derived(parts)
+        # The other tables are replaced by bucket, so only this one gathers folders.
+        self.wh.compact(EVENT_ROWS_TABLE, "_bucket", at_most=self.compact_after)
         batch.unpersist()
 
-    def _compact_if_fragmented(self) -> None:
-        """Merge the bucketed tables once reads would union too many segments."""
-        for table in (EVENT_ROWS_TABLE, ledger_update.LEDGER_TABLE, LATEST_TABLE, ALERT_TABLE):
-            if self.wh.exists(table) and self.wh.segment_count(table) > self.compact_after:
-                self.wh.compact(table, partition_by="_bucket")
-
-    def _refresh_derived(self, touched: DataFrame, parts: list[int]) -> None:
+    def _refresh_derived(self, parts: list[int]) -> None:
         """Latest balance per key and alerts for the touched buckets, then the view."""
         first = not self.wh.exists(LATEST_TABLE)
         ledger = self.wh.read(ledger_update.LEDGER_TABLE, partitions=parts)
@@ -165,9 +158,13 @@ def read_alerts(wh: Warehouse) -> DataFrame:
 
 def start_live_stock(spark: SparkSession, landing: dict[str, str], reference: RawTables,
                      wh: Warehouse, checkpoint: str, available_now: bool = True,
-                     max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the live stock stream; progress is kept in ``checkpoint`` across restarts."""
-    live = LiveStock(wh, reference)
+                     max_files_per_trigger: int | None = None,
+                     buckets: int = ledger_update.BUCKETS_PER_WEEK) -> StreamingQuery:
+    """Start the live stock stream; progress is kept in ``checkpoint`` across restarts.
+
+    ``buckets`` (for each production week) stays the same over the life of the tables.
+    """
+    live = LiveStock(wh, reference, buckets)
     writer = (raw_event_stream(spark, landing, max_files_per_trigger).writeStream
               .foreachBatch(live.process).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer

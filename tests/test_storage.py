@@ -56,19 +56,30 @@ def test_high_water_mark(spark, scratch):
     assert wh.read("t").where(F.col("ts").isNotNull()).count() == 1
 
 
-def test_compact_keeps_rows_and_tags(spark, scratch):
+def test_compact_merges_only_crowded_partitions(spark, scratch):
     wh = Warehouse(spark, scratch)
     for i in range(4):
-        wh.append("t", _df(spark, [(i, "x")]), tag=f"b{i}", partition_by="k")
-    assert wh.segment_count("t") == 4
+        wh.append("t", _df(spark, [(1, f"x{i}"), (i + 10, "y")]), tag=f"b{i}", partition_by="k")
+    before = wh.live_files("t")
+    wh.compact("t", partition_by="k", at_most=4)
+    assert wh.live_files("t") == before
     wh.compact("t", partition_by="k")
-    assert wh.segment_count("t") == 1
-    assert sorted(r.k for r in wh.read("t").collect()) == [0, 1, 2, 3]
+    after = wh.live_files("t")
+    assert len(after) == 5 and {f for f in before if not f.endswith("k=1")} < set(after)
+    assert sorted((r.k, r.v) for r in wh.read("t").collect()) == [(1, f"x{i}") for i in range(4)] + [(i + 10, "y") for i in range(4)]
     assert not wh.append("t", _df(spark, [(1, "x")]), tag="b1", partition_by="k")
-    assert wh.read("t", partitions=[2]).count() == 1
+    assert wh.read("t", partitions=[12]).count() == 1
     assert wh.read("t", partitions=[9]).count() == 0
 
 
+def test_partitions_replaced_in_a_table_that_began_empty(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.overwrite("t", _df(spark, []), partition_by="k")
+    for v in ("a", "b"):
+        wh.replace_partitions("t", _df(spark, [(1, v)]), partition_by="k", partitions=[1])
+    assert [(r.k, r.v) for r in wh.read("t").collect()] == [(1, "b")]
+
+
 def test_partitioned_table_without_rows(spark, scratch):
     wh = Warehouse(spark, scratch)
     none = spark.range(0).selectExpr("id", "id % 2 as part")
