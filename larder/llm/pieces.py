@@ -1,9 +1,12 @@
 """SentencePiece encoding and decoding with a given vocabulary.
 
 An Aho-Corasick automaton over the pieces reads a text once.  At each position its output links
-name every piece that ends there, and each piece relaxes the best score of that position from the
-position where it starts; walking back from the end gives the best-scoring pieces.  Characters that
-are no piece by themselves can be written as byte pieces, so decoding gives back the very bytes.
+name every piece that ends there.  In a vocabulary learnt by merging pairs (BPE) the scores are merge
+ranks, and the piece kept is the one that merging by rank leaves beside the piece before it: exactly one
+does, and neighbours that stay apart alone also stay apart in the whole text.  In other vocabularies each
+piece relaxes the best score of the position from the one where it starts.  Walking back from the end
+gives the pieces.  Characters that are no piece by themselves are written as byte pieces, so decoding
+gives back the very bytes.
 
 A text is read in parts that no piece can straddle, blank-led words as a rule, and each worker
 keeps the pieces of many parts it has met, from one task to the next.  NULL and empty texts have no pieces.
@@ -14,9 +17,11 @@ from __future__ import annotations
 import hashlib
 import re
 from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from heapq import merge
+from itertools import pairwise
 from math import inf
 from operator import itemgetter
 
@@ -29,6 +34,7 @@ from pyspark.sql import functions as F
 BLANK = "▁"  # how pieces write a space
 REAL_BLANK = "\ud800"  # stands for that character where a text itself has it
 REMEMBERED = 400_000  # parts of which a worker keeps the pieces; common words are met first
+PAIRS = 1_000_000  # neighbours of which a worker knows whether they merge
 FALLBACK_COST = 10.0
 
 _KNOWN: dict[str, dict[str, bytes]] = {}
@@ -36,26 +42,30 @@ _KNOWN: dict[str, dict[str, bytes]] = {}
 
 @dataclass
 class Vocabulary:
-    """``scored``: (piece, id, score); ``byte_ids``: the ids of the 256 byte pieces."""
+    """``scored``: (piece, id, score); ``byte_ids``: the ids of the 256 byte pieces; ``merges``: scores are merge ranks."""
 
     scored: list[tuple[str, int, float]]
     byte_ids: list[int]
     name: str = ""
+    merges: bool = False
 
     @classmethod
     def load(cls, model_file: str) -> Vocabulary:
         """The vocabulary of a SentencePiece model that has byte pieces."""
         import sentencepiece
+        from sentencepiece import sentencepiece_model_pb2 as layout
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
         bytes_ = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         scored = [(model.id_to_piece(i), i, model.get_score(i)) for i in plain]
-        return cls(scored, bytes_, hashlib.sha256(repr((scored, bytes_)).encode()).hexdigest())
+        spec = layout.ModelProto.FromString(model.serialized_model_proto()).trainer_spec
+        merges = spec.model_type == layout.TrainerSpec.BPE
+        return cls(scored, bytes_, hashlib.sha256(repr((scored, bytes_, merges)).encode()).hexdigest(), merges)
 
     def __getstate__(self):
-        return {"scored": self.scored, "byte_ids": self.byte_ids, "name": self.name}
+        return {"scored": self.scored, "byte_ids": self.byte_ids, "name": self.name, "merges": self.merges}
 
     @cached_property
     def known(self) -> dict[str, bytes]:
@@ -91,12 +101,55 @@ class Vocabulary:
         plain = {i: piece.replace(BLANK, " ").encode() for piece, i, _ in self.scored}
         return plain | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
 
-    def best(self, part: str) -> list[int]:
-        """The best-scoring ids of one part, by a single pass of the automaton."""
-        found = self.automaton.iter(part)
-        if not self.single.issuperset(part):
-            spelled = ((i, (1, None, self.worst)) for i, char in enumerate(part) if char not in self.single)
-            found = merge(found, spelled, key=itemgetter(0))
+    @cached_property
+    def ranks(self) -> dict[str, float]:
+        return {piece: score for piece, _, score in self.scored}
+
+    @cached_property
+    def apart(self) -> dict[tuple[int, int], bool]:
+        """Whether merging leaves two neighbours, given by their ids, as they are, for those met before."""
+        return {}
+
+    def stay_apart(self, left: str, right: str) -> bool:
+        """True if merging the characters of both by rank, the leftmost of equals first, ends in these two."""
+        symbols, rank, edge = [*left, *right], self.ranks.get, len(left)
+        ranks = [rank(a + b, -inf) for a, b in pairwise(symbols)]
+        while ranks and (first := max(ranks)) > -inf:
+            i = ranks.index(first)
+            start = sum(map(len, symbols[:i]))
+            symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
+            if start < edge < start + len(symbols[i]):
+                return False
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank(symbols[i - 1] + symbols[i], -inf)
+            if i < len(ranks):
+                ranks[i] = rank(symbols[i] + symbols[i + 1], -inf)
+        return len(symbols) == 1 + bool(left)
+
+    def left_by_merging(self, part: str, found: Iterable[tuple[int, tuple]]) -> list[tuple | None]:
+        """For each position the piece before it once the text up to there is merged."""
+        none = (0, None, 0.0)
+        back: list[tuple | None] = [none] + [None] * len(part)
+        apart = self.apart
+        for end, piece in found:
+            end += 1
+            if back[end]:
+                continue
+            start = end - piece[0]
+            before = back[start]
+            pair = before[1], piece[1]
+            stays = apart.get(pair)
+            if stays is None:
+                stays = self.stay_apart(part[start - before[0] : start], part[start:end])
+                if len(apart) < PAIRS:
+                    apart[pair] = stays
+            if stays:
+                back[end] = piece
+        return back
+
+    def best_scored(self, part: str, found: Iterable[tuple[int, tuple]]) -> list[tuple | None]:
+        """For each position the last of the best-scoring pieces up to there."""
         score, back = [0.0] + [-inf] * len(part), [None] * (len(part) + 1)
         for end, piece in found:  # by their ends, so the score of a piece's start is final
             length, _, worth = piece
@@ -104,11 +157,20 @@ class Vocabulary:
             worth += score[end - length]
             if worth > score[end]:
                 score[end], back[end] = worth, piece
+        return back
+
+    def best(self, part: str) -> list[int]:
+        """The ids of one part, by a single pass of the automaton."""
+        found = self.automaton.iter(part)
+        if not self.single.issuperset(part):
+            spelled = ((i, (1, ~ord(char), self.worst)) for i, char in enumerate(part) if char not in self.single)
+            found = merge(found, spelled, key=itemgetter(0))
+        back = self.left_by_merging(part, found) if self.merges else self.best_scored(part, found)
         ids, at = [], len(part)
         while at:
             length, piece, _ = back[at]
             at -= length
-            if piece is None:
+            if piece < 0:  # a character that is no piece
                 char = {REAL_BLANK: BLANK, BLANK: " "}.get(part[at], part[at])
                 ids += [self.byte_ids[b] for b in reversed(char.encode("utf-8", "surrogateescape"))]
             else:

@@ -64,6 +64,16 @@ def test_pieces_round_trip(vocabulary):
         assert vocabulary.decode(vocabulary.encode(text).tolist()) == text
 
 
+def test_pieces_are_those_of_the_model(vocabulary):
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    made = random.Random(9)
+    texts = ["the government of the people", "", "  a  b ", "ünïcode 漢字 🙂", "x" * 5000, "ab" * 3000]
+    texts += ["".join(made.choice("eeetaoinshrdlu  THE.") for _ in range(60)) for _ in range(300)]
+    assert [vocabulary.encode(t.encode()).tolist() for t in texts] == [model.encode(t) for t in texts]
+
+
 def test_pieces_have_the_best_score():
     scored = [("▁", 0, -3.0), ("a", 1, -2.0), ("b", 2, -2.0), ("ab", 3, -2.5), ("▁a", 4, -2.2), ("bab", 5, -3.5), ("ba", 6, -3.9)]
     small, worth = pieces.Vocabulary(scored, list(range(10, 266))), {i: s for _, i, s in scored}
