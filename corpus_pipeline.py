@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.llm import mixing, near_duplicates, pieces, quality_rules, repeats
@@ -34,11 +34,26 @@ def in_mixed_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return mixing.mix(docs)
 
 
+def in_stored_order(docs: DataFrame) -> DataFrame:
+    """doc_id, source and text of stored documents, and their ``position`` (from 0) in the order they were written in.
+
+    Spark reads files back in any order, so the position comes from each row's file and its place there.
+    """
+    stored = docs.metadataColumn("_metadata")
+    rows = docs.select("doc_id", "source", "text", stored["file_name"].alias("file"), stored["row_index"].alias("row"))
+    part = F.expr("try_cast(regexp_extract(name, 'part-([0-9]+)', 1) as bigint)")
+    before = Window.orderBy(part, F.length("name"), "name").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy(F.col("file").alias("name")).agg(F.count("*").alias("n"))  # a row for each file
+    starts = files.select("name", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    return rows.join(F.broadcast(starts), F.col("file") == F.col("name")).select(
+        "doc_id", "source", "text", (F.col("start") + F.col("row")).alias("position"))
+
+
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's SentencePiece ids, in the order of the mix."""
+    """Each document's SentencePiece ids, and its ``position`` in the mix."""
     vocabulary = pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
-    found = docs.select("doc_id", "source", pieces.encoded(utf8(), vocabulary).alias("found"))
-    return found.select("doc_id", "source", F.size("found.pieces").alias("n_pieces"), "found.pieces", "found.round_trips")
+    found = in_stored_order(docs).select("doc_id", "source", "position", pieces.encoded(utf8(), vocabulary).alias("found"))
+    return found.select("doc_id", "source", "position", F.size("found.pieces").alias("n_pieces"), "found.pieces", "found.round_trips")
 
 
 STAGES = [

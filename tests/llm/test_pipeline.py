@@ -36,6 +36,14 @@ def test_stages_keep_columns_and_rows(spark, odd, scratch):
         assert sorted([r.doc_id for r in docs.collect()], key=str) == ([1, 3, 6] if name == "odd" else [])
 
 
+def test_pieces_keep_the_order_of_the_mix(spark, scratch):
+    # Files of very different sizes, which Spark reads back largest first.
+    docs = spark.range(400).selectExpr("id as doc_id", "repeat('word ', cast(id as int)) as text", "'s' as source")
+    docs.repartitionByRange(7, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{scratch}/mixed")
+    found = corpus_pipeline.as_pieces(spark, spark.read.parquet(f"{scratch}/mixed"), "").collect()
+    assert sorted((r.position, r.doc_id) for r in found) == [(i, i) for i in range(400)]
+
+
 @pytest.mark.parametrize("operator", [
     quality_rules.ledger, licenses.scan, near_duplicates.near_duplicates, repeats.removal_report, mixing.mixing_plan, phrase_prints.edit_likeness])
 def test_operators_give_a_row_for_each_row(odd, operator):
