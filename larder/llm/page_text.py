@@ -44,7 +44,7 @@ WHOLE = frozenset("html body article main".split())
 
 TAG = re.compile(
     r"""<(?:!--(?P<comment>)|(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*+)"""
-    r"""(?P<attributes>(?:[^>"']++|"[^"]{0,4096}+"|'[^']{0,4096}+'|["'])*+)>|[!?/][^>]*+>)""")
+    r"""(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>|[!?/][^>]*+>)""")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
@@ -78,7 +78,10 @@ def lines_of(page: str) -> list[tuple[str, bool]]:
         lines.append((" ".join(html.unescape("".join(parts)).split()), inside > 0))
         parts.clear()
 
-    while tag := TAG.search(page, at):
+    # Up to the last ">" every tag that opens also ends, so no stretch is searched again and again: a quote
+    # that isn't closed by then is a plain character.
+    last = page.rfind(">") + 1
+    while tag := TAG.search(page, at, last):
         if not skipped:
             parts.append(page[at : tag.start()])
         at = tag.end()

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import pytest
 
@@ -44,6 +45,21 @@ def test_far_blocks_without_article_markup():
     assert len(found) == 5 and found[-1].endswith("4")
 
 
+@pytest.mark.parametrize("quote", ['"', "'"])
+def test_attributes_of_any_length(quote):
+    image = f"<img src={quote}data:image/png;base64,{'iVBORw0K' * 2000}{quote}>"
+    page = f"<article><p>Before.</p>{image}<p>After, it's so.</p><p class={quote}x{quote}>Last.</p></article>"
+    assert page_text.main_text(page) == "Before.\n\nAfter, it's so.\n\nLast."
+
+
+def test_unclosed_quotes_take_linear_time():
+    for part in ("<a '", '<a "x" ', "<a \"x' "):
+        for end in ("", '">"', ">", "'>\""):
+            started = time.process_time()
+            page_text.main_text(part * 100_000 + end)
+            assert time.process_time() - started < 5
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "<p"), (4, "<nav>only"), (5, "<" * 20_000), (6, "<a '" * 5_000), (7, "<article></article>a < b")]
     found = spark.createDataFrame(pages, "id int, html string").select("id", page_text.extracted(utf8("html")).alias("t"))
