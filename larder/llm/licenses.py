@@ -34,10 +34,12 @@ PHRASES = {
 KEYWORDS = (
     "licen", " cc ", " cc0 ", "gpl", "copyright", "copyleft", "public domain", "spdx", "redistribut", "warranty",
     "permission", "creative commons", " clause ", " endorse ", " no attribution ",
+    "gfdl", "proprietary and confidential",
 )
 
 NOT_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-LONGEST = 14  # words that a signature can span
+SPAN = 14  # words that a signature of fixed wording can span
+LONGEST = 60  # words that one with names or years in it can span, such as a list of copyright holders
 
 # label | confidence | pattern over words, the first of them plain | versions.  {v} stands for a version,
 # L for license or licence; a pattern with versions also gives a rule without any, after those with one.
@@ -80,7 +82,7 @@ bsd-2-clause | 1.0 | freebsd L
 bsd-4-clause | 1.0 | original bsd L
 bsd | 0.9 | bsd (?:style )?L
 bsd | 0.8 | redistribution and use in source and binary forms with or without modification
-bsd-3-clause | 0.8 | neither the name of .* may be used to endorse
+bsd-3-clause | 0.8 | neither the name of .*?may be used to endorse
 mpl | 1.0 | mozilla public L{v} | 1.0 1.1 2.0
 mpl | 0.8 | mpl{v} licen[cs]ed?
 epl | 1.0 | eclipse public L{v} | 1.0 2.0
@@ -157,8 +159,8 @@ cc0 | 1.0 | creative commons (?:cc0|zero)
 creative-commons | 0.7 | creative commons L
 public-domain | 0.8 | (?:released|placed|dedicated) (?:in|into|to) the public domain
 public-domain | 0.6 | public domain
-proprietary | 0.8 | all rights reserved .*copyright
-proprietary | 0.8 | copyright .*all rights reserved
+proprietary | 0.8 | all rights reserved .*?copyright
+proprietary | 0.8 | copyright .*?all rights reserved
 proprietary | 0.9 | proprietary (?:and confidential|L)
 copyleft | 0.5 | copyleft L?
 spdx | 0.9 | spdx L identifier
@@ -213,6 +215,7 @@ def scan(docs: DataFrame) -> DataFrame:
     letters here, and gives no letter that occurs in a counted phrase.
     """
     rules = signatures()
+    open_ended = sorted({rule.first for rule in rules if ".*" in rule.pattern})
     starts = sorted({rule.first for rule in rules} | {phrase.split()[0] for phrase in PHRASES})
     rules_of = F.create_map(*[part for word in starts for part in (F.lit(word), F.array(*[
         F.struct(F.lit(r.pattern).alias("pattern"), F.lit(r.label).alias("label"),
@@ -249,7 +252,8 @@ def scan(docs: DataFrame) -> DataFrame:
             F.filter(F.transform("words", lambda word, i: F.struct(i.alias("start"), word.alias("word"))),
                      lambda at: at.word.isin(starts)),
             lambda at: F.struct(at.start.alias("start"), at.word.alias("word"), F.concat(
-                F.array_join(F.slice("words", at.start + 1, LONGEST), " "), F.lit(" ")).alias("window"))))
+                F.array_join(F.slice("words", at.start + 1, F.when(at.word.isin(open_ended), LONGEST).otherwise(SPAN)), " "),
+                F.lit(" ")).alias("window"))))
         .select(
             ROW, "n_words",
             F.filter(F.transform("places", lambda at: F.struct(

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import time
 
 import pytest
@@ -21,6 +22,31 @@ def test_licenses_by_priority_and_containment(spark):
     assert len(found[4].phrases) == len(found[4].licenses) == 3000
 
 
+def wording(rule):
+    """A text that a signature fits: of each choice the first, and what is optional in a group left out."""
+    text = re.sub(r"\(\?! \\d\)", "", rule.pattern[1:]).replace(".*?", "some names ").replace("[cs]", "c")
+    text = re.sub(r"^\(\?:[\w|]+\) ", rule.first + " ", text)
+    while (shorter := re.sub(r"\(\?:([^()|]*)[^()]*\)(\??)", lambda m: "" if m[2] else m[1], text)) != text:
+        text = shorter
+    return text.replace("?", "").strip()
+
+
+def test_an_example_of_every_signature_is_found(spark):
+    rules = licenses.signatures()
+    rows = [(i, wording(rule)) for i, rule in enumerate(rules)]
+    found = licenses.scan(spark.createDataFrame(rows, "id int, text string")).collect()
+    assert [wording(rules[r["__row"].id]) for r in found if not r.licenses] == []
+
+
+def test_long_wordings_are_found(spark):
+    rows = [(1, "Neither the name of the copyright holder nor the names of its contributors may be used to endorse products"),
+            (2, "Copyright (c) 1982, 1986, 1990, 1991, 1993 The Regents of the University of California. All rights reserved."),
+            (3, "GFDL 1.3"), (4, "Proprietary and confidential")]
+    found = licenses.scan(spark.createDataFrame(rows, "id int, text string")).collect()
+    assert {r["__row"].id: [d.label for d in r.licenses] for r in found} == {
+        1: ["bsd-3-clause"], 2: ["proprietary"], 3: ["gfdl-1.3"], 4: ["proprietary"]}
+
+
 def test_every_signature_starts_with_its_word():
     for rule in licenses.signatures():
         assert rule.first.isalnum()
