@@ -97,7 +97,7 @@ def _starts_of(*keys: np.ndarray) -> np.ndarray:
     return new
 
 
-UNIT = "anchor bigint, whole bigint, doc bigint, tie int, at bigint"
+UNIT = "anchor bigint, whole bigint, doc bigint, tie bigint, at bigint"
 
 
 def _found_units(docs: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def _found_units(docs: DataFrame) -> DataFrame:
         whole = np.where(copy, 0, whole)
         anchor = np.where(copy, doc * 1_000_003 + at, anchor)  # a copy can go to any task
         return pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (anchor, whole, doc, tie.astype(np.int32), at)], ["anchor", "whole", "doc", "tie", "at"])
+            [pa.array(x) for x in (anchor, whole, doc, tie, at)], ["anchor", "whole", "doc", "tie", "at"])
 
     def walk(batches):
         held, size = [], 0
@@ -159,7 +159,7 @@ def _sorted_out(found: DataFrame) -> DataFrame:
             [pa.array(doc[rows]), pa.array(tie[rows]), pa.array(at[rows]), pa.array(anchor[rows], mask=settled)],
             ["doc", "tie", "at", "anchor"])
 
-    return found.mapInArrow(walk, "doc bigint, tie int, at bigint, anchor bigint")
+    return found.mapInArrow(walk, "doc bigint, tie bigint, at bigint, anchor bigint")
 
 
 def maximal_repeats(texts: list[bytes], least: int):
@@ -234,10 +234,10 @@ def _repeats_of_contested(contested: DataFrame) -> DataFrame:
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
         columns = np.array(rows, np.int64).reshape(-1, 4).T
         return pa.RecordBatch.from_arrays(
-            [pa.array(columns[0]), pa.array(columns[1].astype(np.int32)), pa.array(columns[2]), pa.array(columns[3])],
+            [pa.array(columns[0]), pa.array(columns[1]), pa.array(columns[2]), pa.array(columns[3])],
             ["doc", "tie", "start", "stop"])
 
-    return contested.mapInArrow(walk, "doc bigint, tie int, start bigint, stop bigint")
+    return contested.mapInArrow(walk, "doc bigint, tie bigint, start bigint, stop bigint")
 
 
 def _cut_out(text: Column, places: Column) -> Column:
@@ -274,7 +274,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     texts = utf8(f"{ROW}.text")
     rows = packed(docs).select(
-        ROW, F.coalesce(f"{ROW}.doc_id", F.lit(2**63 - 1)).alias("doc"), F.hash(texts).alias("tie"), texts.alias("text"))
+        ROW, F.coalesce(f"{ROW}.doc_id", F.lit(2**63 - 1)).alias("doc"), F.xxhash64(texts).alias("tie"), texts.alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, size // PART_BYTES)
     found = _sorted_out(_found_units(rows).repartition(parts, "anchor"))

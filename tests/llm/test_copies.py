@@ -82,6 +82,13 @@ def test_repeats_equal_a_plain_search(spark, monkeypatch):
         rows + [(50, texts[0]), (50, texts[0])])
 
 
+def test_texts_without_ids_stay_apart(spark):
+    # Two different texts for which Spark's 32-bit hash is the same.
+    texts = [hashlib.sha512(n).hexdigest() for n in (b"85377", b"150072")]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id bigint, text string")
+    assert [r.n_removed for r in repeats.removal_report(docs).collect()] == [0, 0]
+
+
 def test_maximal_repeats_have_all_occurrences():
     made = random.Random(2)
     for _ in range(100):
