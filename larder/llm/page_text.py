@@ -46,6 +46,7 @@ TAG = re.compile(
     r"""<(?:!--(?P<comment>)|(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*+)"""
     r"""(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>|[!?/][^>]*+>)""")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+BESIDE = re.compile(r"\b(?:has|with|without|no)[-_]+[a-z]+")  # has-sidebar: says what is beside a container, not in it
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 
@@ -56,11 +57,14 @@ def _is_skipped(name: str, attributes: str) -> bool:
         return False
     if HIDDEN.search(attributes):
         return True
-    return any(not HINTS.isdisjoint(re.split(r"[^a-z]+", value.lower())) for value in NAMED.findall(attributes))
+    return any(not HINTS.isdisjoint(re.split(r"[^a-z]+", BESIDE.sub("", value.lower()))) for value in NAMED.findall(attributes))
 
 
-def lines_of(page: str) -> list[tuple[str, bool]]:
-    """The page's text lines in order, each with whether an article element holds it."""
+def lines_of(page: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int]]]:
+    """The page's text lines in order, each with whether an article element holds it, and the line ranges of containers.
+
+    An empty line stands for an element without text; markup between two texts makes none.
+    """
     lower = page.lower()
     if len(lower) != len(page):  # a few capitals have longer small forms
         lower = re.sub("[A-Z]+", lambda m: m[0].lower(), page)
@@ -72,11 +76,15 @@ def lines_of(page: str) -> list[tuple[str, bool]]:
         return last_close[name] >= at
 
     lines, parts, at, inside = [], [], 0, 0
-    skipped, depth = "", 0
+    skipped, depth, by_hint, articles = "", 0, False, 0
+    opened, containers, empty = [], [], False
 
-    def end_line() -> None:
-        lines.append((" ".join(html.unescape("".join(parts)).split()), inside > 0))
+    def end_line(gap: bool = False) -> bool:
+        text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
+        if text or gap:
+            lines.append((text, inside > 0))
+        return bool(text)
 
     # Up to the last ">" every tag that opens also ends, so no stretch is searched again and again: a quote
     # that isn't closed by then is a plain character.
@@ -95,6 +103,8 @@ def lines_of(page: str) -> list[tuple[str, bool]]:
         if not tag["close"] and name in RAW:
             at = lower.find(f"</{name}", at) if closes_later(name, at) else len(page)
             continue
+        if skipped and by_hint and not articles and not tag["close"] and name in ("article", "main"):
+            skipped = ""  # a wrapper of the whole article
         if skipped:
             if name == skipped:
                 depth += -1 if tag["close"] else 1
@@ -104,17 +114,24 @@ def lines_of(page: str) -> list[tuple[str, bool]]:
         if not tag["close"] and name not in VOID and _is_skipped(name, tag["attributes"]) and closes_later(name, at):
             end_line()
             lines.extend([("", False)] * (WINDOW * (name in SEPARATE)))
-            skipped, depth = name, 1
+            skipped, depth, by_hint, empty = name, 1, name not in SKIPPED, False
         elif name in SPACES:
             parts.append(" ")
         elif name not in INLINE:
-            end_line()
+            end_line(gap=bool(tag["close"]) and empty)
+            empty = not tag["close"]
+            if name in ("div", "section"):
+                if not tag["close"]:
+                    opened.append(len(lines))
+                elif opened:
+                    containers.append((opened.pop(), len(lines)))
             if name in ("article", "main"):
+                articles += not tag["close"]
                 inside = max(0, inside + (-1 if tag["close"] else 1))
     if not skipped:
         parts.append(page[at:])
     end_line()
-    return lines
+    return lines, containers + [(start, len(lines)) for start in opened]
 
 
 def text_blocks(lengths: list[int], surge: int) -> list[tuple[int, int]]:
@@ -136,7 +153,7 @@ def text_blocks(lengths: list[int], surge: int) -> list[tuple[int, int]]:
 
 def main_text(page: str) -> str:
     """The article of one page: its blocks in page order, joined by an empty line."""
-    lines = lines_of(page)
+    lines, containers = lines_of(page)
     if any(text and inside for text, inside in lines):
         lengths, surge = [len(text) * inside for text, inside in lines], 1
         ranges = text_blocks(lengths, surge)
@@ -145,7 +162,12 @@ def main_text(page: str) -> str:
         most = max((sum(lengths[i : i + WINDOW]) for i in range(len(lengths))), default=0)
         ranges = text_blocks(lengths, max(1, min(SURGE_CHARS, most)))
         heaviest = max((sum(lengths[a:b]) for a, b in ranges), default=0)
-        ranges = [(a, b) for a, b in ranges if 3 * sum(lengths[a:b]) >= heaviest]
+        heavy = [(a, b) for a, b in ranges if 3 * sum(lengths[a:b]) >= heaviest]
+        if heavy:  # what else stands in the smallest container of these belongs to the article too
+            first, stop = heavy[0][0], max(i for i in range(*heavy[-1]) if lengths[i]) + 1
+            around = [(b - a, a, b) for a, b in containers if a <= first and stop <= b]
+            _, low, high = min(around, default=(0, first, stop))
+            ranges = [(a, b) for a, b in ranges if (a, b) in heavy or low <= a < high]
     return "\n\n".join(lines[i][0] for a, b in ranges for i in range(a, b) if lengths[i])
 
 

@@ -71,6 +71,21 @@ def test_far_blocks_without_article_markup():
     assert len(found) == 5 and found[-1].endswith("4")
 
 
+def test_sections_in_their_own_containers():
+    long, short = "A long sentence. " * 55, "A short section. " * 15
+    for between in ("", "<aside>Read more</aside>"):
+        page = f"<div><div><p>{long}</p></div><div><p>{long}</p></div>{between}<div><p>{short}</p></div></div>"
+        assert page_text.main_text(page) == "\n\n".join([long.strip(), long.strip(), short.strip()])
+    assert page_text.main_text(f"<div><p>{long}</p></div><div><p>{short}</p></div>").endswith(short.strip())
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'><article><p>Text.</p></article></div>", "<article><div class='content has-sidebar'><p>Text.</p></div></article>",
+    "<div class='share page'><p>Top</p><article><p>Text.</p><div id='comments'><article>Nice!</article></div></article></div>"])
+def test_wrappers_of_an_article_are_read(page):
+    assert page_text.main_text(page) == "Text."
+
+
 @pytest.mark.parametrize("quote", ['"', "'"])
 def test_attributes_of_any_length(quote):
     image = f"<img src={quote}data:image/png;base64,{'iVBORw0K' * 2000}{quote}>"
