@@ -86,14 +86,15 @@ def stock_events(facts: Facts, sale_stage: str = SALE_TYPE) -> DataFrame:
             .unionByName(count_events(facts.counts)))
 
 
-def key_id() -> Column:
-    """A NULL-free struct identifying K (NULLs kept distinct from empty text).
+def key_id(columns: list[str] | None = None) -> Column:
+    """A NULL-free struct identifying K, or other ``columns`` (NULLs kept distinct from empty text).
 
     Equi-joins and semi-joins on it match a NULL key part with NULL, as the ledger's
     grouping does.
     """
-    return F.struct(*[F.coalesce(F.col(k), F.lit("")).alias(f"v{i}") for i, k in enumerate(KEY)],
-                    *[F.col(k).isNull().alias(f"n{i}") for i, k in enumerate(KEY)])
+    columns = columns or KEY
+    return F.struct(*[F.coalesce(F.col(k), F.lit("")).alias(f"v{i}") for i, k in enumerate(columns)],
+                    *[F.col(k).isNull().alias(f"n{i}") for i, k in enumerate(columns)])
 
 
 # ------------------------------------------------------------ running scan
@@ -292,14 +293,14 @@ def event_rows(facts: Facts, sale_stage: str = SALE_TYPE) -> DataFrame:
 def merge_event_rows(rows: DataFrame, by_day: bool = False, versions: Sequence[str] = ()) -> DataFrame:
     """Merge tagged event rows into stock events, partitioned for the scan that follows.
 
-    The rows are hash-partitioned once by K, or with ``by_day`` by K and day; merging receipts,
-    outflows and sales per instant is then a grouped sum within each partition, and the windows
-    need no further exchange.  Counts are not merged: they are grouped with their multiplicity
+    The rows are hash-partitioned once by location and batch, or with ``by_day`` by K and day; merging
+    receipts, outflows and sales per instant is then a grouped sum within each partition, and the
+    windows over K, or over the batches of one product name, need no further exchange.  Counts are not merged: they are grouped with their multiplicity
     and expanded again, so identical counts stay separate rows.  Rows that differ in a column of
     ``versions`` belong to different ledgers.
     """
     keys = _chunk_key_exprs(KEY) if by_day else {}
-    rows = rows.withColumns(keys).repartition(*keys) if by_day else rows.repartition(*KEY)
+    rows = rows.withColumns(keys).repartition(*keys) if by_day else rows.repartition("location_name", BATCH)
     is_count = F.col("_tag") == "count"
     grouped = (rows.withColumn("_count_amount", F.when(is_count, F.col("_amount")))
                .groupBy(*keys, *versions, "_tag", "location_name", "event_at", BATCH, "product_id",

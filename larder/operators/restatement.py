@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.operators.ledger import (events_until, event_rows, key_id, ledger_from_events, merge_event_rows,
                                      stock_ledger)
 from larder.operators.star import Facts
-from larder.operators.stock import Cutoff, first_cutoff, month_starts, stock_at_cutoffs
+from larder.operators.stock import GROUP, Cutoff, first_cutoff, last_balances, month_starts, stock_at_cutoffs
 
 PAIR = ["location_name", "product_name"]
 
@@ -27,23 +27,24 @@ def month_end_restatement(facts: Facts, first: Cutoff, last: Cutoff) -> DataFram
 
     since = F.greatest(F.coalesce(first_cutoff("event_at", "month"), start), start)
     until = F.least(F.trunc(F.to_date(F.col("loaded_at") - F.expr("interval 1 microsecond")), "month"), end)
-    missed = (rows.select(key_id().alias("_lot"), since.alias("_since"), until.alias("_until"))
+    missed = (rows.select(key_id(GROUP).alias("_lot"), since.alias("_since"), until.alias("_until"))
               .where(F.col("_since") <= F.col("_until")).distinct()
               .select("_lot", F.explode(F.sequence("_since", "_until", F.expr("interval 1 month"))).alias("_month")).distinct()
               .select("_lot", F.col("_month").cast("timestamp_ntz").alias("as_of")))
 
     seen = F.when(F.col("loaded_at") <= F.col("as_of"), F.array(F.lit(1), F.lit(-1))).otherwise(F.array(F.lit(-1)))
     versions = ["as_of", "sign"]   # 1: as reported, -1: as known now
-    lots = (rows.withColumn("_lot", key_id()).join(missed, "_lot").drop("_lot")
+    lots = (rows.withColumn("_lot", key_id(GROUP)).join(missed, "_lot").drop("_lot")
             .where(F.col("event_at").isNull() | (F.col("event_at") <= F.col("as_of")))
             .withColumn("sign", F.explode(seen)))
     balances = ledger_from_events(merge_event_rows(lots, versions=versions), latest=True, versions=versions)
-    changes = (balances.where(F.col("event_at").isNotNull() & F.col("current_stock").isNotNull())
+    changes = (last_balances(balances.where(F.col("event_at").isNotNull()), versions)
+               .where(F.col("current_stock").isNotNull())
                .groupBy("as_of", *[F.col(c).alias(f"_{c}") for c in PAIR])
                .agg(F.sum(F.col("current_stock") * F.col("sign")).alias("_units"), F.sum("sign").alias("_balances"))
                .withColumnRenamed("as_of", "_as_of"))
 
-    now = stock_at_cutoffs(stock_ledger(facts, until=last, with_next=True), months, "month")
+    now = stock_at_cutoffs(stock_ledger(facts, until=last), months, "month")
     same = (F.col("as_of") == F.col("_as_of")) & F.col("location_name").eqNullSafe(F.col("_location_name")) \
         & (F.col("product_name") == F.col("_product_name"))
     reported = F.when(F.col("balances") + F.col("_balances") > 0, F.coalesce("current_stock", F.lit(0)) + F.col("_units"))

@@ -8,6 +8,7 @@ takes a whole ledger, such as a stored one.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,13 +39,17 @@ def _filtered(ledger: DataFrame, location: str | None, product: str | None) -> D
     return ledger
 
 
+def last_balances(rows: DataFrame, versions: Sequence[str] = ()) -> DataFrame:
+    """The last ledger row per (location name, product name, batch), for each value of ``versions``."""
+    last = rows.groupBy(*GROUP, *versions).agg(F.max(_last_row_struct()).alias("_m"))
+    return last.select("location_name", BATCH, "product_name", F.col("_m.t").alias("event_at"),
+                       F.col("_m.s").alias("current_stock"), *versions)
+
+
 def batch_stock_as_of(ledger: DataFrame, as_of: Cutoff, location: str | None = None,
                       product: str | None = None) -> DataFrame:
     """Latest ledger row at or before ``as_of`` per (location name, product name, batch)."""
-    rows = _filtered(ledger, location, product).where(F.col("event_at") <= ts_literal(as_of))
-    last = rows.groupBy(*GROUP).agg(F.max(_last_row_struct()).alias("_m"))
-    return last.select("location_name", BATCH, "product_name",
-                       F.col("_m.t").alias("event_at"), F.col("_m.s").alias("current_stock"))
+    return last_balances(_filtered(ledger, location, product).where(F.col("event_at") <= ts_literal(as_of)))
 
 
 def stock_as_of(ledger: DataFrame, as_of: Cutoff, location: str | None = None,
@@ -89,17 +94,29 @@ def first_cutoff(time: str, step: str) -> F.Column:
     return F.when(F.col(time) > start.cast("timestamp_ntz"), after).otherwise(start)
 
 
-def stock_at_cutoffs(ledger_with_next: DataFrame, cutoffs: list[_dt.datetime], step: str) -> DataFrame:
+def settled(ledger: DataFrame) -> DataFrame:
+    """Ledger rows with a time, and as ``next_event_at`` the time from which another row counts.
+
+    Of a batch in one fridge the last row counts, as in :func:`batch_stock_as_of`, even if the batch
+    is listed under two products of one name and so has two balances.
+    """
+    order = [F.col("event_at"), event_kind("last_transition_type"),
+             *[F.col(c).asc_nulls_first() for c in ("last_transition_type", "stock_change", "product_id", "current_stock")]]
+    following = F.lead("event_at").over(Window.partitionBy(*GROUP).orderBy(*order))
+    return ledger.where(F.col("event_at").isNotNull()).withColumn("next_event_at", following)
+
+
+def stock_at_cutoffs(ledger: DataFrame, cutoffs: list[_dt.datetime], step: str) -> DataFrame:
     """Stock per (as_of, location name, product name) at 00:00 of every day or month in a row.
 
-    The last row of a key before a cutoff holds from there until the cutoff after the key's next
+    The last row of a batch before a cutoff holds from there until the cutoff after the batch's next
     row.  It adds its balance at the one and takes it away at the other, so the stock of all
     cutoffs is a running sum over the cutoffs of one location and product.  ``balances`` counts the
     known balances in a sum; without any, the stock is NULL.
     """
     first, last = (F.lit(c.date()) for c in (min(cutoffs), max(cutoffs)))
     holding = (
-        ledger_with_next.where(F.col("event_at").isNotNull())
+        settled(ledger)
         .withColumns({"_from": F.greatest(first_cutoff("event_at", step), first),
                       "_to": F.when(F.col("next_event_at").isNotNull(),
                              F.greatest(first_cutoff("next_event_at", step), first))})
@@ -140,16 +157,16 @@ def day_starts(start: Cutoff, end: Cutoff) -> list[_dt.datetime]:
     return [a + _dt.timedelta(days=i) for i in range((b - a).days + 1)]
 
 
-def stock_as_of_month_ends(ledger_with_next: DataFrame, first: Cutoff = "2023-02-01",
+def stock_as_of_month_ends(ledger: DataFrame, first: Cutoff = "2023-02-01",
                            last: Cutoff = "2025-01-01") -> DataFrame:
     """Stock per location and product at 00:00 on the first day of every month."""
-    return stock_at_cutoffs(ledger_with_next, month_starts(first, last), "month").select(
+    return stock_at_cutoffs(ledger, month_starts(first, last), "month").select(
         "as_of", "location_name", "product_name", "current_stock")
 
 
-def daily_stock(ledger_with_next: DataFrame, start: Cutoff, end: Cutoff) -> DataFrame:
+def daily_stock(ledger: DataFrame, start: Cutoff, end: Cutoff) -> DataFrame:
     """Stock per (snapshot_date, location name, product name) at 00:00 of each date."""
-    return stock_at_cutoffs(ledger_with_next, day_starts(start, end), "day").select(
+    return stock_at_cutoffs(ledger, day_starts(start, end), "day").select(
         F.to_date("as_of").alias("snapshot_date"), "location_name", "product_name",
         "current_stock")
 

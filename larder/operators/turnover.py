@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.columns import SOLD_TYPE, month_start
+from larder.operators.stock import settled
 
 
 def _first_midnight(time: str) -> F.Column:
@@ -14,14 +15,14 @@ def _first_midnight(time: str) -> F.Column:
     return F.when(F.col(time) > day.cast("timestamp_ntz"), F.date_add(day, 1)).otherwise(day)
 
 
-def stock_turnover_by_product_month(ledger_with_next: DataFrame) -> DataFrame:
+def stock_turnover_by_product_month(ledger: DataFrame) -> DataFrame:
     """Average units on hand at 00:00, units sold and their ratio, per product name and month.
 
-    A balance counts once for each midnight from its event to the key's next one, so the average
+    A balance counts once for each midnight from its event to the batch's next one, so the average
     needs the number of those midnights in a month and no table of days.  Months run from a
     product's first event to its last; the ratio is NULL unless the average is above zero.
     """
-    rows = ledger_with_next.where(F.col("event_at").isNotNull())
+    rows = settled(ledger)
     months = (rows.groupBy("product_name")
               .agg(month_start(F.min("event_at")).alias("_first"), month_start(F.max("event_at")).alias("_last")))
     each = lambda first, last: F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month")

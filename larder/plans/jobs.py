@@ -182,14 +182,14 @@ def stock_by_category_as_of(spark: SparkSession, root: str, as_of=AS_OF) -> Data
 
 def stock_as_of_month_ends(spark: SparkSession, root: str, first="2023-02-01",
                            last="2025-01-01") -> DataFrame:
-    return stock.stock_as_of_month_ends(_ledger(spark, root, until=last, with_next=True), first, last)
+    return stock.stock_as_of_month_ends(_ledger(spark, root, until=last), first, last)
 
 
 def daily_stock_snapshots(spark: SparkSession, root: str, start=SNAPSHOT_START,
                           end=SNAPSHOT_END) -> DataFrame:
     """Daily snapshots written partitioned by date and clustered by location, product."""
     wh = _warehouse(spark, "snapshots")
-    write_daily_snapshots(wh, _ledger(spark, root, until=end, with_next=True), start, end)
+    write_daily_snapshots(wh, _ledger(spark, root, until=end), start, end)
     return wh.read("stock_snapshots").select("snapshot_date", "location_name", "product_name",
                                              "current_stock")
 
@@ -266,7 +266,7 @@ def days_of_cover(spark: SparkSession, root: str, as_of=AS_OF, window_days: int
 
 def stock_turnover_by_product_month(spark: SparkSession, root: str) -> DataFrame:
     """Average units on hand against units sold, per product and month."""
-    return turnover.stock_turnover_by_product_month(_ledger(spark, root, with_next=True))
+    return turnover.stock_turnover_by_product_month(_ledger(spark, root))
 
 
 def stock_before_each_sale(spark: SparkSession, root: str) -> DataFrame:
