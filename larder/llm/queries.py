@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import licenses, mixing, near_duplicates, page_text, phrase_prints, pieces, quality_rules, quality_trees, repeats, toxicity
+from larder.llm import (licenses, mixing, near_duplicates, page_text, periodic_runs, personal_data, phrase_prints, pieces, quality_rules,
+                        quality_trees, repeats, toxicity, whitening)
 from larder.llm.common import ROW, in_fold, read_table, utf8
 
 PIECES = "piece_bpe_32k.model"
@@ -87,3 +88,37 @@ def edit_resemblance(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What stays of every document without the passages that stand earlier in the corpus."""
     return repeats.removal_report(read_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding whitened: a row for each of its first 16 components."""
+    found = whitening.whitened(read_table(spark, root, "embeddings").select("vec_id", "embedding"))
+    each = found.select("vec_id", "whitened", F.posexplode("whitened.components").alias("place", "value"))
+    return each.select(
+        "vec_id", (F.col("place") + 1).alias("component"), "whitened.n", "whitened.deviation", F.col("value").alias("whitened"),
+        F.get("whitened.explained", F.col("place")).alias("explained"), "whitened.identity_error")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """The personal data of every document: how much of each common kind, and where everything stands."""
+    docs = read_table(spark, root, "documents").select("doc_id", personal_data.found(F.col("text")).alias("found"))
+    common = personal_data.KINDS[:4]
+    count = lambda kind: F.size(F.filter("found", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
+    return docs.select(
+        "doc_id", *map(count, common), F.sha2(listed(F.filter("found", lambda span: span.kind.isin(*common))), 256).alias("base_sha256"),
+        listed("found").alias("spans"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """The periodic runs of documents: how many, the longest one, and digests of all and of the text without the repeats."""
+    found = docs.select("doc_id", periodic_runs.found(utf8()).alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(
+        run.length.alias("length"), (-run.start).alias("before"), (-run.period).alias("shorter"))))
+    lines = F.array_join(F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n"))), "")
+    most = found.withColumn("most", longest)
+    return most.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("most.before")).alias("start"), "most.length",
+        (-F.col("most.shorter")).alias("period"),
+        F.floor(1000 * F.col("most.length") / -F.col("most.shorter")).alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
