@@ -1,21 +1,28 @@
 """Mixing sources to target weights by Pfair scheduling.
 
-Each source's documents form blocks of about ``block_chars`` characters.  With target weight w, block
-j (from 0) may run no earlier than slot floor(j / w) and must run before slot ceil((j + 1) / w).
-Earliest deadline first then fills every slot, so in any prefix of the mix each source is less than
-one block away from its weight.  The weights are multiples of one part in ``slots``; the schedule
-therefore repeats, and one period of it, a small table, places every block of any corpus.
+Each source's text is dealt out in half blocks of ``block_chars / 2`` characters, and its target weight gives every
+half block a release time and a deadline.  Where two streams meet, the one with the earlier deadline goes first.
+For two streams with weights a and b that order has a closed form: half block k of the first takes place
+ceil((k - 1/2) (a + b) / a) of both.  So the streams are joined in pairs, the lightest first, until one is left, and a
+document's slot follows from its own place by one formula for each fork on the way up.  No schedule is
+stored, weights are exact for any number of slots, and in any prefix of the mix each source is less than one block
+away from its weight: each fork adds half a half block at most, and less the further up it is.
+
+Sources of one weight form one stream and take turns in it.  That keeps the tree small however many sources there are:
+by default a source weighs its size to a power below one, in steps of a quarter of a doubling.  Weights may also be
+given by name; sources without one get the smallest given.
 
 All documents stay: once a source runs out, the others go on in the same order.  A NULL source is
-a source of its own, and sources beyond ``MAX_SOURCES`` (the smallest ones) share one place.
-NULL and empty texts count as one character.  An empty table gives an empty mix.
+a source of its own.  NULL and empty texts count as one character.  Repeated rows each have their place, and an empty
+table gives an empty mix.
 """
 
 from __future__ import annotations
 
 import heapq
 import json
-import math
+from collections.abc import Hashable
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,107 +31,107 @@ from larder.llm.common import ROW, packed, unpacked
 
 BLOCK_CHARS = 65_536
 CHUNKS, CHUNK_CHARS = 100_000, 2**22  # parts of sources: so many at most, beside one a source, and so long at least
-MAX_SOURCES = 5_000
-# Stream names: a source's own name follows "=", so it never equals one of these.
-OTHERS = "others"
-NONE = "none"
-
-
-def quotas(weights: dict[str, float], slots: int) -> dict[str, int]:
-    """Whole slots for each source, one at least, summing to ``slots``: largest remainders first."""
-    total = sum(weights.values())
-    exact = {s: w / total * slots for s, w in weights.items()}
-    share = {s: max(1, math.floor(x)) for s, x in exact.items()}
-    order = sorted(exact, key=lambda s: (share[s] - exact[s], s))
-    spare, i = slots - sum(share.values()), 0
-    while spare:
-        source = order[i % len(order)] if spare > 0 else order[-1 - i % len(order)]
-        if spare > 0 or share[source] > 1:
-            share[source] += 1 if spare > 0 else -1
-            spare += -1 if spare > 0 else 1
-        i += 1
-    return share
-
-
-def schedule(share: dict[str, int]) -> list[tuple[str, int, int, int, int]]:
-    """One period as (source, block, slot, release, deadline), earliest deadline first."""
-    slots = sum(share.values())
-    released: list[list[tuple[int, str, int]]] = [[] for _ in range(slots)]
-    for source, quota in share.items():
-        for j in range(quota):
-            released[j * slots // quota].append((-(-(j + 1) * slots // quota), source, j))
-    ready: list[tuple[int, str, int]] = []
-    period = []
-    for slot in range(slots):
-        for block in released[slot]:
-            heapq.heappush(ready, block)
-        deadline, source, j = heapq.heappop(ready)
-        period.append((source, j, slot, j * slots // share[source], deadline))
-    return period
-
-
-def tempered(sizes: dict[str, float], power: float = 0.5) -> dict[str, float]:
-    """Weights that lift small sources: each source's share of the text to a power below one."""
-    return {source: max(size, 1) ** power for source, size in sizes.items()}
+BUCKETS = 1_024  # parts of the sources of one weight
+POWER, LEVELS = 0.5, 4  # a source's weight: its size to this power, in so many steps a doubling
+UNIT = 2**60  # all weights together
+
+
+def forks(streams: dict[Hashable, Fraction]) -> dict[Hashable, list[tuple[int, int, bool]]]:
+    """For each stream the forks from it to the root: its side's weight, the other side's, and whether it is the first."""
+    total = sum(streams.values())
+    heap = [(max(1, round(weight * UNIT / total)), i, [name]) for i, (name, weight) in enumerate(streams.items())]
+    heapq.heapify(heap)
+    ways: dict[Hashable, list[tuple[int, int, bool]]] = {name: [] for name in streams}
+    while len(heap) > 1:
+        (a, _, first), (b, i, second) = heapq.heappop(heap), heapq.heappop(heap)
+        for name in first:
+            ways[name].append((a, b, True))
+        for name in second:
+            ways[name].append((b, a, False))
+        heapq.heappush(heap, (a + b, i, first + second))
+    return ways
+
+
+def slot_of(place: Column, way: Column) -> Column:
+    """The slot (from 0) of a stream's half block, given its place in the stream (from 0) and the stream's forks."""
+    wide = lambda column: column.cast("decimal(20,0)")
+
+    def joined(k: Column, fork: Column) -> Column:
+        reach = (2 * wide(k) + 1) * wide(wide(fork.own) + wide(fork.other))
+        ahead = F.when(fork.first, wide(fork.own) * 2 - 1).otherwise(F.lit(0))
+        return F.call_function("div", reach + ahead, wide(fork.own) * 2) - F.when(fork.first, 1).otherwise(0)
+
+    return F.aggregate(way, place.cast("bigint"), joined)
+
+
+def running_sums(rows: DataFrame, group: str, chunk: Column, order: Column, amount: Column) -> DataFrame:
+    """``rows`` with a column ``ahead``: the sum of ``amount`` over the rows of the same group before each row.
+
+    Each group is cut into chunks.  The sums of whole chunks are small data, and only within a chunk do rows
+    follow one another, so a group that holds most of the rows is still spread over many tasks.
+    """
+    cut = rows.withColumns({"chunk": chunk, "amount": amount, "order": order})
+    totals = cut.groupBy(group, "chunk").agg(F.sum("amount").alias("total"))
+    before = Window.partitionBy(group).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(group, "chunk", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("start"))
+    within = Window.partitionBy(group, "chunk").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
+    return (cut.withColumn("within", F.coalesce(F.sum("amount").over(within), F.lit(0)))
+            .join(starts, [group, "chunk"]).select(*rows.columns, (F.col("start") + F.col("within")).alias("ahead")))
+
+
+def _table(rows: DataFrame, values: list[dict], schema: str) -> DataFrame:
+    return rows.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(values)), f"array<struct<{schema}>>")))
+
+
+def streams_of(sources: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+    """Each source (name, size) with its share of the mix, its stream's forks, the stream's sources and its turn among them.
+
+    The driver sees a row for each weight: a few hundred at most by default, and no more than are given otherwise.
+    """
+    if weights:
+        if min(weights.values()) <= 0:
+            raise ValueError("weights must be above zero")
+        given = sorted(set(weights.values()))
+        named = _table(sources, [{"name": f"={s}", "level": given.index(w)} for s, w in weights.items()], "name:string,level:int")
+        leveled = sources.join(named, "name", "left").fillna(0, ["level"])
+        weight_of = lambda level: Fraction(given[level])
+    else:
+        leveled = sources.withColumn("level", F.round(F.log2("size") * POWER * LEVELS).cast("int"))
+        weight_of = lambda level: Fraction(2.0 ** (level / LEVELS))
+    counts = {row["level"]: row["count"] for row in leveled.groupBy("level").count().collect()}
+    total = sum(weight_of(level) * count for level, count in counts.items())
+    ways = forks({level: weight_of(level) * count for level, count in counts.items()})
+    streams = _table(sources, [
+        {"level": level, "turns": counts[level], "share": float(weight_of(level) / total),
+         "way": [{"own": own, "other": other, "first": first} for own, other, first in way]} for level, way in ways.items()],
+        "level:int,turns:bigint,share:double,way:array<struct<own:bigint,other:bigint,first:boolean>>")
+    turns = running_sums(leveled, "level", F.pmod(F.xxhash64("name"), F.lit(BUCKETS)), F.col("name"), F.lit(1).cast("bigint"))
+    return turns.join(streams, "level").select("name", "size", "share", "way", "turns", F.col("ahead").alias("turn"))
 
 
 def placed(rows: DataFrame, source: Column, chars: Column, order: Column, weights: dict[str, float] | None = None,
            block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``rows`` with a column ``place``: block, slot, release and deadline, and ``at`` within the source.
 
-    Numbering the characters of a source takes two levels: the source is cut into chunks by hash,
-    each chunk's total is small data, and only within a chunk do documents follow one another.  So
-    a source that holds most of the corpus is still spread over many tasks.
+    Slots, releases and deadlines count half blocks; a half block may run from its release on and before its deadline.
     """
-    stream = F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(NONE))
-    keyed = rows.select("*", F.struct(
-        stream.alias("source"), F.greatest(F.coalesce(chars, F.lit(0)), F.lit(1)).cast("bigint").alias("chars"),
-        order.alias("order")).alias("own"))
-    sizes = {
-        r["source"]: r["size"]
-        for r in keyed.groupBy("own.source").agg(F.sum("own.chars").alias("size"))
-        .orderBy(F.desc("size"), "source").limit(MAX_SOURCES).collect()
-    }
-    weights = {f"={s}": w for s, w in weights.items()} if weights else tempered(sizes)
-    if len(sizes) == MAX_SOURCES or not weights or set(sizes) - set(weights):
-        weights[OTHERS] = min(weights.values(), default=1.0)
-    share = quotas(weights, max(1_000, 10 * len(weights)))
-    slots = sum(share.values())
-
-    chunk_chars = max(CHUNK_CHARS, sum(sizes.values()) // CHUNKS)
-    spark = rows.sparkSession
-    table = lambda values, schema: spark.range(1).select(
-        F.inline(F.from_json(F.lit(json.dumps(values)), f"array<struct<{schema}>>")))
-    period = table([dict(zip(("source_", "turn", "slot", "release", "deadline"), row)) for row in schedule(share)],
-                   "source_:string,turn:bigint,slot:bigint,release:bigint,deadline:bigint")
-    streams = table([
-        {"name": s, "quota": q, "chunks": max(1, sizes.get(s, 0) // chunk_chars)} for s, q in share.items()],
-        "name:string,quota:bigint,chunks:bigint")
-    known = keyed.join(F.broadcast(streams), F.col("own.source") == F.col("name"), "left")
-    other = {"name": OTHERS, "quota": share.get(OTHERS, 1), "chunks": MAX_SOURCES}
-    stream_of = lambda field: F.coalesce(F.col(field), F.lit(other[field]))
-    cut = known.select(
-        *rows.columns, "own", stream_of("name").alias("stream"), stream_of("quota").alias("quota_"),
-        F.pmod(F.xxhash64("own.order"), stream_of("chunks")).alias("chunk"))
-
-    # A row for each chunk: CHUNKS + 2 * MAX_SOURCES at most, whatever the size of the corpus.
-    totals = cut.groupBy("stream", "chunk").agg(F.sum("own.chars").alias("total"))
-    before = Window.partitionBy("stream").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select(F.col("stream").alias("stream_"), F.col("chunk").alias("chunk_"),
-                           F.coalesce(F.sum("total").over(before), F.lit(0)).alias("start"))
-    within = Window.partitionBy("stream", "chunk").orderBy("own.order").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = (
-        cut.withColumn("ahead", F.coalesce(F.sum("own.chars").over(within), F.lit(0)))
-        .join(F.broadcast(starts), (F.col("stream") == F.col("stream_")) & (F.col("chunk") == F.col("chunk_")))
-        .withColumn("at", F.col("start") + F.col("ahead"))
-        .withColumn("block", F.floor(F.col("at") / block_chars))
-        .withColumn("round", F.floor(F.col("block") / F.col("quota_")))
-    )
-    turn = F.col("block") % F.col("quota_")
-    timed = numbered.join(F.broadcast(period), (F.col("stream") == F.col("source_")) & (turn == F.col("turn")))
-    later = lambda name: (F.col("round") * slots + F.col(name)).alias(name)
-    return timed.select(
-        *rows.columns, F.struct("block", later("slot"), later("release"), later("deadline"), "at").alias("place"))
+    name = F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit("none"))
+    keyed = rows.select(F.struct(*rows.columns).alias("row"), name.alias("name"), order.alias("own_order"),
+                        F.greatest(F.coalesce(chars, F.lit(0)), F.lit(1)).cast("bigint").alias("chars"))
+    sources = keyed.groupBy("name").agg(F.sum("chars").alias("size"))
+    streams = streams_of(sources, weights)
+    chunk_chars = F.greatest(F.lit(CHUNK_CHARS), F.floor(F.col("everything") / CHUNKS))
+    known = keyed.join(streams.crossJoin(F.broadcast(sources.agg(F.sum("size").alias("everything")))), "name")
+    chunk = F.pmod(F.xxhash64("own_order"), F.greatest(F.lit(1), F.floor(F.col("size") / chunk_chars)))
+    numbered = running_sums(known, "name", chunk, F.col("own_order"), F.col("chars"))
+    half = F.floor(F.col("ahead") * 2 / block_chars)
+    timed = numbered.withColumn("half", half)
+    return timed.select("row.*", F.struct(
+        F.floor(F.col("half") / 2).alias("block"),
+        slot_of(F.col("half") * F.col("turns") + F.col("turn"), F.col("way")).alias("slot"),
+        F.greatest(F.lit(0), F.floor((F.col("half") - 1) / F.col("share"))).alias("release"),
+        F.ceil((F.col("half") + 2) / F.col("share")).alias("deadline"),
+        F.col("ahead").alias("at")).alias("place"))
 
 
 def _order(doc_id: str, text: str) -> Column:

@@ -1,21 +1,68 @@
 """Mixing: every source keeps within one block of its weight, and no document is lost."""
 
+from fractions import Fraction
+
+import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from larder.llm import mixing
 
 
-@given(st.lists(st.floats(0.001, 100), min_size=1, max_size=12))
-def test_schedule_stays_within_one_block(weights):
-    share = mixing.quotas({str(i): w for i, w in enumerate(weights)}, 400)
-    assert sum(share.values()) == 400 and min(share.values()) >= 1
-    done = dict.fromkeys(share, 0)
-    for slot, (source, block, at, release, deadline) in enumerate(mixing.schedule(share)):
-        assert at == slot and release <= slot < deadline and block == done[source]
-        done[source] += 1
-        assert all(abs(done[s] - (slot + 1) * q / 400) < 1 for s, q in share.items())
+def plain_slot(place, way):
+    for own, other, first in way:
+        reach = (2 * place + 1) * (own + other)
+        place = -(-reach // (2 * own)) - 1 if first else reach // (2 * own)
+    return place
+
+
+@settings(max_examples=200)
+@given(st.lists(st.floats(1e-4, 100), min_size=1, max_size=12))
+def test_streams_fill_every_slot_and_stay_within_a_block(weights):
+    ways = mixing.forks({i: Fraction(w) for i, w in enumerate(weights)})
+    size = 3000
+    taken = np.full(size, -1)
+    for stream, way in ways.items():
+        place = 0
+        while (slot := plain_slot(place, way)) < size:
+            assert taken[slot] == -1
+            taken[slot], place = stream, place + 1
+    assert (taken >= 0).all()
+    for stream, weight in enumerate(weights):
+        ahead = np.cumsum(taken == stream) - weight / sum(weights) * (np.arange(size) + 1)
+        assert np.abs(ahead).max() < 2  # half blocks
+
+
+def _far(found, shares, block):
+    """How far any source gets from its share of the text in any prefix of the mix, in blocks."""
+    names, far = np.array([r.source for r in found]), {}
+    for source, share in shares.items():
+        ahead = np.cumsum(names == source) - share * (np.arange(len(names)) + 1)
+        far[source] = np.abs(ahead).max() / block
+    return far
+
+
+def test_many_sources_and_a_tiny_weight(spark):
+    # 20,000 small sources, one of half the mix and one of 0.0004 of it; a document is half a block.
+    weights = {"half": 0.5, "tiny": 0.0004, **{f"s{i}": 0.4996 / 20_000 for i in range(20_000)}}
+    docs = spark.range(50_000 + 40 + 40_000).selectExpr(
+        "id as doc_id", "'xxxxx' as text",
+        "case when id < 50000 then 'half' when id < 50040 then 'tiny' else concat('s', id % 20000) end as source")
+    found = mixing.mixing_plan(docs, weights, block_chars=10).orderBy("slot", "at").collect()
+    assert [r.slot for r in found[:80_000]] == list(range(80_000))  # no slot is empty or taken twice until a source runs out
+    assert all(r.release <= r.slot < r.deadline for r in found)
+    small = {f"s{i}": weights[f"s{i}"] for i in range(0, 20_000, 1999)}
+    far = _far(found[:80_000], {"half": 0.5, "tiny": 0.0004, **small}, 2)
+    assert max(far.values()) < 1, far
+
+
+def test_default_weights_lift_small_sources(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "'xxxxx' as text", "case when id % 100 = 0 then 'small' else 'large' end as source")
+    found = mixing.mixing_plan(docs, block_chars=10).orderBy("slot", "at").collect()
+    share = 1 / (1 + 99 ** mixing.POWER)
+    until = max(i for i, r in enumerate(found) if r.source == "small") + 1
+    assert 0.85 * share < 200 / until < 1.18 * share
 
 
 @pytest.mark.parametrize("weights", [None, {"a": 3, "b": 1}])
