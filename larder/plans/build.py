@@ -7,10 +7,9 @@ nothing is updated or deduplicated, so rows arriving late or at the mark's exact
 skipped (see the late-row audit).  The other eleven tables are replaced in full, each step
 reading the stored result of the step before.
 
-Every write commits atomically (:mod:`larder.sources.storage`).  A run that stops part-way
-can simply be started again: committed tables are complete, uncommitted segments are
-ignored, and re-running an incremental load appends nothing twice because its mark is
-read again from the committed target.
+Every write is complete or not there at all (:mod:`larder.sources.storage`).  A run that stops part-way
+can simply be started again: what it left unfinished is passed over, and re-running an incremental load
+appends nothing twice because its mark is read again from the stored target.
 """
 
 from __future__ import annotations

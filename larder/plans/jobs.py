@@ -17,7 +17,7 @@ from larder.operators import staging as stg
 from larder.operators.star import build_dims, build_facts
 from larder.plans import build as builder
 from larder.plans.model import Model, load_model
-from larder.plans.snapshots import write_daily_snapshots
+from larder.plans.snapshots import read_daily_snapshots, write_daily_snapshots
 from larder.sources.raw import read_raw
 from larder.sources.storage import Warehouse, shared_work_dir
 
@@ -190,8 +190,7 @@ def daily_stock_snapshots(spark: SparkSession, root: str, start=SNAPSHOT_START,
     """Daily snapshots written partitioned by date and clustered by location, product."""
     wh = _warehouse(spark, "snapshots")
     write_daily_snapshots(wh, _ledger(spark, root, until=end), start, end)
-    return wh.read("stock_snapshots").select("snapshot_date", "location_name", "product_name",
-                                             "current_stock")
+    return read_daily_snapshots(wh)
 
 
 def stock_validity_intervals(spark: SparkSession, root: str) -> DataFrame:

@@ -1,11 +1,8 @@
 """Keep a stored ledger current by recomputing only the keys that new rows touch.
 
-The stored ledger is partitioned by the production week of each key's batch, and within a week by
-a hash of the key K = (location name, batch, product id).  A batch lives for days, so new rows touch
-the partitions of recent weeks and leave the others alone.  The ledger of the touched keys is
-recomputed from all their events, and only the partitions holding them are rewritten (untouched keys
-there are carried over unchanged).  The rewrite is one atomic commit, so readers see either the old
-or the new ledger, never a mix.
+A key is K = (location name, batch, product id).  New rows change the balances of their own keys only, so an update
+computes the ledger of these keys from all their events and appends it.  Readers take each key's rows from
+the last load that holds it: other keys keep their stored rows, and the ledger is readable throughout.
 """
 
 from __future__ import annotations
@@ -13,76 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.joins import left_lookup
-from larder.operators.ledger import KEY, LEDGER_COLUMNS, event_rows, key_id, ledger_from_events, merge_event_rows
-from larder.operators.staging import BATCH
+from larder.operators.ledger import KEY, LEDGER_COLUMNS, event_rows, key_id, ledger_from_events, merge_event_rows, stock_ledger
 from larder.operators.star import Facts
 from larder.sources.storage import Warehouse
 
 LEDGER_TABLE = "stock_ledger"
-BUCKETS_PER_WEEK = 1   # a large deployment raises it, so that one bucket holds about a gigabyte
-PLACE = "_bucket"
-NO_PRODUCT = -1
-STORED_COLUMNS = [*LEDGER_COLUMNS, "prior_stock", PLACE]
 
 
-def placed(events: DataFrame, batches: DataFrame, buckets: int = BUCKETS_PER_WEEK) -> DataFrame:
-    """Event rows with the bucket that stores their key; rows without a product, which no ledger has, share one."""
-    made = batches.groupBy(F.col(BATCH).alias("_b")).agg(F.max("production_date").alias("_made"))
-    week = F.floor(F.coalesce(F.unix_date("_made"), F.lit(0)) / 7).cast("int")
-    bucket = week * buckets + F.pmod(F.xxhash64(*KEY), F.lit(buckets)).cast("int")
-    return (left_lookup(events, made, BATCH, "_b", salt=["event_at", "location_name"])
-            .withColumn(PLACE, F.when(F.col("product_name").isNull(), NO_PRODUCT).otherwise(bucket)).drop("_made"))
-
-
-def touched_keys(events: DataFrame) -> DataFrame:
-    """The ledger keys of some placed event rows with their buckets, checkpointed for reuse."""
-    return events.where(F.col(PLACE) != NO_PRODUCT).select(key_id().alias("_kid"), PLACE).distinct().checkpoint()
-
-
-def touched_buckets(touched: DataFrame) -> list[int]:
-    """Buckets of the touched keys: at most the weeks on record times the buckets of a week."""
-    return sorted(r[0] for r in touched.select(PLACE).distinct().collect())
-
-
-def ledger_of(events: DataFrame) -> DataFrame:
-    """The ledger of placed event rows, as it is stored."""
-    rows = merge_event_rows(events, versions=[PLACE])
-    return ledger_from_events(rows, with_prior=True, versions=[PLACE]).select(*STORED_COLUMNS)
-
-
-def write_ledger(wh: Warehouse, facts: Facts, batches: DataFrame, buckets: int = BUCKETS_PER_WEEK,
-                 table: str = LEDGER_TABLE) -> None:
+def write_ledger(wh: Warehouse, facts: Facts, table: str = LEDGER_TABLE) -> None:
     """Store the full ledger."""
-    wh.overwrite(table, ledger_of(placed(event_rows(facts), batches, buckets)), partition_by=PLACE)
-
-
-def replace_keys(wh: Warehouse, recomputed: DataFrame, touched: DataFrame, parts: list[int],
-                 table: str = LEDGER_TABLE) -> None:
-    """Swap the stored ledger rows of the touched keys for ``recomputed`` ones.
-
-    Only the buckets in ``parts`` are rewritten; their untouched keys are carried over.
-    """
-    if not wh.exists(table):
-        wh.overwrite(table, recomputed, partition_by=PLACE)
-        return
-    kept = (wh.read(table, partitions=parts).withColumn("_kid", key_id())
-            .join(touched.select("_kid"), on="_kid", how="left_anti").drop("_kid"))
-    wh.replace_partitions(table, kept.select(*STORED_COLUMNS).unionByName(recomputed),
-                          partition_by=PLACE, partitions=parts)
-
+    wh.overwrite(table, stock_ledger(facts))
 
-def update_ledger(wh: Warehouse, facts: Facts, new_facts: Facts, batches: DataFrame,
-                  buckets: int = BUCKETS_PER_WEEK, table: str = LEDGER_TABLE) -> DataFrame:
-    """Recompute the keys touched by ``new_facts`` (rows already included in ``facts``).
 
-    Returns the touched keys with their buckets.
-    """
-    touched = touched_keys(placed(event_rows(new_facts), batches, buckets))
-    events = event_rows(facts).withColumn("_kid", key_id()).join(touched, on="_kid").drop("_kid")
-    replace_keys(wh, ledger_of(events), touched, touched_buckets(touched), table)
-    return touched
+def update_ledger(wh: Warehouse, facts: Facts, new_facts: Facts, table: str = LEDGER_TABLE) -> None:
+    """Store the ledger of the keys touched by ``new_facts``, whose rows ``facts`` already include."""
+    named = lambda rows: rows.where(F.col("product_name").isNotNull()).withColumn("_kid", key_id())
+    touched = named(event_rows(new_facts)).select("_kid").distinct()
+    events = named(event_rows(facts)).join(touched, "_kid", "left_semi").drop("_kid")
+    wh.append(table, ledger_from_events(merge_event_rows(events)))
 
 
 def read_ledger(wh: Warehouse, table: str = LEDGER_TABLE) -> DataFrame:
-    return wh.read(table).select(*LEDGER_COLUMNS)
+    return wh.read_newest(table, KEY).select(*LEDGER_COLUMNS)

@@ -3,7 +3,7 @@
 A snapshot row is the stock of a product at a location at 00:00 of a date.  Queries for a
 date read one partition.  After new or late raw rows arrive, :func:`refresh_daily_snapshots`
 recomputes the range in one pass, finds the dates whose rows differ from the stored ones,
-and replaces only those partitions; unchanged dates keep their files.
+and stores only those dates anew; the others keep their files.
 """
 
 from __future__ import annotations
@@ -16,37 +16,39 @@ from larder.sources.storage import Warehouse
 
 SNAPSHOT_TABLE = "stock_snapshots"
 SNAPSHOT_COLUMNS = ["snapshot_date", "location_name", "product_name", "current_stock"]
-_CLUSTER = ["location_name", "product_name"]
+_SCHEMA = "snapshot_date date, location_name string, product_name string, current_stock bigint"
+_LAYOUT = {"partition_by": "snapshot_date", "sort_within": ["location_name", "product_name"]}
 
 
 def write_daily_snapshots(wh: Warehouse, ledger: DataFrame, start: Cutoff, end: Cutoff,
                           table: str = SNAPSHOT_TABLE) -> None:
-    """Replace the snapshot table with the dates ``start``..``end``, from a ledger with next event times."""
-    wh.overwrite(table, daily_stock(ledger, start, end).select(*SNAPSHOT_COLUMNS),
-                 partition_by="snapshot_date", sort_within=_CLUSTER)
+    """Replace the snapshot table with the dates ``start``..``end``."""
+    wh.overwrite(table, daily_stock(ledger, start, end).select(*SNAPSHOT_COLUMNS), **_LAYOUT)
+
+
+def read_daily_snapshots(wh: Warehouse, table: str = SNAPSHOT_TABLE) -> DataFrame:
+    """The stored snapshots, each date as last stored."""
+    return wh.read_newest(table, ["snapshot_date"], _SCHEMA).select(*SNAPSHOT_COLUMNS)
 
 
 def changed_dates(old: DataFrame, new: DataFrame) -> DataFrame:
     """Snapshot dates whose multiset of rows differs between ``old`` and ``new``."""
-    o, n = old.select(*SNAPSHOT_COLUMNS), new.select(*SNAPSHOT_COLUMNS)
-    return (n.exceptAll(o).unionByName(o.exceptAll(n)).select("snapshot_date").distinct())
+    return new.exceptAll(old).unionByName(old.exceptAll(new)).select("snapshot_date").distinct()
 
 
 def refresh_daily_snapshots(wh: Warehouse, ledger: DataFrame, start: Cutoff, end: Cutoff,
                             table: str = SNAPSHOT_TABLE) -> DataFrame:
-    """Rewrite only the date partitions whose rows change; returns the changed dates.
+    """Store only the dates whose rows change; returns these dates.
 
     The new snapshots are computed once and kept, since the comparison and the write both read them.
     """
     if not wh.exists(table):
         write_daily_snapshots(wh, ledger, start, end, table)
-        return wh.read(table).select("snapshot_date").distinct()
+        return read_daily_snapshots(wh, table).select("snapshot_date").distinct()
     new = daily_stock(ledger, start, end).select(*SNAPSHOT_COLUMNS).checkpoint()
-    dates = changed_dates(wh.read(table), new).checkpoint()
-    # At most one value per date of the requested range, so it is safe to list.
-    changed = sorted(r[0] for r in dates.collect())
-    if changed:
-        rows = new.join(F.broadcast(dates), on="snapshot_date", how="left_semi")
-        wh.replace_partitions(table, rows, partition_by="snapshot_date", sort_within=_CLUSTER,
-                              partitions=[d.isoformat() for d in changed])
+    dates = changed_dates(read_daily_snapshots(wh, table), new).checkpoint()
+    if not dates.join(new, "snapshot_date", "left_anti").isEmpty():  # a date without any row left has no folder to store
+        wh.overwrite(table, new, **_LAYOUT)
+    elif not dates.isEmpty():
+        wh.append(table, new.join(F.broadcast(dates), "snapshot_date", "left_semi"), **_LAYOUT)  # one row a date
     return dates

@@ -1,54 +1,40 @@
 """Load staged order lines as an upsert (merge) on the line key.
 
-A re-sent line replaces its earlier version instead of being appended again.  Per key the
+A re-sent line replaces its earlier version instead of being counted again.  Per key the
 version with the latest load time wins, then the latest event time, then the larger
 amount (NULL lowest); remaining ties are identical rows.  Lines without a key are not
-loaded.  The target is partitioned into hash buckets of the key, and a merge rewrites only
-the buckets its source rows fall into, in one atomic commit.  Choosing the winner is a
-``max`` over a version struct, aggregated map-side, so a key sent many times is cheap.
+loaded.  A merge looks up the stored versions of its own keys and stores only the lines that are new or win
+over them, so it costs what its source costs and not what the table holds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.staging import BATCH
 from larder.sources.storage import Warehouse
 
 ORDER_COLUMNS = ["primary_key", "order_id", BATCH, "location_id", "created_at", "amount"]
-DEFAULT_BUCKETS = 64
 
 
-def _bucket(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def _version(columns: list[str]) -> F.Column:
+    """What decides between two rows of one key."""
+    first = ["loaded_at", "created_at", "amount"]
+    return F.struct(*first, *[c for c in columns if c not in first])
 
 
-def _winners(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    version = F.struct(F.col("loaded_at").alias("_l"), F.col("created_at").alias("_c"),
-                       F.col("amount").alias("_a"), *[F.col(c) for c in columns if c != key])
-    best = rows.groupBy(key).agg(F.max(version).alias("_v"))
-    return best.select(key, *[F.col(f"_v.{c}").alias(c) for c in columns if c != key],
-                       F.col("_v._l").alias("loaded_at"))
-
-
-def merge_by_key(wh: Warehouse, table: str, source: DataFrame, key: str = "primary_key",
-                 columns: list[str] | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_by_key(wh: Warehouse, table: str, source: DataFrame, key: str = "primary_key", columns: list[str] | None = None) -> None:
     """Merge ``source`` (``columns`` plus ``loaded_at``) into ``table`` on ``key``."""
     columns = columns or ORDER_COLUMNS
-    src = source.where(F.col(key).isNotNull()).select(*columns, "loaded_at")
-    src = src.withColumn("_bucket", _bucket(key, buckets))
-    if not wh.exists(table):
-        out = _winners(src, key, columns).withColumn("_bucket", _bucket(key, buckets))
-        wh.overwrite(table, out.select(*columns, "loaded_at", "_bucket"), partition_by="_bucket")
-        return
-    hit = src.select("_bucket").distinct()
-    stored = wh.read(table).join(F.broadcast(hit), on="_bucket", how="left_semi")
-    merged = _winners(stored.select(*columns, "loaded_at").unionByName(src.drop("_bucket")),
-                      key, columns)
-    wh.replace_partitions(table, merged.withColumn("_bucket", _bucket(key, buckets))
-                          .select(*columns, "loaded_at", "_bucket"), partition_by="_bucket")
-
-
-def read_merged(wh: Warehouse, table: str, columns: list[str] | None = None) -> DataFrame:
-    return wh.read(table).select(*(columns or ORDER_COLUMNS))
+    rows = source.where(F.col(key).isNotNull()).select(*columns, "loaded_at").withColumn("_version", _version(columns))
+    best = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_version")))).where("_rank = 1")
+    if wh.exists(table):
+        stored = wh.read_newest(table, [key]).select(F.col(key).alias("_key"), _version(columns).alias("_stored"))
+        best = (best.join(stored, F.col(key) == F.col("_key"), "left")
+                .where(F.col("_stored").isNull() | (F.col("_version") > F.col("_stored"))))
+    wh.append(table, best.select(*columns, "loaded_at"))
+
+
+def read_merged(wh: Warehouse, table: str, key: str = "primary_key", columns: list[str] | None = None) -> DataFrame:
+    return wh.read_newest(table, [key]).select(*(columns or ORDER_COLUMNS))

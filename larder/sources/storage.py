@@ -1,37 +1,21 @@
-"""Table storage on plain Parquet with atomic commits.
+"""Stored tables as plain Parquet: one folder for each load, complete once Spark has written its ``_SUCCESS`` file.
 
-A stored table is a folder of immutable *segments*, each written by one Spark job, plus a
-``_commits`` folder of empty marker files.  A segment becomes part of the table only when
-its marker is created, so readers and restarted jobs never see a half-written segment:
+``<root>/<table>/version=<v>/load=<n>`` holds what one Spark job wrote.  Replacing a table starts a new version;
+appending adds a load to the newest one.  Readers take the complete loads of the newest version, so they see
+a replacement or an append as a whole or not at all, and what a crashed job left behind is passed over.  Nothing is
+deleted or written twice: older versions stay until their owner removes them.
 
-* ``<n>.base``   the segment replaces the whole table;
-* ``<n>.delta``  the segment is appended to the table;
-* ``<n>.parts``  the segment replaces exactly the partitions it contains (tables written
-  with ``partition_by``); other partitions keep their stored files.
-
-A marker may carry a tag (``<n>.delta.<tag>``): a write with a tag that is already
-committed is skipped, which makes replayed streaming micro-batches idempotent.
-
-Commit numbers only grow and markers are created with ``overwrite=False``, so two writers
-racing for the same number cannot both win.  Files are reached through the Hadoop
-``FileSystem`` of the session, so the same code runs on local disk, HDFS or object stores.
-Superseded segments stay on disk until a caller removes them.
+Tables whose rows are renewed by key (or by day) are appended too.  :meth:`Warehouse.read_newest` gives, for each key,
+the rows of the last load that holds it.
 """
 
 from __future__ import annotations
 
-import json
-import re
 import tempfile
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-_MARKER = re.compile(r"^(\d{8})\.(base|delta|parts)(?:\.([A-Za-z0-9_-]+))?$")
 
 
 def shared_work_dir(spark: SparkSession, prefix: str) -> str:
@@ -50,244 +34,84 @@ def shared_work_dir(spark: SparkSession, prefix: str) -> str:
     return f"{base.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
-class _FS:
-    """The few Hadoop FileSystem calls the table store needs."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def exists(self, path: str) -> bool:
-        return self._fs.exists(self._Path(path))
-
-    def list_names(self, path: str) -> list[str]:
-        p = self._Path(path)
-        if not self._fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in self._fs.listStatus(p)]
-
-    def create_marker(self, path: str) -> bool:
-        """Create an empty file; False when it already exists."""
-        try:
-            self._fs.create(self._Path(path), False).close()
-            return True
-        except Exception as exc:
-            if "exist" in str(exc).lower():
-                return False
-            raise
-
-    def mkdirs(self, path: str) -> None:
-        self._fs.mkdirs(self._Path(path))
-
-    def write_text(self, path: str, text: str) -> None:
-        out = self._fs.create(self._Path(path))
-        out.write(bytearray(text.encode()))
-        out.close()
-
-    def read_text(self, path: str) -> str:
-        source = self._fs.open(self._Path(path))
-        try:
-            return bytes(source.readAllBytes()).decode()
-        finally:
-            source.close()
-
-
-@dataclass
-class _State:
-    """Which segments (and, for partitioned tables, which partition folders) are live."""
-
-    segments: list[str] = field(default_factory=list)
-    parts: dict[str, list[str]] = field(default_factory=dict)
-    last: int = 0
-    partitioned: bool = False
-    tags: set = field(default_factory=set)
-
-
 class Warehouse:
-    """A folder of stored tables with atomic overwrite, append and partition replace.
-
-    ``listener(table, phase)`` is called with phase ``'written'`` after a segment's data is
-    written and ``'committed'`` after its marker exists; job runners use it for progress.
-    """
+    """A folder of stored tables.  Each table has one writer at a time."""
 
-    def __init__(self, spark: SparkSession, root: str,
-                 listener: Callable[[str, str], None] | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.listener = listener
-        self._fs = _FS(spark, self.root)
-        self._listed: dict[str, dict[str, bool]] = {}
         if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
             spark.sparkContext.setCheckpointDir(f"{self.root}/_checkpoints")
 
-    # ----------------------------------------------------------------- paths
-    def _table(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _folders(self, name: str, inside: str = "") -> list[tuple[int, str]]:
+        """(version, load) of the load folders, or of those that hold a file called ``inside``."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/version=*/load=*{inside}")
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        parts = [str(status.getPath()).removesuffix(inside).split("/")[-2:] for status in found or []]
+        return sorted((int(version.split("=")[1]), load.split("=")[1]) for version, load in parts)
 
-    def _notify(self, name: str, phase: str) -> None:
-        if self.listener is not None:
-            self.listener(name, phase)
+    def loads(self, name: str) -> list[str]:
+        """The folders that make up the table now, oldest first."""
+        complete = self._folders(name, "/_SUCCESS")
+        return [f"{self.root}/{name}/version={v}/load={n}" for v, n in complete if v == complete[-1][0]]
 
-    # ----------------------------------------------------------------- state
-    def _state(self, name: str) -> _State:
-        table = self._table(name)
-        commits = sorted((m.group(1), m.group(2), m.group(3)) for m in
-                         (_MARKER.match(n) for n in self._fs.list_names(f"{table}/_commits"))
-                         if m)
-        state = _State(tags={tag for _, _, tag in commits if tag})
-        # What was committed before the last full segment no longer counts.
-        start = max((i for i, (_, kind, _) in enumerate(commits) if kind == "base"), default=0)
-        for number, kind, _ in commits[start:]:
-            seg = f"{table}/seg-{number}"
-            state.last = int(number)
-            state.segments.append(seg)
-            for part, filled in self._partitions(seg).items():
-                state.partitioned = True
-                if kind == "parts":
-                    state.parts.pop(part, None)
-                if filled:
-                    state.parts.setdefault(part, []).append(f"{seg}/{part}")
-        return state
+    def exists(self, name: str) -> bool:
+        return bool(self.loads(name))
 
-    def _partitions(self, segment: str) -> dict[str, bool]:
-        """The partition folders of a committed segment, and whether they hold rows.
+    def read(self, name: str, schema: str | None = None, numbered: bool = False) -> DataFrame:
+        """The table; a column that a later load added is NULL in the older rows.
 
-        A committed segment never changes, so each is listed once.
+        ``schema`` is needed only for a partitioned table that may have no rows.  ``numbered`` keeps the column ``load``.
         """
-        if segment not in self._listed:
-            names = [n for n in self._fs.list_names(segment) if "=" in n]
-            self._listed[segment] = {n: self._has_data(f"{segment}/{n}") for n in names}
-        return self._listed[segment]
-
-    def _has_data(self, folder: str) -> bool:
-        return any(not n.startswith(("_", ".")) for n in self._fs.list_names(folder))
+        loads = self.loads(name)
+        if not loads:
+            raise FileNotFoundError(f"table {name!r} has no complete load under {self.root}")
+        reader = self.spark.read.option("basePath", loads[0].rsplit("/", 1)[0]).option("mergeSchema", len(loads) > 1)
+        rows = (reader.schema(schema) if schema else reader).parquet(*loads)
+        return rows if numbered else rows.drop("load")
 
-    def exists(self, name: str) -> bool:
-        return self._state(name).last > 0
+    def read_newest(self, name: str, keys: list[str], schema: str | None = None) -> DataFrame:
+        """For each value of ``keys`` the rows of the last load that holds it.
 
-    def read(self, name: str, partitions: list | None = None) -> DataFrame:
-        """The table as of its latest commit.
-
-        For a partitioned table, ``partitions`` limits the read to those partition values
-        (only their folders are listed and scanned).
+        Only the keys of the later loads are compared, not the whole table with itself.
         """
-        state = self._state(name)
-        empty = False
-        if partitions is not None and state.partitioned and state.parts:
-            column = next(iter(state.parts)).split("=", 1)[0]
-            wanted = {f"{column}={v}" for v in partitions}
-            kept = {p: d for p, d in state.parts.items() if p in wanted}
-            if not kept:
-                # Keep one folder to know the schema; the filter below empties it.
-                kept, empty = dict([next(iter(state.parts.items()))]), True
-            state.parts = kept
-        if state.last == 0:
-            raise FileNotFoundError(f"table {name!r} has no committed data under {self.root}")
-        # One job writes a segment with one schema; segments are unioned by name below, so
-        # a column added by a later append reads as NULL in older rows.
-        reader = self.spark.read
-        if not state.partitioned:
-            # A partitioned write without rows leaves no file, and so no schema but the stored one.
-            frames = [reader.parquet(seg) for seg in state.segments if self._has_data(seg)]
-        else:
-            by_segment: dict[str, list[str]] = {}
-            for dirs in state.parts.values():
-                for d in dirs:
-                    by_segment.setdefault(d.rsplit("/", 1)[0], []).append(d)
-            frames = [reader.option("basePath", seg).parquet(*sorted(dirs))
-                      for seg, dirs in sorted(by_segment.items())]
-        if not frames:
-            schema = self._fs.read_text(f"{self._table(name)}/_schemas/{state.last:08d}.json")
-            frames = [self.spark.createDataFrame([], StructType.fromJson(json.loads(schema)))]
-        out = frames[0]
-        for frame in frames[1:]:
-            out = out.unionByName(frame, allowMissingColumns=True)
-        return out.where(F.lit(False)) if empty else out
+        loads = self.loads(name)
+        if len(loads) < 2:
+            return self.read(name, schema)
+        rows = self.read(name, schema and f"{schema}, load string", numbered=True)
+        renewed = (rows.where(F.col("load") > F.lit(loads[0].rsplit("=", 1)[1]).cast(rows.schema["load"].dataType))
+                   .groupBy(*[F.col(key).alias(f"_{key}") for key in keys]).agg(F.max("load").alias("_load")))
+        same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+        return (rows.join(renewed, same, "left").where(F.col("_load").isNull() | (F.col("_load") == F.col("load")))
+                .select(*[c for c in rows.columns if c != "load"]))
 
     def high_water_mark(self, name: str, column: str):
         """Largest value of ``column`` in the stored table; None if empty or absent."""
-        if not self.exists(name):
-            return None
-        return self.read(name).agg(F.max(column)).first()[0]
-
-    # ---------------------------------------------------------------- writes
-    def has_tag(self, name: str, tag: str) -> bool:
-        """Whether a write tagged ``tag`` is committed to the table."""
-        return tag in self._state(name).tags
+        return self.read(name).agg(F.max(column)).first()[0] if self.exists(name) else None
 
-    def _write(self, name: str, df: DataFrame, kind: str,
-               partition_by: str | None = None, sort_within: list[str] | None = None,
-               tag: str | None = None, cleared: list | None = None) -> bool:
-        table = self._table(name)
-        state = self._state(name)
-        if tag is not None and tag in state.tags:
-            return False
-        taken = {int(n[4:]) for n in self._fs.list_names(table) if n.startswith("seg-")}
-        number = max([state.last, *taken]) + 1
-        seg = f"{table}/seg-{number:08d}"
-        writer_df = df
-        if partition_by is not None:
+    def _write(self, rows: DataFrame, folder: str, partition_by: str | None, sort_within: list[str] | None) -> None:
+        if partition_by:
             # Rows of one partition together, but a large partition in several tasks and files.
-            writer_df = writer_df.hint("rebalance", F.col(partition_by))
+            rows = rows.hint("rebalance", F.col(partition_by))
         if sort_within:
-            writer_df = writer_df.sortWithinPartitions(*sort_within)
-        writer = writer_df.write.mode("error")
-        if partition_by is not None:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(seg)
-        for value in cleared or []:
-            if not self._fs.exists(f"{seg}/{partition_by}={value}"):
-                self._fs.mkdirs(f"{seg}/{partition_by}={value}")
-        self._fs.write_text(f"{table}/_schemas/{number:08d}.json", df.schema.json())
-        self._notify(name, "written")
-        self._fs.mkdirs(f"{table}/_commits")
-        marker = f"{number:08d}.{kind}" + (f".{tag}" if tag else "")
-        if not self._fs.create_marker(f"{table}/_commits/{marker}"):
-            raise RuntimeError(f"concurrent commit to {name!r} at {number}")
-        self._notify(name, "committed")
-        return True
+            rows = rows.sortWithinPartitions(*sort_within)
+        writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
+        writer.parquet(folder)
 
-    def overwrite(self, name: str, df: DataFrame, partition_by: str | None = None,
-                  sort_within: list[str] | None = None) -> None:
+    def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None, sort_within: list[str] | None = None) -> None:
         """Replace the whole table."""
-        self._write(name, df, "base", partition_by, sort_within)
-
-    def append(self, name: str, df: DataFrame, tag: str | None = None,
-               partition_by: str | None = None) -> bool:
-        """Add rows; new columns are allowed and read as NULL in older rows.
-
-        With a ``tag``, the append happens at most once; returns whether it was written.
-        A partitioned table is appended with the same ``partition_by``.
-        """
-        kind = "delta" if self.exists(name) else "base"
-        return self._write(name, df, kind, partition_by=partition_by, tag=tag)
-
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: str,
-                           sort_within: list[str] | None = None,
-                           partitions: list | None = None) -> None:
-        """Replace the partitions present in ``df``; keep all other stored partitions.
-
-        ``partitions`` lists values that are replaced even if ``df`` has no rows for them
-        (they become empty).  Values are written as Spark formats partition folders, so
-        use integer, date or plain-text partition columns.
-        """
-        kind = "parts" if self.exists(name) else "base"
-        self._write(name, df, kind, partition_by, sort_within, cleared=partitions)
-
-    def compact(self, name: str, partition_by: str, at_most: int = 1) -> None:
-        """Merge the folders of each partition that appends have spread over more than ``at_most``.
+        version = max((v for v, _ in self._folders(name)), default=0) + 1
+        self._write(rows, f"{self.root}/{name}/version={version}/load={0:08d}", partition_by, sort_within)
 
-        Other partitions keep their files.  Tags of earlier commits stay known, so tagged writes
-        stay idempotent.
-        """
-        crowded = [part.split("=", 1)[1] for part, folders in self._state(name).parts.items() if len(folders) > at_most]
-        if crowded:
-            self.replace_partitions(name, self.read(name, crowded), partition_by, partitions=crowded)
-
-    def live_files(self, name: str) -> list[str]:
-        """Folders currently making up the table (segments, or partition folders)."""
-        state = self._state(name)
-        if state.partitioned:
-            return sorted(d for dirs in state.parts.values() for d in dirs)
-        return list(state.segments)
+    def append(self, name: str, rows: DataFrame, once: str | None = None, partition_by: str | None = None,
+               sort_within: list[str] | None = None) -> bool:
+        """Add rows; with a name for ``once``, an append of that name is made at most once.  Returns whether it was made."""
+        if once and any(load.endswith(f"-{once}") for _, load in self._folders(name, "/_SUCCESS")):
+            return False
+        complete = self._folders(name, "/_SUCCESS")
+        version = complete[-1][0] if complete else max((v for v, _ in self._folders(name)), default=0) + 1
+        number = max((int(load.split("-")[0]) for v, load in self._folders(name) if v == version), default=-1) + 1
+        load = f"{number:08d}" + (f"-{once}" if once else "")
+        self._write(rows, f"{self.root}/{name}/version={version}/load={load}", partition_by, sort_within)
+        return True

@@ -3,7 +3,8 @@
 Order lines are staged, named through the location dimension (a stream-static join) and summed
 per hour within each micro-batch.  The sums of a micro-batch are appended once, under its batch
 id, and summed up on reading.  No line is ever too late, and none is dropped because another one
-is dated far ahead: there is no watermark and no state to expire.
+is dated far ahead: there is no watermark and no state to expire.  :func:`sum_up`, run once a day, replaces the
+sums of all micro-batches so far by one row for each location and hour.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def start_hourly_sales(spark: SparkSession, landing: str, locations: DataFrame,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Store each micro-batch's sums; a batch that runs again after a failure is stored once."""
     def store(lines: DataFrame, batch_id: int) -> None:
-        wh.append(HOURLY_TABLE, hourly_sums(lines), tag=f"hourly-{batch_id}")
+        wh.append(HOURLY_TABLE, hourly_sums(lines), once=f"batch{batch_id}")
 
     writer = (named_order_lines(spark, landing, locations, max_files_per_trigger)
               .writeStream.foreachBatch(store).option("checkpointLocation", checkpoint))
@@ -55,3 +56,8 @@ def read_hourly_sales(wh: Warehouse) -> DataFrame:
     """The sums of all micro-batches so far."""
     return (wh.read(HOURLY_TABLE).groupBy("location_name", "hour_start")
             .agg(F.sum("units").alias("units"), F.sum("lines").alias("lines")).select(*HOURLY_COLUMNS))
+
+
+def sum_up(wh: Warehouse) -> None:
+    """Store the sums so far as one load, while the stream is stopped."""
+    wh.overwrite(HOURLY_TABLE, read_hourly_sales(wh))

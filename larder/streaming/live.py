@@ -1,171 +1,142 @@
 """Live stock per location and product, and low-stock alerts, from streamed raw events.
 
-The three raw event tables arrive as files and are read as one tagged stream with declared
-schemas; the reference tables (locations, products, batches, stages) are static.  Each
-micro-batch (``foreachBatch``):
-
-1. turns its raw rows into stock event rows (staging and dimension lookups) and appends
-   them to an event-row table partitioned like the ledger (by the batch's production week,
-   then a hash of the key K), tagged with the batch id so a batch replayed after a restart is
-   not stored twice;
-2. reads back only the buckets its keys fall into, recomputes the ledger of every touched
-   key from all of that key's events (a late row changes every later balance of its key),
-   and replaces those ledger buckets;
-3. refreshes, for the same buckets, the latest balance per key and the alerts (rows that
-   bring a balance to zero or below from above or from nothing), replacing earlier alerts
-   of those keys: the alert table accepts revisions;
-4. rewrites the small live view: the latest balances summed per (location, product).
-
-New rows are about recent batches, so a micro-batch touches the buckets of recent weeks and not
-all data seen.  Every
-table write is an atomic commit and each step is recomputed from stored state, so a batch
-that fails part-way is simply processed again.
+The three raw event tables arrive as files and are read as streams with declared schemas; the reference
+tables (locations, products, batches, stages) are static.  Staging and the dimension lookups turn the
+rows into stock events, and Spark keeps the events of each lot, one batch in one fridge, as keyed state.  A micro-batch
+touches only the lots it brings rows for.  Each is walked again from its first event, because a
+late row changes every balance after it, and a lot is small: it is delivered once and expires within days.
+
+What comes out is a list of revisions: a balance or an alert that holds from now on (+1) or no longer (-1).  Spark's file
+sink stores them exactly once, across stops and restarts, and shows a micro-batch as a whole.  Summed, they give the
+stock and the alerts as they stand.
 """
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from larder.functions.columns import event_kind
-from larder.operators.ledger import KEY, event_rows, key_id
-from larder.operators.staging import stage_all
-from larder.operators.star import Facts, build_dims, count_facts, order_facts, transition_facts
-from larder.plans import ledger_update
+from larder.functions.columns import COUNT_TYPE, SOLD_TYPE, STOCK_ADDED_TYPE
+from larder.operators.ledger import event_rows
+from larder.operators.staging import BATCH, stage_all
+from larder.operators.star import build_dims, build_facts
 from larder.sources.raw import RawTables
 from larder.sources.schemas import COUNTS, ORDERS, TRANSITIONS
-from larder.sources.storage import Warehouse
-
-EVENT_SOURCES = {"src_orders": ORDERS, "src_inventory_transitions": TRANSITIONS,
-                 "src_inventory_counts": COUNTS}
-EVENT_ROWS_TABLE = "event_rows"
-LATEST_TABLE = "latest_balance"
-ALERT_TABLE = "low_stock_alerts"
-VIEW_TABLE = "live_stock"
-ALERT_COLUMNS = ["location_name", "product_item_supplier_batch_id", "product_id", "product_name",
-                 "event_at", "last_transition_type", "current_stock"]
-
-
-def _tagged_schema() -> StructType:
-    fields = {"_source": StringType()}
-    for schema in EVENT_SOURCES.values():
-        for f in schema.fields:
-            fields.setdefault(f.name, f.dataType)
-    return StructType([StructField(n, t, True) for n, t in fields.items()])
-
-
-def raw_event_stream(spark: SparkSession, landing: dict[str, str],
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """The three raw event tables' landing folders as one stream, rows tagged by source."""
-    target = _tagged_schema()
-    streams = []
-    for name, schema in EVENT_SOURCES.items():
+
+ALERT_COLUMNS = ["location_name", BATCH, "product_id", "product_name", "event_at", "last_transition_type", "current_stock"]
+REVISIONS = (f"kind string, location_name string, {BATCH} string, product_id string, product_name string, event_at timestamp_ntz, "
+             "last_transition_type string, current_stock bigint, revision int")
+_EVENT = {"product_id": str, "product_name": str, "at": int, "_tag": str, "transition_type": str, "amount": int}  # at: microseconds
+_KINDS = {STOCK_ADDED_TYPE: 0, SOLD_TYPE: 2, COUNT_TYPE: 3}
+
+
+def _nulls_first(value) -> tuple:
+    return (value is not None, value if value is not None else 0)
+
+
+def balances(events: Iterable[list]) -> Iterator[tuple]:
+    """(product id, product name, at, type, change, balance before, balance) of one lot's events in ledger order."""
+    merged: dict[tuple, list] = {}
+    for number, (*key, amount) in enumerate(events):
+        apart = number if key[3] == "count" else None  # counts stay separate rows
+        merged.setdefault((*key, apart), []).append(amount)
+    rows = []
+    for (product, name, at, _, kind, _), amounts in merged.items():
+        known = [amount for amount in amounts if amount is not None]
+        rows.append((product, name, at, kind, sum(known) if known else None))
+    text = lambda value: (value is not None, value or "")
+    rows.sort(key=lambda r: (text(r[0]), _nulls_first(r[2]), _KINDS.get(r[3], 1), text(r[3]), _nulls_first(r[4])))
+    product = stock = before = None
+    for row in rows:
+        if row[0] != product:
+            product, stock, before = row[0], None, None
+        change = row[4]
+        if row[3] == COUNT_TYPE:
+            stock = (stock or 0) if change is None else change
+        elif change is not None:
+            stock = (stock or 0) + change
+        yield (*row, before, stock)
+        before = stock
+
+
+def standing(events: list[list]) -> Counter:
+    """What holds after a lot's events: the last balance of each product name, and the alerts, with how often."""
+    found, last = Counter(), {}
+    for product, name, at, kind, change, before, stock in balances(events):
+        if stock is not None and stock <= 0 and (before is None or before > 0):
+            found["alert", product, name, at, kind, stock] += 1
+        if at is not None:
+            order = (at, _KINDS.get(kind, 1), (kind is not None, kind or ""), _nulls_first(change), product, _nulls_first(stock))
+            if name not in last or order > last[name][0]:
+                last[name] = order, ("stock", product, name, at, kind, stock)
+    found.update(row for _, row in last.values())
+    return found
+
+
+def revise(lot: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add a micro-batch's events to a lot, and say what holds now and what no longer does."""
+    known = json.loads(state.get[0]) if state.exists else []
+    whole = list(known)
+    for rows in batches:
+        columns = [[None if pd.isna(value) else convert(value) for value in rows[name]] for name, convert in _EVENT.items()]
+        whole += map(list, zip(*columns))
+    state.update((json.dumps(whole),))
+    before, after = standing(known), standing(whole)
+    revisions = [(row, 1) for row in (after - before).elements()] + [(row, -1) for row in (before - after).elements()]
+    if revisions:
+        yield pd.DataFrame([(kind, *lot, product, name, at, how, stock, sign) for (kind, product, name, at, how, stock), sign in revisions],
+                           columns=["kind", "location_name", BATCH, "product_id", "product_name", "at", "last_transition_type",
+                                    "current_stock", "revision"]).astype({"at": "Int64", "current_stock": "Int64"})
+
+
+def stock_revisions(spark: SparkSession, landing: dict[str, str], reference: RawTables,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stream of revisions; ``landing`` gives the folder that each raw event table arrives in."""
+    def arriving(name: str, schema) -> DataFrame:
         reader = spark.readStream.schema(schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        df = reader.parquet(landing[name])
-        streams.append(df.select(*[(F.lit(name) if f.name == "_source" else
-                                    F.col(f.name) if f.name in schema.fieldNames() else
-                                    F.lit(None)).cast(f.dataType).alias(f.name)
-                                   for f in target.fields]))
-    out = streams[0]
-    for s in streams[1:]:
-        out = out.unionByName(s)
-    return out
-
-
-def _split(batch: DataFrame) -> dict[str, DataFrame]:
-    return {name: batch.where(F.col("_source") == name).select(*schema.fieldNames())
-            for name, schema in EVENT_SOURCES.items()}
-
-
-class LiveStock:
-    """State and micro-batch logic of the live stock view (see the module docstring)."""
-
-    def __init__(self, wh: Warehouse, reference: RawTables,
-                 buckets: int = ledger_update.BUCKETS_PER_WEEK, compact_after: int = 32):
-        self.wh = wh
-        self.reference = reference
-        self.buckets = buckets
-        self.compact_after = compact_after
-        # Locations, products, batches and stages are static while the stream runs.
-        self.dims = build_dims(stage_all(reference))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        new = _split(batch)
-        raw = self.reference.replace(orders=new["src_orders"],
-                                     transitions=new["src_inventory_transitions"],
-                                     counts=new["src_inventory_counts"])
-        staged = stage_all(raw)
-        facts = Facts(orders=order_facts(staged.orders, self.dims),
-                      transitions=transition_facts(staged.transitions, self.dims),
-                      counts=count_facts(staged.counts, self.dims))
-        rows = ledger_update.placed(event_rows(facts), self.dims.batches, self.buckets)
-        # Stored once per batch id: a batch replayed after a restart is not added twice.
-        self.wh.append(EVENT_ROWS_TABLE, rows, tag=f"b{batch_id}", partition_by="_bucket")
-        touched = ledger_update.touched_keys(rows)
-        parts = ledger_update.touched_buckets(touched)
-        if parts or not self.wh.exists(VIEW_TABLE):
-            stored = (self.wh.read(EVENT_ROWS_TABLE, partitions=parts).withColumn("_kid", key_id())
-                      .join(touched.select("_kid"), on="_kid", how="left_semi").drop("_kid"))
-            ledger_update.replace_keys(self.wh, ledger_update.ledger_of(stored), touched, parts)
-            self._refresh_derived(parts)
-        # The other tables are replaced by bucket, so only this one gathers folders.
-        self.wh.compact(EVENT_ROWS_TABLE, "_bucket", at_most=self.compact_after)
-        batch.unpersist()
-
-    def _refresh_derived(self, parts: list[int]) -> None:
-        """Latest balance per key and alerts for the touched buckets, then the view."""
-        first = not self.wh.exists(LATEST_TABLE)
-        ledger = self.wh.read(ledger_update.LEDGER_TABLE, partitions=parts)
-        last_row = F.struct(F.col("event_at").alias("t"),
-                            event_kind("last_transition_type").alias("k"),
-                            F.col("last_transition_type").alias("y"),
-                            F.col("stock_change").alias("c"), F.col("current_stock").alias("s"))
-        latest = (ledger.where(F.col("event_at").isNotNull())
-                  .groupBy(*KEY, "product_name", "_bucket").agg(F.max(last_row).alias("_m")))
-        alerts = ledger.where((F.col("current_stock") <= 0)
-                              & (F.col("prior_stock").isNull() | (F.col("prior_stock") > 0)))
-        alerts = alerts.select(*ALERT_COLUMNS, "_bucket")
-        if first:
-            self.wh.overwrite(LATEST_TABLE, latest, partition_by="_bucket")
-            self.wh.overwrite(ALERT_TABLE, alerts, partition_by="_bucket")
-        else:
-            self.wh.replace_partitions(LATEST_TABLE, latest, partition_by="_bucket",
-                                       partitions=parts)
-            self.wh.replace_partitions(ALERT_TABLE, alerts, partition_by="_bucket",
-                                       partitions=parts)
-        self.wh.overwrite(VIEW_TABLE, live_view(self.wh))
-
-
-def live_view(wh: Warehouse) -> DataFrame:
-    """Stock per (location, product): latest balance per batch, summed over batches."""
-    latest = wh.read(LATEST_TABLE)
-    per_batch = (latest.groupBy("location_name", "product_name",
-                                "product_item_supplier_batch_id")
-                 .agg(F.max(F.struct(F.col("_m.t"), F.col("_m.k"), F.col("_m.y"), F.col("_m.c"),
-                                     F.col("product_id"), F.col("_m.s").alias("s"))).alias("_b")))
-    return (per_batch.groupBy("location_name", "product_name")
-            .agg(F.sum("_b.s").alias("current_stock")))
-
-
-def read_alerts(wh: Warehouse) -> DataFrame:
-    return wh.read(ALERT_TABLE).select(*ALERT_COLUMNS)
-
-
-def start_live_stock(spark: SparkSession, landing: dict[str, str], reference: RawTables,
-                     wh: Warehouse, checkpoint: str, available_now: bool = True,
-                     max_files_per_trigger: int | None = None,
-                     buckets: int = ledger_update.BUCKETS_PER_WEEK) -> StreamingQuery:
-    """Start the live stock stream; progress is kept in ``checkpoint`` across restarts.
-
-    ``buckets`` (for each production week) stays the same over the life of the tables.
-    """
-    live = LiveStock(wh, reference, buckets)
-    writer = (raw_event_stream(spark, landing, max_files_per_trigger).writeStream
-              .foreachBatch(live.process).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+        return (reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader).parquet(landing[name])
+
+    raw = reference.replace(orders=arriving("src_orders", ORDERS), transitions=arriving("src_inventory_transitions", TRANSITIONS),
+                            counts=arriving("src_inventory_counts", COUNTS))
+    staged = stage_all(raw)
+    events = event_rows(build_facts(staged, build_dims(staged))).where(F.col("product_name").isNotNull())
+    at = F.unix_micros(F.col("event_at").cast("timestamp"))
+    found = (events.select("location_name", BATCH, "product_id", "product_name", at.alias("at"), "_tag", "transition_type",
+                           F.col("_amount").alias("amount"))
+             .groupBy("location_name", BATCH)
+             .applyInPandasWithState(revise, REVISIONS.replace("event_at timestamp_ntz", "at bigint"), "events string", "append",
+                                     GroupStateTimeout.NoTimeout))
+    return found.withColumn("event_at", F.timestamp_micros("at").cast("timestamp_ntz")).drop("at")
+
+
+def start_live_stock(spark: SparkSession, landing: dict[str, str], reference: RawTables, target: str, checkpoint: str,
+                     available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the revisions in the folder ``target``; progress and state are kept in ``checkpoint`` across restarts."""
+    writer = (stock_revisions(spark, landing, reference, max_files_per_trigger).writeStream.format("parquet")
+              .option("path", target).option("checkpointLocation", checkpoint).outputMode("append"))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def _revisions(spark: SparkSession, target: str, kind: str) -> DataFrame:
+    return spark.read.schema(REVISIONS).parquet(target).where(F.col("kind") == kind)
+
+
+def live_stock(spark: SparkSession, target: str) -> DataFrame:
+    """Stock per location and product after the last micro-batch."""
+    known = F.sum(F.when(F.col("current_stock").isNotNull(), F.col("revision")))
+    return (_revisions(spark, target, "stock").groupBy("location_name", "product_name")
+            .agg(F.sum("revision").alias("_lots"), F.when(known > 0, F.sum(F.col("current_stock") * F.col("revision"))).alias("current_stock"))
+            .where(F.col("_lots") > 0).drop("_lots"))
+
+
+def low_stock_alerts(spark: SparkSession, target: str) -> DataFrame:
+    """The events that brought a balance to zero or below, as known after the last micro-batch."""
+    holding = _revisions(spark, target, "alert").groupBy(*ALERT_COLUMNS).agg(F.sum("revision").cast("int").alias("_n")).where("_n > 0")
+    return holding.select(*ALERT_COLUMNS, F.explode(F.array_repeat(F.lit(0), F.col("_n"))).alias("_copy")).drop("_copy")

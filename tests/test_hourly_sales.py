@@ -4,7 +4,7 @@ import datetime as dt
 
 from larder.sources.schemas import ORDERS
 from larder.sources.storage import Warehouse
-from larder.streaming.hourly import read_hourly_sales, start_hourly_sales
+from larder.streaming.hourly import HOURLY_TABLE, read_hourly_sales, start_hourly_sales, sum_up
 
 
 def test_late_and_far_future_lines_count(spark, scratch):
@@ -21,5 +21,7 @@ def test_late_and_far_future_lines_count(spark, scratch):
         spark.createDataFrame([tuple(r.get(f.name) for f in ORDERS) for r in rows], ORDERS).write.mode(
             "append").parquet(f"{scratch}/landing")
         start_hourly_sales(spark, f"{scratch}/landing", locations, wh, f"{scratch}/checkpoint").awaitTermination()
+        sum_up(wh)
+    assert len(wh.loads(HOURLY_TABLE)) == 1
     found = {(r.hour_start, r.units, r.lines) for r in read_hourly_sales(wh).collect()}
     assert found == {(dt.datetime(2024, 5, 1, 9), 5, 2), (dt.datetime(2099, 1, 1), 1, 1), (dt.datetime(2024, 4, 1, 9), 5, 1)}

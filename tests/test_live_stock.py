@@ -1,24 +1,12 @@
-"""The live view is right after each micro-batch, and a day's rows rewrite only recent partitions."""
+"""The live view and alerts are right after each arrival, late rows included, across restarts."""
 
 from pyspark.sql import functions as F
 
 from larder.operators.ledger import stock_ledger
 from larder.operators.stock import stock_as_of
-from larder.plans import ledger_update
 from larder.plans.model import build_model
 from larder.sources.raw import read_raw
-from larder.sources.storage import Warehouse
-from larder.streaming.live import EVENT_SOURCES, VIEW_TABLE, LiveStock, _tagged_schema
-
-
-def _tagged(raw):
-    """Raw event rows as the stream delivers them."""
-    fields = _tagged_schema().fields
-    parts = []
-    for (name, schema), rows in zip(EVENT_SOURCES.items(), (raw.orders, raw.transitions, raw.counts)):
-        here = {"_source": F.lit(name), **{c: F.col(c) for c in schema.fieldNames()}}
-        parts.append(rows.select(*[here.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields]))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+from larder.streaming import live
 
 
 def _loaded(raw, since, until):
@@ -27,21 +15,21 @@ def _loaded(raw, since, until):
     return raw.replace(orders=raw.orders.where(within), transitions=raw.transitions.where(within), counts=raw.counts.where(within))
 
 
-def test_view_after_each_batch(spark, data_dir, scratch):
-    raw = read_raw(spark, f"{data_dir}/sf0.001")
-    wh = Warehouse(spark, scratch)
-    live = LiveStock(wh, raw)
-    without_product = raw.replace(orders=raw.orders.where("ProductItemSupplierBatchId is null"),
-                                  transitions=raw.transitions.limit(0), counts=raw.counts.limit(0))
-    live.process(_tagged(without_product), 0)
-    assert wh.read(VIEW_TABLE).count() == 0
-    bounds = ["2000-01-01", "2024-03-01", "2024-11-25", "2024-11-26"]
-    files = set()
-    for number, (since, until) in enumerate(zip(bounds, bounds[1:]), 1):
-        live.process(_tagged(_loaded(raw, since, until)), number)
-        expected = stock_as_of(stock_ledger(build_model(_loaded(raw, bounds[0], until)).facts), "2100-01-01")
-        rows = lambda df: sorted(map(repr, df.select("location_name", "product_name", "current_stock").collect()))
-        assert rows(wh.read(VIEW_TABLE)) == rows(expected), until
-        kept, files = files, set(wh.live_files(ledger_update.LEDGER_TABLE))
-    rewritten = len(kept - files)
-    assert rewritten < len(kept) / 4, (rewritten, len(kept))
+def _rows(df):
+    return sorted(map(repr, df.collect()))
+
+
+def test_view_and_alerts_after_each_arrival(spark, data_dir, scratch):
+    raw = read_raw(spark, f"{data_dir}/odd")
+    landing = {name: f"{scratch}/landing/{name}" for name in ("src_orders", "src_inventory_transitions", "src_inventory_counts")}
+    bounds = ["2000-01-01", "2024-03-01", "2024-03-02", "2100-01-01"]
+    for since, until in zip(bounds, bounds[1:]):
+        new = _loaded(raw, since, until)
+        for rows, folder in zip((new.orders, new.transitions, new.counts), landing.values()):
+            rows.write.mode("append").parquet(folder)
+        live.start_live_stock(spark, landing, raw, f"{scratch}/revisions", f"{scratch}/checkpoint").awaitTermination()
+        ledger = stock_ledger(build_model(_loaded(raw, bounds[0], until)).facts, with_prior=True).checkpoint()
+        columns = ["location_name", "product_name", "current_stock"]
+        assert _rows(live.live_stock(spark, f"{scratch}/revisions").select(columns)) == _rows(stock_as_of(ledger, "9999-12-31").select(columns))
+        expected = ledger.where("current_stock <= 0 and (prior_stock is null or prior_stock > 0)").select(live.ALERT_COLUMNS)
+        assert _rows(live.low_stock_alerts(spark, f"{scratch}/revisions")) == _rows(expected)

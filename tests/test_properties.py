@@ -9,7 +9,7 @@ from larder.operators import ledger, stock
 from larder.operators.star import Facts
 from larder.plans import build as builder
 from larder.plans.model import load_model
-from larder.plans.snapshots import SNAPSHOT_TABLE, write_daily_snapshots
+from larder.plans.snapshots import read_daily_snapshots, write_daily_snapshots
 from larder.sources.storage import Warehouse
 
 
@@ -43,7 +43,7 @@ def test_snapshots_agree_with_stock_as_of(spark, data_dir, scratch):
     led = ledger.stock_ledger(facts, with_next=True)
     wh = Warehouse(spark, scratch)
     write_daily_snapshots(wh, led, "2024-02-27", "2024-03-02")
-    stored = wh.read(SNAPSHOT_TABLE)
+    stored = read_daily_snapshots(wh)
     for day in ["2024-02-27", "2024-02-29", "2024-03-02"]:
         snap = stored.where(F.col("snapshot_date") == F.lit(day).cast("date")).select(
             "location_name", "product_name", "current_stock")
