@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import (approx, assortment, deliveries, forecast, freshness, ledger,
                               ledger_reports, quality, recall, reconciliation, restatement, sales,
-                              stock, turnover)
+                              stock, transfers, turnover)
 from larder.operators import staging as stg
 from larder.operators.star import build_dims, build_facts
 from larder.plans import build as builder
@@ -224,6 +224,11 @@ def count_discrepancies(spark: SparkSession, root: str, batch_id=None) -> DataFr
     return stock.count_discrepancies(_ledger(spark, root, with_prior=True), batch_id)
 
 
+def missing_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers nobody recorded, from units missing at one fridge and found at another."""
+    return transfers.missing_transfers(_ledger(spark, root, with_prior=True, with_next=True))
+
+
 def count_accuracy_by_location(spark: SparkSession, root: str) -> DataFrame:
     return stock.count_accuracy_by_location(_ledger(spark, root, with_prior=True))
 
