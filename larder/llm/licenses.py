@@ -7,7 +7,7 @@ place: order is priority.  A detection that lies within another is suppressed, s
 License version 2" is one ``gpl-2.0`` and not a ``gpl`` beside it.
 
 Everything is a column expression on one row, so a scan is a single pass without a shuffle.  NULL and
-empty texts have no words and no detections.
+empty texts have no words and no detections.  Repeated rows are read alike, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -34,16 +34,34 @@ PHRASES = {
 KEYWORDS = (
     "licen", " cc ", " cc0 ", "gpl", "copyright", "copyleft", "public domain", "spdx", "redistribut", "warranty",
     "permission", "creative commons", " clause ", " endorse ", " no attribution ",
-    "gfdl", "proprietary and confidential",
+    "gfdl", "proprietary and confidential", "rights reserved", " apache 2 0 ", " apache v2 0 ", " apache version 2 0 ",
+    " apache version v2 0 ",
 )
 
 NOT_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-SPAN = 14  # words that a signature of fixed wording can span
-LONGEST = 60  # words that one with names or years in it can span, such as a list of copyright holders
+SPAN = 14  # words that a signature can span
 
 # label | confidence | pattern over words, the first of them plain | versions.  {v} stands for a version,
-# L for license or licence; a pattern with versions also gives a rule without any, after those with one.
+# L for license, licence, licensed or licenced; a pattern with versions also gives a rule without any, after those
+# with one.  Names and years stand outside the patterns, so lists of copyright holders may have any length.
 SIGNATURES = """
+apache | 1.0 | spdx L identifier apache{v} | 1.0 1.1 2.0
+mit-0 | 1.0 | spdx L identifier mit 0
+mit | 1.0 | spdx L identifier mit
+agpl | 1.0 | spdx L identifier agpl{v} | 1.0 3.0
+lgpl | 1.0 | spdx L identifier lgpl{v} | 2.0 2.1 3.0
+gpl | 1.0 | spdx L identifier gpl{v} | 1.0 2.0 3.0
+bsd-2-clause | 1.0 | spdx L identifier bsd 2 clause
+bsd-3-clause | 1.0 | spdx L identifier bsd 3 clause
+mpl | 1.0 | spdx L identifier mpl{v} | 1.0 1.1 2.0
+epl | 1.0 | spdx L identifier epl{v} | 1.0 2.0
+isc | 1.0 | spdx L identifier isc
+zlib | 1.0 | spdx L identifier zlib
+boost | 1.0 | spdx L identifier bsl{v} | 1.0
+unlicense | 1.0 | spdx L identifier unlicense
+cc0 | 1.0 | spdx L identifier cc0{v} | 1.0
+cc-by-sa | 1.0 | spdx L identifier cc by sa{v} | 3.0 4.0
+cc-by | 1.0 | spdx L identifier cc by(?! n){v} | 3.0 4.0
 agpl | 1.0 | gnu affero general public L{v} | 1.0 3.0
 agpl | 1.0 | affero general public L{v} | 1.0 3.0
 agpl | 0.9 | gnu agpl{v} | 1.0 3.0
@@ -66,7 +84,9 @@ gpl | 0.8 | gpl{v} | 1.0 2.0 3.0
 gpl | 0.7 | general public L{v} | 1.0 2.0 3.0
 apache | 1.0 | apache (?:software )?L{v} | 1.0 1.1 2.0
 apache | 0.9 | licensed under the apache (?:software )?L{v} | 1.1 2.0
-apache | 0.8 | asl{v} licen[cs]ed?
+apache-2.0 | 0.8 | apache (?:version )?v?2 0
+apache | 0.9 | apache L
+apache | 0.8 | asl{v} L
 mit | 1.0 | mit L
 mit | 0.9 | licensed under (?:the )?mit
 mit | 0.9 | permission is hereby granted free of charge to any person obtaining a copy
@@ -82,9 +102,9 @@ bsd-2-clause | 1.0 | freebsd L
 bsd-4-clause | 1.0 | original bsd L
 bsd | 0.9 | bsd (?:style )?L
 bsd | 0.8 | redistribution and use in source and binary forms with or without modification
-bsd-3-clause | 0.8 | neither the name of .*?may be used to endorse
+bsd-3-clause | 0.8 | endorse (?:or promote )?products
 mpl | 1.0 | mozilla public L{v} | 1.0 1.1 2.0
-mpl | 0.8 | mpl{v} licen[cs]ed?
+mpl | 0.8 | mpl{v} L
 epl | 1.0 | eclipse public L{v} | 1.0 2.0
 edl | 1.0 | eclipse distribution L{v} | 1.0
 eupl | 1.0 | european union public L{v} | 1.0 1.1 1.2
@@ -159,10 +179,9 @@ cc0 | 1.0 | creative commons (?:cc0|zero)
 creative-commons | 0.7 | creative commons L
 public-domain | 0.8 | (?:released|placed|dedicated) (?:in|into|to) the public domain
 public-domain | 0.6 | public domain
-proprietary | 0.8 | all rights reserved .*?copyright
-proprietary | 0.8 | copyright .*?all rights reserved
+proprietary | 0.8 | all rights reserved
 proprietary | 0.9 | proprietary (?:and confidential|L)
-copyleft | 0.5 | copyleft L?
+copyleft | 0.5 | copyleft(?: L)?
 spdx | 0.9 | spdx L identifier
 """
 
@@ -194,7 +213,7 @@ def signatures(table: str = SIGNATURES) -> list[Signature]:
     found = []
     for line in table.strip().splitlines():
         label, confidence, pattern, *versions = [part.strip() for part in line.split(" | ")]
-        pattern = re.sub(r"\bL\b", "licen[cs]e", pattern)
+        pattern = re.sub(r"\bL\b", "licen[cs]ed?", pattern)
         forms = [(f"{label}-{n}", pattern.replace("{v}", _version(n))) for v in versions for n in v.split()]
         forms.append((label, pattern.replace("{v}", "")))
         if pattern.startswith("(?:open data commons )?"):
@@ -215,7 +234,6 @@ def scan(docs: DataFrame) -> DataFrame:
     letters here, and gives no letter that occurs in a counted phrase.
     """
     rules = signatures()
-    open_ended = sorted({rule.first for rule in rules if ".*" in rule.pattern})
     starts = sorted({rule.first for rule in rules} | {phrase.split()[0] for phrase in PHRASES})
     rules_of = F.create_map(*[part for word in starts for part in (F.lit(word), F.array(*[
         F.struct(F.lit(r.pattern).alias("pattern"), F.lit(r.label).alias("label"),
@@ -237,7 +255,7 @@ def scan(docs: DataFrame) -> DataFrame:
             rule.label.alias("label"), rule.confidence.alias("confidence")))
 
     def stands_alone(found: Column, i: Column) -> Column:
-        earlier = F.slice("found", F.greatest(i - LONGEST, F.lit(0)) + 1, F.least(i, F.lit(LONGEST)))
+        earlier = F.slice("found", F.greatest(i - SPAN, F.lit(0)) + 1, F.least(i, F.lit(SPAN)))
         return ~F.exists(earlier, lambda other: other.stop >= found.stop)
 
     spaced = F.concat(F.lit(" "), F.lower(F.coalesce(F.col(f"{ROW}.text"), F.lit(""))), F.lit(" "))
@@ -252,7 +270,7 @@ def scan(docs: DataFrame) -> DataFrame:
             F.filter(F.transform("words", lambda word, i: F.struct(i.alias("start"), word.alias("word"))),
                      lambda at: at.word.isin(starts)),
             lambda at: F.struct(at.start.alias("start"), at.word.alias("word"), F.concat(
-                F.array_join(F.slice("words", at.start + 1, F.when(at.word.isin(open_ended), LONGEST).otherwise(SPAN)), " "),
+                F.array_join(F.slice("words", at.start + 1, SPAN), " "),
                 F.lit(" ")).alias("window"))))
         .select(
             ROW, "n_words",

@@ -24,7 +24,7 @@ def test_licenses_by_priority_and_containment(spark):
 
 def wording(rule):
     """A text that a signature fits: of each choice the first, and what is optional in a group left out."""
-    text = re.sub(r"\(\?! \\d\)", "", rule.pattern[1:]).replace(".*?", "some names ").replace("[cs]", "c")
+    text = re.sub(r"\(\?! \\d\)", "", rule.pattern[1:]).replace("[cs]", "c")
     text = re.sub(r"^\(\?:[\w|]+\) ", rule.first + " ", text)
     while (shorter := re.sub(r"\(\?:([^()|]*)[^()]*\)(\??)", lambda m: "" if m[2] else m[1], text)) != text:
         text = shorter
@@ -47,6 +47,32 @@ def test_long_wordings_are_found(spark):
         1: ["bsd-3-clause"], 2: ["proprietary"], 3: ["gfdl-1.3"], 4: ["proprietary"]}
 
 
+COMMON = {
+    "SPDX-License-Identifier: Apache-2.0": "apache-2.0", "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3.0",
+    "SPDX-License-Identifier: Zed": "spdx", "Licensed under Apache 2.0": "apache-2.0", "Under the Apache-2.0 license.": "apache-2.0",
+    "It is MIT-licensed.": "mit", "copyleft": "copyleft", "A copyleft licence": "copyleft", "An Apache helicopter, version 2": "",
+    "Copyright 2020 " + "Ada Lovelace, Alan Turing and others, " * 20 + "all rights reserved": "proprietary",
+}
+
+
+def test_common_wordings(spark):
+    found = licenses.scan(spark.createDataFrame(list(enumerate(COMMON)), "id int, text string")).collect()
+    assert {r["__row"].id: ",".join(d.label for d in r.licenses) for r in found} == dict(enumerate(COMMON.values()))
+
+
+def test_phrases_equal_a_plain_search(spark):
+    made = random.Random(3)
+    parts = ["GNU", "General", "Public", "License", "license", "Apache", "cc", "BY", "mit", "MIT License", "cc-by", "\u212a", "é", "2.0", "\n", "--"]
+    texts = ["".join(made.choice(parts) + made.choice([" ", "", ", "]) for _ in range(made.randrange(30))) for _ in range(500)]
+    texts += ["gnu general public license"] * 2
+    found = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "id int, text string")).collect()
+    for row in found:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), texts[row["__row"].id]))
+        places = [(i, label) for i in range(len(words)) for phrase, label in licenses.PHRASES.items()
+                  if words[i : i + len(phrase.split())] == phrase.split()]
+        assert row.n_words == len(words) and sorted((p.start, p.label) for p in row.phrases) == sorted(places)
+
+
 def test_every_signature_starts_with_its_word():
     for rule in licenses.signatures():
         assert rule.first.isalnum()
