@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROW = "__row"
+REMEMBERED_BYTES = 128 * 2**20
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -49,3 +52,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, at_most: int
     )
     texts = docs.select("doc_id", utf8().alias("text"))
     return texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+
+
+class Remembered(dict):
+    """Results that a worker keeps for words it has met, up to so many bytes.  Common words are met first and stay."""
+
+    spent = 0
+
+    def settle(self, new: Collection[str], size: int) -> None:
+        """Keep the words just added if their results and themselves, of ``size`` bytes, still fit; else forget them."""
+        size += sum(200 + 4 * len(word) for word in new)  # at most, with what Python adds to each
+        if self.spent + size <= REMEMBERED_BYTES:
+            self.spent += size
+        else:
+            for word in new:
+                del self[word]

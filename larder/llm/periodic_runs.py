@@ -11,7 +11,8 @@ so a zero may be false but none is missed, and the extension settles it.
 Blocks with a word that does not return within 2B words can't lie in such a run and are left out before.
 Many texts are searched as one array, with a mark between them that equals no word.
 
-NULL and empty texts have no words and no runs.  Repeated rows are read alike.
+NULL and empty texts have no words and no runs.  Repeated rows are read alike, and an empty table
+gives an empty one.
 """
 
 from __future__ import annotations

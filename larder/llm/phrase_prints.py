@@ -29,6 +29,7 @@ LEVEL = 2
 BINS = 128
 CHUNK_BYTES = 2**20
 BUCKET_BYTES = 2 * 2**20
+MOST_BUCKETS = 50_000  # of a large corpus the buckets are larger instead; a task holds one chunk at a time
 BUCKETS_A_TASK = 8
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -134,7 +135,7 @@ def with_following(docs: DataFrame) -> DataFrame:
     travel compressed, once.
     """
     ids = docs.agg(F.sum(F.octet_length("text")).alias("bytes"), F.max("doc_id").alias("largest")).first()
-    n = max(1, (ids["bytes"] or 0) // BUCKET_BYTES)
+    n = min(MOST_BUCKETS, max(1, (ids["bytes"] or 0) // BUCKET_BYTES))
     parts = F.lit([i / n for i in range(1, n)]).cast("array<double>")
     ends = [] if n == 1 else docs.agg(F.percentile_approx("doc_id", parts, F.lit(10 * n))).first()[0] or []
     lowest = np.iinfo(np.int64).min

@@ -10,6 +10,7 @@ gives back the very bytes.
 
 A text is read in parts that no piece can straddle, blank-led words as a rule, and each worker
 keeps the pieces of many parts it has met, from one task to the next.  NULL and empty texts have no pieces.
+Repeated rows are encoded alike, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -31,13 +32,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from larder.llm.common import Remembered
+
 BLANK = "▁"  # how pieces write a space
 REAL_BLANK = "\ud800"  # stands for that character where a text itself has it
-REMEMBERED = 400_000  # parts of which a worker keeps the pieces; common words are met first
 PAIRS = 1_000_000  # neighbours of which a worker knows whether they merge
 FALLBACK_COST = 10.0
 
-_KNOWN: dict[str, dict[str, bytes]] = {}
+_KNOWN: dict[str, Remembered] = {}
 
 
 @dataclass
@@ -68,9 +70,9 @@ class Vocabulary:
         return {"scored": self.scored, "byte_ids": self.byte_ids, "name": self.name, "merges": self.merges}
 
     @cached_property
-    def known(self) -> dict[str, bytes]:
+    def known(self) -> Remembered:
         """The pieces of parts met before, shared by all copies of a named vocabulary in one process."""
-        return _KNOWN.setdefault(self.name, {}) if self.name else {}
+        return _KNOWN.setdefault(self.name, Remembered()) if self.name else Remembered()
 
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
@@ -187,9 +189,7 @@ class Vocabulary:
         for part in new:
             known[part] = array("i", self.best(part)).tobytes()
         ids = np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int32)
-        if len(known) > REMEMBERED:
-            for part in new:
-                del known[part]
+        known.settle(new, sum(len(known[part]) for part in new))
         return ids
 
     def decode(self, ids) -> bytes:

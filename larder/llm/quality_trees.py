@@ -5,7 +5,8 @@ trees are complete binary trees of one depth, held in flat arrays, so a batch of
 every tree at once with one numpy lookup per level.
 
 NULL and empty texts have the statistics of a text without words and get a score like any other.
-A sample with one class only, or none, gives a constant score.
+A sample with one class only, or none, gives a constant score.  Repeated rows score alike, and an empty table gives an
+empty one.
 """
 
 from __future__ import annotations

@@ -6,13 +6,13 @@ form resembles the forms that were learnt.  The kernel's values against a set of
 (Nyström) are the features of a linear machine.
 
 As a document is labelled whole, its words are labelled by it: a word that toxic documents share and
-clean ones lack is a positive example, unless copies of a few documents explain it (``insults``), and a
-document's score is that of its worst word.  Since
+clean ones hardly use is a positive example, unless copies of a few documents explain it (``insults``).  A
+document's score comes from its three worst words: one plain insult is enough, and several doubtful ones add up.  Since
 kernel and machine are both linear in the subsequences, the landmarks fold into one weight for each
 subsequence, and a word is scored without visiting them.
 
 NULL and empty texts have no words and score as low as a text of unsuspicious ones.  Without labels of
-both kinds every score is the share of toxic labels.
+both kinds every score is the share of toxic labels.  Repeated rows score alike, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from dataclasses import dataclass, field
+from heapq import nlargest
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType
 
-from larder.llm.common import labelled_sample, utf8
+from larder.llm.common import Remembered, labelled_sample, utf8
 
 TOXIC_ROWS, CLEAN_ROWS = 3_000, 9_000  # labelled documents to learn from, at most
 POSITIVE_WORDS, NEGATIVE_WORDS, LANDMARKS = 1_500, 4_500, 300
@@ -36,8 +37,9 @@ SPAN = 6
 WIDTH = 32
 LETTERS = 29  # none, a to z, any other letter, the end of a word
 GAPS = [(a, b) for a in range(1, SPAN) for b in range(1, SPAN - a)]
-REMEMBERED = 400_000
 DOCS_AT_ONCE = 256
+WORST, NOTED = 3, -0.5  # words of a document that count, and the margin above which they do
+TELLING, DOUBTFUL = 20, 5  # how much more often toxic documents hold an insult, or a word that is no example of either kind
 
 SPELLED = re.compile(r"(?<!\S)(?:\S\s){3,}\S(?!\S)")
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
@@ -97,10 +99,10 @@ class Machine:
     bias: float
     slope: float = 1.0
     shift: float = 0.0
-    known: dict[str, float] = field(default_factory=dict)
+    known: Remembered = field(default_factory=Remembered)
 
     def __getstate__(self):
-        return self.__dict__ | {"known": {}}
+        return self.__dict__ | {"known": Remembered()}
 
     def word_margins(self, words: list[str]) -> np.ndarray:
         """How far each word lies on the toxic side."""
@@ -113,7 +115,7 @@ class Machine:
         return margins
 
     def margins(self, texts: list[bytes]) -> np.ndarray:
-        """The margin of each text's worst word."""
+        """How far the worst words of each text reach beyond ``NOTED``, together; forms of one word count once."""
         found = []
         for first in range(0, len(texts), DOCS_AT_ONCE):
             tokens = [tokens_of(text) for text in texts[first : first + DOCS_AT_ONCE]]
@@ -121,10 +123,9 @@ class Machine:
             for i in range(0, len(new), 20_000):
                 part = new[i : i + 20_000]
                 self.known.update(zip(part, self.word_margins([plain(t) for t in part]).tolist()))
-            found += [max(map(self.known.__getitem__, own), default=self.bias) for own in tokens]
-            if len(self.known) > REMEMBERED:  # common tokens are met first and stay
-                for token in new:
-                    del self.known[token]
+            found += [sum(margin - NOTED for margin in nlargest(WORST, set(map(self.known.__getitem__, own))) if margin > NOTED)
+                      for own in tokens]
+            self.known.settle(new, 0)
         return np.array(found, np.float64)
 
     def probability(self, margins: np.ndarray) -> np.ndarray:
@@ -231,12 +232,14 @@ def train(docs: DataFrame, labels: DataFrame) -> Machine:
         return constant
     # So many toxic documents and hardly a clean one share such a word by chance once in 10,000 words.
     needed = int(np.ceil(np.log(1e-4) / np.log(share)))
-    suspicious = (F.col("toxic") >= needed) & (F.col("clean") * 50 <= F.col("toxic"))
+    more_often = (F.col("toxic") / n_toxic) / ((F.col("clean") + 0.5) / n_clean)
+    suspicious = (F.col("toxic") >= needed) & (more_often >= TELLING)
+    doubtful = (F.col("toxic") >= 3) & (more_often >= DOUBTFUL)
     first = lambda rows, n, *order: [r["word"] for r in rows.orderBy(*order, "word").limit(n).collect()]
     suspects = set(first(counts.where(suspicious), POSITIVE_WORDS, F.desc("toxic")))
     held = toxic.select(F.array_intersect(words("text"), F.lit(sorted(suspects)).cast("array<string>")).alias("words"))
     positive = insults([set(r["words"]) for r in held.collect()])
-    ordinary = counts.where((F.col("clean") > 0) & ~suspicious)
+    ordinary = counts.where((F.col("clean") > 0) & ~suspicious & ~doubtful)
     negative = first(ordinary, NEGATIVE_WORDS, F.xxhash64("word"))
     if not positive or not negative:
         return constant
@@ -260,7 +263,7 @@ def score_words(word: Column, machine: Machine) -> Column:
 
 
 def margin(text: Column, machine: Machine) -> Column:
-    """The margin of each text's worst word, for a binary column."""
+    """The margin of each text (see ``Machine.margins``), for a binary column."""
 
     @F.arrow_udf(DoubleType())
     def margins(texts: pa.Array) -> pa.Array:

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from larder.llm import page_text
+from larder.llm.common import utf8
 
 KEPT = [
     "<h2 id='related-work'>{}</h2>", "<h2 id='search'>{}</h2>", "<p class='alert-level'>{}</p>", "<div class='share-price'><p>{}</p></div>",
@@ -59,3 +60,8 @@ def test_made_pages_give_their_article():
     for seed in range(2000):
         page, text = _page(random.Random(seed))
         assert page_text.main_text(page) == text or not text, (seed, page)
+
+
+def test_empty_table(spark):
+    pages = spark.createDataFrame([], "html string").select(page_text.extracted(utf8("html")).alias("text"))
+    assert pages.count() == 0

@@ -57,10 +57,25 @@ def test_trees_learn_an_interaction():
     assert ((trees.score(x[3000:]) > 0.5) == (y[3000:] > 0.5)).mean() > 0.97
 
 
+def test_flat_trees_equal_a_walk_node_by_node():
+    made = np.random.default_rng(2)
+    x = made.integers(0, 9, size=(500, 4)).astype(float)
+    trees = quality_trees.fit(x, (x[:, 0] + x[:, 2] > 8).astype(float), trees=10, depth=3)
+    for row, margin in zip(x, trees.margin(x)):
+        total = trees.start
+        for feature, threshold, value in zip(trees.feature, trees.threshold, trees.value):
+            node = 0
+            while node < len(feature):
+                node = 2 * node + (2 if row[feature[node]] > threshold[node] else 1)
+            total += value[node - len(feature)]
+        assert abs(total - margin) < 1e-9
+
+
 def test_trees_without_labels_give_one_score(spark, docs):
     none = spark.createDataFrame([], "doc_id bigint, quality int")
     scores = [r.score for r in quality_trees.scored(docs, quality_trees.train(docs, none)).collect()]
     assert len(scores) == 6 and set(scores) == {0.5}
+    assert quality_trees.scored(docs.limit(0), quality_trees.train(docs.limit(0), none)).count() == 0
 
 
 def test_held_out_quality(spark, data_dir):
