@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from larder.llm.common import ROW, packed, unpacked
 
 BLOCK_CHARS = 65_536
-CHUNKS, CHUNK_CHARS = 100_000, 2**22  # parts of sources: so many at most, beside one a source, and so long at least
+CHUNKS, CHUNK_CHARS = 100_000, 2**20  # parts of sources: so many at most, beside one a source, and so long at least
 BUCKETS = 1_024  # parts of the sources of one weight
 POWER, LEVELS = 0.5, 4  # a source's weight: its size to this power, in so many steps a doubling
 UNIT = 2**60  # all weights together
@@ -64,9 +64,13 @@ def slot_of(place: Column, way: Column) -> Column:
     return F.aggregate(way, place.cast("bigint"), joined)
 
 
-def running_sums(rows: DataFrame, group: str, chunk: Column, order: Column, amount: Column) -> DataFrame:
+def running_sums(rows: DataFrame, group: str, chunk: Column, order: Column, amount: Column,
+                 about: DataFrame | None = None) -> DataFrame:
     """``rows`` with a column ``ahead``: the sum of ``amount`` over the rows of the same group before each row.
 
+    ``about`` may hold more columns, in one row for each group; they come with the sums, so rows are never dealt
+    out by group alone.
+
     Each group is cut into chunks.  The sums of whole chunks are small data, and only within a chunk do rows
     follow one another, so a group that holds most of the rows is still spread over many tasks.
     """
@@ -74,9 +78,10 @@ def running_sums(rows: DataFrame, group: str, chunk: Column, order: Column, amou
     totals = cut.groupBy(group, "chunk").agg(F.sum("amount").alias("total"))
     before = Window.partitionBy(group).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(group, "chunk", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("start"))
+    starts, more = (starts, []) if about is None else (starts.join(about, group), [c for c in about.columns if c != group])
     within = Window.partitionBy(group, "chunk").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
     return (cut.withColumn("within", F.coalesce(F.sum("amount").over(within), F.lit(0)))
-            .join(starts, [group, "chunk"]).select(*rows.columns, (F.col("start") + F.col("within")).alias("ahead")))
+            .join(starts, [group, "chunk"]).select(*rows.columns, *more, (F.col("start") + F.col("within")).alias("ahead")))
 
 
 def _table(rows: DataFrame, values: list[dict], schema: str) -> DataFrame:
@@ -84,7 +89,7 @@ def _table(rows: DataFrame, values: list[dict], schema: str) -> DataFrame:
 
 
 def streams_of(sources: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """Each source (name, size) with its share of the mix, its stream's forks, the stream's sources and its turn among them.
+    """Each source (name, size) by name, with its share of the mix, its stream's forks, the stream's sources and its turn among them.
 
     The driver sees a row for each weight: a few hundred at most by default, and no more than are given otherwise.
     """
@@ -106,7 +111,7 @@ def streams_of(sources: DataFrame, weights: dict[str, float] | None = None) -> D
          "way": [{"own": own, "other": other, "first": first} for own, other, first in way]} for level, way in ways.items()],
         "level:int,turns:bigint,share:double,way:array<struct<own:bigint,other:bigint,first:boolean>>")
     turns = running_sums(leveled, "level", F.pmod(F.xxhash64("name"), F.lit(BUCKETS)), F.col("name"), F.lit(1).cast("bigint"))
-    return turns.join(streams, "level").select("name", "size", "share", "way", "turns", F.col("ahead").alias("turn"))
+    return turns.join(streams, "level").select("name", "share", "way", "turns", F.col("ahead").alias("turn"))
 
 
 def placed(rows: DataFrame, source: Column, chars: Column, order: Column, weights: dict[str, float] | None = None,
@@ -118,12 +123,13 @@ def placed(rows: DataFrame, source: Column, chars: Column, order: Column, weight
     name = F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit("none"))
     keyed = rows.select(F.struct(*rows.columns).alias("row"), name.alias("name"), order.alias("own_order"),
                         F.greatest(F.coalesce(chars, F.lit(0)), F.lit(1)).cast("bigint").alias("chars"))
-    sources = keyed.groupBy("name").agg(F.sum("chars").alias("size"))
-    streams = streams_of(sources, weights)
-    chunk_chars = F.greatest(F.lit(CHUNK_CHARS), F.floor(F.col("everything") / CHUNKS))
-    known = keyed.join(streams.crossJoin(F.broadcast(sources.agg(F.sum("size").alias("everything")))), "name")
-    chunk = F.pmod(F.xxhash64("own_order"), F.greatest(F.lit(1), F.floor(F.col("size") / chunk_chars)))
-    numbered = running_sums(known, "name", chunk, F.col("own_order"), F.col("chars"))
+    sources = keyed.groupBy("name").agg(F.sum("chars").alias("size")).checkpoint()
+    chunk_chars = max(CHUNK_CHARS, (sources.agg(F.sum("size")).first()[0] or 0) // CHUNKS)
+    # Sources of two chunks or more: CHUNKS / 2 at most, whatever the size of the corpus.
+    large = sources.where(F.col("size") >= 2 * chunk_chars).select("name", F.floor(F.col("size") / chunk_chars).alias("chunks"))
+    known = keyed.join(F.broadcast(large), "name", "left")
+    chunk = F.pmod(F.xxhash64("own_order"), F.coalesce("chunks", F.lit(1)))
+    numbered = running_sums(known, "name", chunk, F.col("own_order"), F.col("chars"), about=streams_of(sources, weights))
     half = F.floor(F.col("ahead") * 2 / block_chars)
     timed = numbered.withColumn("half", half)
     return timed.select("row.*", F.struct(
