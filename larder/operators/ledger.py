@@ -9,8 +9,8 @@ it may go negative, and expiry removes nothing.
 
 A key with a product is one production lot in one fridge, so the ledger walks each key in one
 window.  Events without a product share keys that grow with the data; the ledger leaves them out,
-and only the reset groups, which keep them, use a two-level scan: rows are scanned in chunks of one
-key and one day, and a summary of each chunk carries counts and balances over to the next days.
+and only the reset groups, which keep them, use a two-level count: rows are counted in chunks of one
+key and one day, and the total of each chunk is carried over to the next days.
 """
 
 from __future__ import annotations
@@ -123,136 +123,37 @@ def _key_columns(events: DataFrame, keys: list[str]) -> tuple[DataFrame, list[st
     return events, [*cols][:-1], "_kd"
 
 
-def with_balances(events: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Add ``manual_stock``, ``reset_group``, ``current_stock``, ``prior_stock``, ``next_event_at``.
-
-    ``reset_group`` counts the count rows (non-NULL amount) at or before each row within
-    its key; ``current_stock`` is the running balance restarting at each count,
-    ``prior_stock`` the balance of the key's previous row (NULL for its first row), and
-    ``next_event_at`` the time of the key's next row (NULL for its last row).
-    ``keys`` defaults to the ledger key K; rows are walked in the pinned event order.
-    """
-    keys = keys or KEY
-    order = ledger_order(kind_col="_kind")
-    is_count = F.coalesce(F.col("transition_type") == COUNT_TYPE, F.lit(False))
-    manual = F.when(is_count, F.col("stock_change"))
-    # Changes a row adds to the running sum: a count adds nothing (a NULL-amount count
-    # behaves as a change of 0, since it cannot set the balance).
-    delta = F.when(is_count, F.when(F.col("stock_change").isNull(), F.lit(0))
-                   ).otherwise(F.col("stock_change"))
-
-    ev, kcols, dcol = _key_columns(
-        events.withColumns({"manual_stock": manual, "_kind": event_kind()}), keys)
-    # Events from merged_events() arrive hash-partitioned by these same columns, so the
-    # windows below add no exchange; other events are shuffled here by Spark.
-    ev = ev.withColumn("_delta", delta)
-    chunk_cols = [*kcols, dcol]
-
-    # Chunk summaries by hash aggregation, without sorting: counts sort last at their
-    # instant, so the rows after a chunk's last count are exactly the rows with a later
-    # time, and the balance at the chunk's end is that count plus their changes.  The
-    # last count's time comes first; its amount (the largest at that time) and the later
-    # changes come from one more pass over the rows, joined without a sort.
-    has_amount = F.col("manual_stock").isNotNull()
-    chunks = (ev.groupBy(*chunk_cols)
-              .agg(F.count("manual_stock").alias("_crg"), F.sum("_delta").alias("_csum"),
-                   F.max(F.when(has_amount, F.col("event_at"))).alias("_tl"),
-                   F.min("event_at").alias("_first_at")))
-    at_last = has_amount & F.col("event_at").eqNullSafe(F.col("_tl"))
-    tails = (ev.join(chunks.select(*chunk_cols, "_tl").hint("shuffle_hash"), on=chunk_cols,
-                     how="inner")
-             .groupBy(*chunk_cols)
-             .agg(F.sum(F.when(F.col("event_at") > F.col("_tl"), F.col("_delta"))).alias("_after"),
-                  F.max(F.when(at_last, F.col("manual_stock"))).alias("_last_amount")))
-    summary = chunks.join(tails.hint("shuffle_hash"), on=chunk_cols, how="inner").withColumn(
-        "_end_after_count", F.col("_last_amount") + F.coalesce(F.col("_after"), F.lit(0)))
-
-    # The rows: one sort per chunk serves every window below.
-    chunk = Window.partitionBy(*chunk_cols).orderBy(*order)
-    run = chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ev = ev.withColumns({
-        "_lrg": F.count("manual_stock").over(run),
-        "_lsum": F.sum(delta).over(run),
-    })
-    # Balance right after a count = its amount minus the chunk's running sum at that row,
-    # plus the running sum later on; same window spec, so no second sort.
-    anchor = F.when(F.col("manual_stock").isNotNull(),
-                    F.col("manual_stock") - F.coalesce(F.col("_lsum"), F.lit(0)))
-    previous = chunk.rowsBetween(Window.unboundedPreceding, -1)
-    ev = ev.withColumns({"_lanchor": F.last(anchor, ignorenulls=True).over(run),
-                         "_planchor": F.last(anchor, ignorenulls=True).over(previous),
-                         "_plrg": F.lag("_lrg").over(chunk),
-                         "_plsum": F.lag("_lsum").over(chunk),
-                         "_has_next": F.lead(F.lit(True)).over(chunk),
-                         "_lead_at": F.lead("event_at").over(chunk)})
-
-    over_days = Window.partitionBy(*kcols).orderBy(dcol)
-    upto = over_days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = over_days.rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumns({
-        "_p": F.sum(F.coalesce(F.col("_csum"), F.lit(0))).over(upto),
-        "_nn_prev": F.count("_csum").over(before),
-        "_rg_prev": F.coalesce(F.sum("_crg").over(before), F.lit(0)),
-    })
-    # A chunk with a count ends at (balance after its last count) + later changes; keep
-    # that end minus the prefix sum so later chunks only add their own prefix sum.
-    end_rel = F.when(F.col("_crg") > 0, F.col("_end_after_count") - F.col("_p"))
-    summary = summary.withColumns({
-        "_p_prev": F.coalesce(F.sum(F.coalesce(F.col("_csum"), F.lit(0))).over(before),
-                              F.lit(0)),
-        "_rel_prev": F.last(end_rel, ignorenulls=True).over(before),
-    })
-    carry = (F.when(F.col("_rel_prev").isNotNull(), F.col("_rel_prev") + F.col("_p_prev"))
-             .when(F.col("_nn_prev") > 0, F.col("_p_prev")))
-    summary = summary.select(*kcols, dcol, carry.alias("_carry"), F.col("_rg_prev"),
-                             F.lead("_first_at").over(over_days).alias("_next_first"))
-
-    ev = ev.join(summary, on=chunk_cols, how="inner")
-
-    def balance(rg: str, anchor_col: str, running: str) -> Column:
-        lsum = F.coalesce(F.col(running), F.lit(0))
-        return (F.when(F.col(rg) > 0, F.col(anchor_col) + lsum)
-                .when(F.col("_carry").isNull() & F.col(running).isNull(), F.lit(None))
-                .otherwise(F.coalesce(F.col("_carry"), F.lit(0)) + lsum))
-
-    prior = F.when(F.col("_plrg").isNull(), F.col("_carry")).otherwise(
-        balance("_plrg", "_planchor", "_plsum"))
-    out = ev.withColumns({"reset_group": F.col("_rg_prev") + F.col("_lrg"),
-                          "current_stock": balance("_lrg", "_lanchor", "_lsum").cast("bigint"),
-                          "prior_stock": prior.cast("bigint"),
-                          "next_event_at": F.when(F.col("_has_next"), F.col("_lead_at"))
-                          .otherwise(F.col("_next_first"))})
-    return out.drop(*kcols, dcol, "_kind", "_delta", "_lrg", "_lsum", "_lanchor",
-                    "_planchor", "_plrg", "_plsum", "_carry", "_rg_prev",
-                    "_has_next", "_lead_at", "_next_first")
-
-
-def running_count(ledger: DataFrame, flag_col: str, out_col: str = "_seq") -> DataFrame:
+def running_count(rows: DataFrame, flag_col: str, out_col: str = "_seq",
+                  type_col: str = "last_transition_type") -> DataFrame:
     """Add the number of rows with ``flag_col`` true at or before each row, per key.
 
-    Rows are walked in ledger order.  As in :func:`with_balances` the count is taken per
-    (key, day) chunk and carried across days through per-chunk totals, so one key's rows
-    are spread over many tasks; the totals come from an aggregate, not a second sort.
+    Rows are walked in ledger order.  The count is taken per (key, day) chunk and carried across
+    days through per-chunk totals, so one key's rows are spread over many tasks; the totals come
+    from an aggregate, not a second sort.
     """
-    keys = _chunk_key_exprs(KEY)
-    kcols, dcol = [*keys][:-1], "_kd"
-    df = ledger.withColumns({**keys, "_kind": event_kind("last_transition_type")})
+    df, kcols, dcol = _key_columns(rows.withColumn("_kind", event_kind(type_col)), KEY)
     flag = F.coalesce(F.col(flag_col), F.lit(False)).cast("long")
     chunk = (Window.partitionBy(*kcols, dcol)
-             .orderBy(*ledger_order("last_transition_type", "_kind"))
+             .orderBy(*ledger_order(type_col, "_kind"))
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    df = df.withColumn("_local", F.sum(flag).over(chunk))
     earlier = Window.partitionBy(*kcols).orderBy(dcol).rowsBetween(Window.unboundedPreceding, -1)
     totals = (df.groupBy(*kcols, dcol).agg(F.sum(flag).alias("_n"))
               .select(*kcols, dcol, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
-    return (df.join(totals, on=[*kcols, dcol], how="inner")
+    return (df.withColumn("_local", F.sum(flag).over(chunk))
+            .join(totals, on=[*kcols, dcol], how="inner")
             .withColumn(out_col, F.col("_before") + F.col("_local"))
-            .drop(*keys, "_kind", "_local", "_before"))
+            .drop(*kcols, dcol, "_kind", "_local", "_before"))
 
 
 def reset_groups(events: DataFrame) -> DataFrame:
-    """Stock events numbered by how many counts of their key came at or before them."""
-    return with_balances(events).select(*EVENT_COLUMNS, "manual_stock", "reset_group")
+    """Stock events numbered by how many counts of their key came at or before them.
+
+    A count without an amount resets nothing and is not counted.
+    """
+    manual = F.when(F.col("transition_type") == COUNT_TYPE, F.col("stock_change"))
+    rows = events.withColumn("manual_stock", manual).withColumn("_resets", F.col("manual_stock").isNotNull())
+    return (running_count(rows, "_resets", "reset_group", "transition_type")
+            .select(*EVENT_COLUMNS, "manual_stock", "reset_group"))
 
 
 def events_until(events: DataFrame, until) -> DataFrame:

@@ -1,13 +1,12 @@
-"""The day-chunked running scan equals a plain sequential fold."""
+"""The ledger and the day-chunked reset groups equal a plain sequential fold."""
 
 import datetime as dt
 import random
 
 import brute
 import pytest
-from pyspark.sql import functions as F
 
-from larder.operators.ledger import EVENT_COLUMNS, ledger_from_events, with_balances
+from larder.operators.ledger import EVENT_COLUMNS, ledger_from_events, reset_groups
 
 TYPES = ["stock added", "sold", "manual adjustment", "waste", "donation", "sale", None]
 
@@ -40,12 +39,16 @@ def test_random_events_match_fold(spark, seed):
           e["transition_type"], e["stock_change"]) for e in events],
         "location_name string, event_at timestamp_ntz, product_item_supplier_batch_id string, "
         "product_id string, product_name string, transition_type string, stock_change bigint")
-    got = with_balances(df).select(*EVENT_COLUMNS, "current_stock", "prior_stock", "reset_group",
-                                   "next_event_at")
-    expected = [(e["location_name"], e["event_at"], e["batch"], e["product_id"], e["product_name"],
-                 e["transition_type"], e["stock_change"], e["current_stock"], e["prior_stock"],
-                 e["reset_group"], e["next_event_at"]) for e in brute.ledger(events)]
-    assert _as_tuples(got.collect()) == _as_tuples(expected)
+    renamed = ["last_transition_type" if c == "transition_type" else c for c in EVENT_COLUMNS]
+    got = ledger_from_events(df, with_prior=True, with_next=True).select(
+        *renamed, "current_stock", "prior_stock", "next_event_at")
+    folded = brute.ledger(events)
+    plain = lambda e, *more: tuple(e[c] for c in ("location_name", "event_at", "batch", "product_id", "product_name",
+                                                  "transition_type", "stock_change", *more))
+    assert _as_tuples(got.collect()) == _as_tuples(
+        plain(e, "current_stock", "prior_stock", "next_event_at") for e in folded)
+    groups = reset_groups(df).select(*EVENT_COLUMNS, "reset_group")
+    assert _as_tuples(groups.collect()) == _as_tuples(plain(e, "reset_group") for e in folded)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -66,13 +69,11 @@ def test_given_tables_match_fold(spark, data_dir, folder):
 
 
 def test_hot_key_spread_over_days(spark):
-    """One key holding most rows is scanned in per-day chunks, not in one task."""
-    rows = [("N", dt.datetime(2024, 1, 1) + dt.timedelta(hours=h), "B1", "P1", "Soup", "sold", -1)
-            for h in range(24 * 30)]
+    """Counts of one key holding all rows are carried from day to day."""
+    rows = [("N", dt.datetime(2024, 1, 1) + dt.timedelta(hours=h), "B1", "P1", "Soup",
+             "sold" if h % 5 else "manual adjustment", 1) for h in range(24 * 30)]
     df = spark.createDataFrame(rows, ",".join(
         ["location_name string", "event_at timestamp_ntz", "product_item_supplier_batch_id string",
          "product_id string", "product_name string", "transition_type string", "stock_change bigint"]))
-    out = with_balances(df)
-    chunks = out.select(F.to_date("event_at")).distinct().count()
-    assert chunks == 30
-    assert out.agg(F.min("current_stock")).first()[0] == -24 * 30
+    found = [r.reset_group for r in reset_groups(df).orderBy("event_at").collect()]
+    assert found == [h // 5 + 1 for h in range(24 * 30)]
