@@ -22,11 +22,12 @@ PAIR = ["location_name", "product_name"]
 
 def demand_forecast(order_facts: DataFrame, cut: str | _dt.datetime = "2024-12-01",
                     horizon_days: int = 14, history_weeks: int = 8,
-                    active_days: int = 28) -> DataFrame:
+                    active_days: int = 28, average: bool = False) -> DataFrame:
     """Predicted units per (location, product, day) for ``horizon_days`` from ``cut``.
 
     Only order lines before ``cut`` are read.  Pairs are those with a sale in the
-    ``active_days`` before the cut.
+    ``active_days`` before the cut.  ``average`` predicts the mean instead of the median: further off on most
+    days, but right in sum for products that sell in bursts, whose median is often 0.
     """
     c = ts_literal(cut)
     cut_day = F.to_date(c)
@@ -43,7 +44,7 @@ def demand_forecast(order_facts: DataFrame, cut: str | _dt.datetime = "2024-12-0
     history = (grid.join(daily, on=[*PAIR, "day"], how="left")
                .withColumn("units", F.coalesce(F.col("units"), F.lit(0)).cast("double")))
     profile = (history.groupBy(*PAIR, F.dayofweek("day").alias("_dow"))
-               .agg(F.median("units").alias("predicted_units")))
+               .agg((F.avg if average else F.median)("units").alias("predicted_units")))
     targets = pairs.select(*PAIR, F.explode(F.sequence(cut_day, F.date_add(cut_day, horizon_days - 1)))
                            .alias("day"))
     return (targets.withColumn("_dow", F.dayofweek("day"))

@@ -11,7 +11,7 @@ from larder.functions.columns import SOLD_TYPE, ts_literal
 from larder.operators.staging import BATCH
 
 
-def _expiry(batches: DataFrame) -> DataFrame:
+def latest_expiry(batches: DataFrame) -> DataFrame:
     """The latest expiry date of each batch."""
     return batches.groupBy(BATCH).agg(F.max("expiry_date").alias("expiry_date"))
 
@@ -23,7 +23,7 @@ def newer_batch_sold_first(ledger_with_next: DataFrame, batches: DataFrame) -> D
     day that it covers before the batch expires, so a sale meets only the stock of its own
     fridge, product and day, and one older batch is enough to settle it.
     """
-    rows = ledger_with_next.where(F.col("event_at").isNotNull()).join(_expiry(batches), BATCH)
+    rows = ledger_with_next.where(F.col("event_at").isNotNull()).join(latest_expiry(batches), BATCH)
     sales = (rows.where(F.col("last_transition_type") == SOLD_TYPE)
              .select("location_name", "product_id", "product_name", "event_at", "expiry_date",
                      F.to_date("event_at").alias("day"), (-F.col("stock_change")).alias("units")))
@@ -56,7 +56,7 @@ def expiry_write_off_forecast(batch_stock: DataFrame, batches: DataFrame, foreca
     """
     first = F.to_date(ts_literal(cut))
     pair = ["location_name", "product_name"]
-    expiring = (batch_stock.where(F.col("current_stock") > 0).join(_expiry(batches), BATCH)
+    expiring = (batch_stock.where(F.col("current_stock") > 0).join(latest_expiry(batches), BATCH)
                 .where(F.col("expiry_date").between(first, F.date_add(first, days - 1)))
                 .groupBy(*pair, F.col("expiry_date").alias("day")).agg(F.sum("current_stock").alias("stock")))
     to_date = Window.partitionBy(*pair).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)

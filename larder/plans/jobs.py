@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import (approx, assortment, deliveries, forecast, freshness, ledger,
-                              ledger_reports, quality, recall, reconciliation, restatement, sales,
-                              stock, transfers, turnover)
+                              ledger_reports, quality, recall, reconciliation, refresh_rates, restatement,
+                              restocking, sales, stock, transfers, turnover)
 from larder.operators import staging as stg
 from larder.operators.star import build_dims, build_facts
 from larder.plans import build as builder
@@ -415,6 +415,28 @@ def expiry_write_off_forecast(spark: SparkSession, root: str, cut=FORECAST_CUT,
     return freshness.expiry_write_off_forecast(on_hand, m.dims.batches, demand, cut, days)
 
 
+def restocking_plan(spark: SparkSession, root: str, cut=FORECAST_CUT, days: int = 3, average: bool = False) -> DataFrame:
+    """What to bring to each fridge so that stock meets demand until the next delivery.
+
+    Demand is that of :func:`demand_forecast`; ``average`` plans for mean sales, which also covers rare sellers.
+    """
+    m = _model(spark, root)
+    on_hand = stock.batch_stock_as_of(ledger.stock_ledger(m.facts, until=cut, latest=True), cut)
+    demand = forecast.demand_forecast(m.facts.orders, cut, horizon_days=days, average=average)
+    return restocking.restocking_plan(on_hand, m.dims.batches, demand, cut, days)
+
+
+def lost_sales_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Units that fridges failed to sell of products that were sold out."""
+    m = _model(spark, root)
+    return restocking.lost_sales_estimate(ledger.stock_ledger(m.facts, with_next=True), m.dims.batches)
+
+
+def snapshot_refresh_rates(spark: SparkSession, root: str, hours=(1, 6, 24, 168)) -> DataFrame:
+    """How stale stored snapshots get, and how much is recomputed, at several refresh intervals."""
+    return refresh_rates.snapshot_refresh_rates(stg.stage_all(read_raw(spark, root), with_loaded_at=True), hours)
+
+
 def recall_reach(spark: SparkSession, root: str, product_id=None) -> DataFrame:
     m = _model(spark, root)
     shared_work_dir(spark, "recall")
