@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +59,10 @@ class Remembered(dict):
 
     spent = 0
 
+    def lacking(self, words: Iterable[str]) -> set[str]:
+        """The words not met before.  Each is looked up: ``set.difference`` would walk through all that is kept."""
+        return {word for word in words if word not in self}
+
     def settle(self, new: Collection[str], size: int) -> None:
         """Keep the words just added if their results and themselves, of ``size`` bytes, still fit; else forget them."""
         size += sum(200 + 4 * len(word) for word in new)  # at most, with what Python adds to each

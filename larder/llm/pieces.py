@@ -185,7 +185,7 @@ class Vocabulary:
             return np.zeros(0, np.int32)
         chars = text.decode("utf-8", "surrogateescape").replace(BLANK, REAL_BLANK).replace(" ", BLANK)
         parts, known = self.parts.findall(BLANK + chars), self.known
-        new = set(parts).difference(known)
+        new = known.lacking(parts)
         for part in new:
             known[part] = array("i", self.best(part)).tobytes()
         ids = np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int32)

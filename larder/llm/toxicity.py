@@ -119,7 +119,7 @@ class Machine:
         found = []
         for first in range(0, len(texts), DOCS_AT_ONCE):
             tokens = [tokens_of(text) for text in texts[first : first + DOCS_AT_ONCE]]
-            new = list(set().union(*tokens).difference(self.known))
+            new = list(self.known.lacking(set().union(*tokens)))
             for i in range(0, len(new), 20_000):
                 part = new[i : i + 20_000]
                 self.known.update(zip(part, self.word_margins([plain(t) for t in part]).tolist()))

@@ -8,7 +8,7 @@ import time
 import pytest
 
 from larder.llm import licenses, page_text, pieces
-from larder.llm.common import utf8
+from larder.llm.common import Remembered, utf8
 
 
 def test_licenses_by_priority_and_containment(spark):
@@ -157,6 +157,17 @@ def test_pieces_are_those_of_the_model(vocabulary):
     assert [vocabulary.encode(t.encode()).tolist() for t in texts] == [model.encode(t) for t in texts]
 
 
+def test_remembered_parts_are_looked_up_not_walked(vocabulary):
+    class Kept(Remembered):
+        def __iter__(self):
+            raise AssertionError("a text must not cost more as more parts are kept")
+
+    small = pieces.Vocabulary(vocabulary.scored, vocabulary.byte_ids, merges=vocabulary.merges)
+    small.known = Kept()
+    for text in (b"the first text", b"the second text"):
+        assert small.encode(text).tolist() == vocabulary.encode(text).tolist()
+
+
 def test_pieces_have_the_best_score():
     scored = [("▁", 0, -3.0), ("a", 1, -2.0), ("b", 2, -2.0), ("ab", 3, -2.5), ("▁a", 4, -2.2), ("bab", 5, -3.5), ("ba", 6, -3.9)]
     small, worth = pieces.Vocabulary(scored, list(range(10, 266))), {i: s for _, i, s in scored}
