@@ -3,9 +3,12 @@
 The three raw event tables arrive as files and are read as streams with declared schemas; the reference
 tables (locations, products, batches, stages) are static.  Staging and the dimension lookups turn the
 rows into stock events, and Spark keeps the events of each lot, one batch in one fridge, as keyed state.  A micro-batch
-touches only the lots it brings rows for.  Each is walked again from its first event, because a
+walks only the lots it brings rows for.  Each is walked again from its first event, because a
 late row changes every balance after it, and a lot is small: it is delivered once and expires within days.
 
+Lots share a state by the production day of their batch and a hash, since handing a state to Python costs far more
+than walking a lot.  New rows concern recent days, so the states of older days stay as they are.
+
 What comes out is a list of revisions: a balance or an alert that holds from now on (+1) or no longer (-1).  Spark's file
 sink stores them exactly once, across stops and restarts, and shows a micro-batch as a whole.  Summed, they give the
 stock and the alerts as they stand.
@@ -33,7 +36,7 @@ from larder.sources.schemas import COUNTS, ORDERS, TRANSITIONS
 ALERT_COLUMNS = ["location_name", BATCH, "product_id", "product_name", "event_at", "last_transition_type", "current_stock"]
 REVISIONS = (f"kind string, location_name string, {BATCH} string, product_id string, product_name string, event_at timestamp_ntz, "
              "last_transition_type string, current_stock bigint, revision int")
-_EVENT = {"product_id": str, "product_name": str, "at": int, "_tag": str, "transition_type": str, "amount": int}  # at: microseconds
+SHARES = 64  # states of one production day
 _KINDS = {STOCK_ADDED_TYPE: 0, SOLD_TYPE: 2, COUNT_TYPE: 3}
 
 
@@ -80,20 +83,25 @@ def standing(events: list[list]) -> Counter:
     return found
 
 
-def revise(lot: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a micro-batch's events to a lot, and say what holds now and what no longer does."""
-    known = json.loads(state.get[0]) if state.exists else []
-    whole = list(known)
+def revise(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add a micro-batch's events to their lots, and say what holds now and what no longer does."""
+    lots = {tuple(lot): events for lot, events in json.loads(state.get[0])} if state.exists else {}
+    new: dict[tuple, list] = {}
     for rows in batches:
-        columns = [[None if pd.isna(value) else convert(value) for value in rows[name]] for name, convert in _EVENT.items()]
-        whole += map(list, zip(*columns))
-    state.update((json.dumps(whole),))
-    before, after = standing(known), standing(whole)
-    revisions = [(row, 1) for row in (after - before).elements()] + [(row, -1) for row in (before - after).elements()]
+        for location, batch, product, name, at, tag, kind, amount in map(json.loads, rows["event"]):
+            event = [product, name, at and int(at), tag, kind, amount and int(amount)]
+            new.setdefault((location, batch), []).append(event)
+    revisions = []
+    for lot, events in new.items():
+        known = lots.get(lot, [])
+        lots[lot] = known + events
+        before, after = standing(known), standing(lots[lot])
+        for rows, sign in ((after - before, 1), (before - after, -1)):
+            revisions += [(kind, *lot, *row, sign) for kind, *row in rows.elements()]
+    state.update((json.dumps([*lots.items()]),))
     if revisions:
-        yield pd.DataFrame([(kind, *lot, product, name, at, how, stock, sign) for (kind, product, name, at, how, stock), sign in revisions],
-                           columns=["kind", "location_name", BATCH, "product_id", "product_name", "at", "last_transition_type",
-                                    "current_stock", "revision"]).astype({"at": "Int64", "current_stock": "Int64"})
+        yield pd.DataFrame(revisions, columns=["kind", "location_name", BATCH, "product_id", "product_name", "at", "last_transition_type",
+                                               "current_stock", "revision"]).astype({"at": "Int64", "current_stock": "Int64"})
 
 
 def stock_revisions(spark: SparkSession, landing: dict[str, str], reference: RawTables,
@@ -106,11 +114,16 @@ def stock_revisions(spark: SparkSession, landing: dict[str, str], reference: Raw
     raw = reference.replace(orders=arriving("src_orders", ORDERS), transitions=arriving("src_inventory_transitions", TRANSITIONS),
                             counts=arriving("src_inventory_counts", COUNTS))
     staged = stage_all(raw)
-    events = event_rows(build_facts(staged, build_dims(staged))).where(F.col("product_name").isNotNull())
+    dims = build_dims(staged)
+    events = event_rows(build_facts(staged, dims)).where(F.col("product_name").isNotNull())
+    made = dims.batches.groupBy(BATCH).agg(F.min("production_date").alias("made"))  # an event with a product has a batch
     at = F.unix_micros(F.col("event_at").cast("timestamp"))
-    found = (events.select("location_name", BATCH, "product_id", "product_name", at.alias("at"), "_tag", "transition_type",
-                           F.col("_amount").alias("amount"))
-             .groupBy("location_name", BATCH)
+    event = F.array("location_name", BATCH, "product_id", "product_name", at.cast("string"), "_tag", "transition_type",
+                    F.col("_amount").cast("string"))
+    share = F.pmod(F.xxhash64("location_name", BATCH), F.lit(SHARES))
+    found = (events.join(made, BATCH)
+             .select("made", share.alias("share"), F.to_json(event).alias("event"))
+             .groupBy("made", "share")
              .applyInPandasWithState(revise, REVISIONS.replace("event_at timestamp_ntz", "at bigint"), "events string", "append",
                                      GroupStateTimeout.NoTimeout))
     return found.withColumn("event_at", F.timestamp_micros("at").cast("timestamp_ntz")).drop("at")

@@ -1,5 +1,8 @@
 """The live view and alerts are right after each arrival, late rows included, across restarts."""
 
+import json
+
+import pandas as pd
 from pyspark.sql import functions as F
 
 from larder.operators.ledger import stock_ledger
@@ -33,3 +36,26 @@ def test_view_and_alerts_after_each_arrival(spark, data_dir, scratch):
         assert _rows(live.live_stock(spark, f"{scratch}/revisions").select(columns)) == _rows(stock_as_of(ledger, "9999-12-31").select(columns))
         expected = ledger.where("current_stock <= 0 and (prior_stock is null or prior_stock > 0)").select(live.ALERT_COLUMNS)
         assert _rows(live.low_stock_alerts(spark, f"{scratch}/revisions")) == _rows(expected)
+
+
+class Kept:
+    """A group's state, without a stream."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_lots_of_one_day_share_a_state():
+    def arrive(*events):
+        rows = pd.DataFrame({"event": [json.dumps(["fridge", lot, "p", "soup", str(at), tag, kind, str(n)]) for lot, at, tag, kind, n in events]})
+        return [[*zip(found["kind"], found[live.BATCH], found["current_stock"], found["revision"])]
+                for found in live.revise(("day", 0), iter([rows]), state)]
+
+    state = Kept()
+    assert arrive(("a", 1, "in", "stock added", 5), ("b", 1, "in", "stock added", 2)) == [[("stock", "a", 5, 1), ("stock", "b", 2, 1)]]
+    (found,) = arrive(("b", 2, "sold", "sold", -2))
+    assert sorted(found) == [("alert", "b", 0, 1), ("stock", "b", 0, 1), ("stock", "b", 2, -1)]
+    (found,) = arrive(("a", 3, "sold", "sold", -1))
+    assert sorted(found) == [("stock", "a", 4, 1), ("stock", "a", 5, -1)]
