@@ -8,7 +8,7 @@ piece relaxes the best score of the position from the one where it starts.  Walk
 gives the pieces.  Characters that are no piece by themselves are written as byte pieces, so decoding
 gives back the very bytes.
 
-A text is read in parts that no piece can straddle, blank-led words as a rule, and each worker
+A text is read in parts that no piece can straddle, words and runs of signs as a rule, and each worker
 keeps the pieces of many parts it has met, from one task to the next.  NULL and empty texts have no pieces.
 Repeated rows are encoded alike, and an empty table gives an empty one.
 """
@@ -84,9 +84,17 @@ class Vocabulary:
 
     @cached_property
     def parts(self) -> re.Pattern:
-        """Splits before each run of blanks, unless some piece has a blank after another character."""
-        inner = any(BLANK in piece.lstrip(BLANK) for piece, _, _ in self.scored)
-        return re.compile(".+" if inner else f"{BLANK}*[^{BLANK}]+|{BLANK}+", re.S)
+        """Splits before each run of blanks, and between letters (or digits) and signs, where no piece has both.
+
+        A word then is one part, whatever signs stand around it, so it is met again more often.
+        """
+        bare = [piece.lstrip(BLANK) for piece, _, _ in self.scored]
+        if any(BLANK in piece for piece in bare):
+            return re.compile(".+", re.S)
+        beside = {a if a.isalnum() else b for piece in bare for a, b in pairwise(piece) if a.isalnum() != b.isalnum()}
+        joint = re.escape("".join(sorted(beside)))  # letters that some piece has beside a sign: no split around them
+        apart = f"(?![{joint}])" if joint else ""
+        return re.compile(f"{BLANK}*(?:[^\\W_{joint}]++{apart}|(?:[^\\w{BLANK}]|_)++{apart}|[^{BLANK}]+)|{BLANK}+")
 
     @cached_property
     def single(self) -> frozenset[str]:

@@ -168,6 +168,14 @@ def test_remembered_parts_are_looked_up_not_walked(vocabulary):
         assert small.encode(text).tolist() == vocabulary.encode(text).tolist()
 
 
+def test_signs_around_a_word_do_not_make_it_a_new_part(vocabulary):
+    small, read = pieces.Vocabulary(vocabulary.scored, vocabulary.byte_ids, merges=vocabulary.merges), []
+    small.best = lambda part: read.append(part) or vocabulary.best(part)
+    text = "gorlam gorlam, (gorlam) gorlam; 'gorlam'\ngorlam. 5 m². (x²) a_b"  # a made-up word
+    assert small.encode(text.encode()).tolist() == vocabulary.best("▁" + text.replace(" ", "▁"))
+    assert sorted(part for part in read if "gorlam" in part) == ["gorlam", "▁gorlam"]
+
+
 def test_pieces_have_the_best_score():
     scored = [("▁", 0, -3.0), ("a", 1, -2.0), ("b", 2, -2.0), ("ab", 3, -2.5), ("▁a", 4, -2.2), ("bab", 5, -3.5), ("ba", 6, -3.9)]
     small, worth = pieces.Vocabulary(scored, list(range(10, 266))), {i: s for _, i, s in scored}
