@@ -201,7 +201,10 @@ def merge_event_rows(rows: DataFrame, by_day: bool = False, versions: Sequence[s
     ``versions`` belong to different ledgers.
     """
     keys = _chunk_key_exprs(KEY) if by_day else {}
-    rows = rows.withColumns(keys).repartition(*keys) if by_day else rows.repartition("location_name", BATCH)
+    # With a number given, adaptive execution does not merge the partitions: sorting and summing take some 15 times
+    # the memory of the shuffled bytes, so merged ones would fill a task.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.withColumns(keys).repartition(parts, *(keys or ["location_name", BATCH]))
     is_count = F.col("_tag") == "count"
     grouped = (rows.withColumn("_count_amount", F.when(is_count, F.col("_amount")))
                .groupBy(*keys, *versions, "_tag", "location_name", "event_at", BATCH, "product_id",

@@ -6,7 +6,9 @@ import random
 import brute
 import pytest
 
-from larder.operators.ledger import EVENT_COLUMNS, ledger_from_events, reset_groups
+from pyspark.sql import functions as F
+
+from larder.operators.ledger import EVENT_COLUMNS, ledger_from_events, merge_event_rows, reset_groups
 
 TYPES = ["stock added", "sold", "manual adjustment", "waste", "donation", "sale", None]
 
@@ -77,3 +79,14 @@ def test_hot_key_spread_over_days(spark):
          "product_id string", "product_name string", "transition_type string", "stock_change bigint"]))
     found = [r.reset_group for r in reset_groups(df).orderBy("event_at").collect()]
     assert found == [h // 5 + 1 for h in range(24 * 30)]
+
+
+def test_partitions_of_the_ledger_are_not_merged_into_large_tasks(spark):
+    """Made-up lots, few enough to fit one partition, still spread over all that the session asks for."""
+    rows = spark.createDataFrame(
+        [("sold", "N", None, f"B{i}", "P", "Soup", "sold", -1) for i in range(500)],
+        "_tag string, location_name string, event_at timestamp_ntz, product_item_supplier_batch_id string, "
+        "product_id string, product_name string, transition_type string, _amount bigint")
+    ledger = ledger_from_events(merge_event_rows(rows))
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert ledger.rdd.getNumPartitions() == wanted > 1
