@@ -53,9 +53,33 @@ def load_incremental(wh: Warehouse, name: str, rows: DataFrame, time_col: str =
     wh.append(name, rows)
 
 
-def load_missing(wh: Warehouse, name: str, rows: DataFrame) -> None:
-    """Append the rows that the target lacks, counting copies; its stored rows stay in place."""
-    wh.append(name, rows.exceptAll(wh.read(name).select(*rows.columns)) if wh.exists(name) else rows)
+def _with_print(rows: DataFrame) -> DataFrame:
+    """Add 128 bits that equal rows share.  NULLs are numbered too, as the hash passes over them."""
+    names = rows.columns
+    nulls = F.concat(*[F.when(F.col(name).isNull(), "1").otherwise("0") for name in names])
+    return rows.withColumns({"_print": F.xxhash64(nulls, *names), "_print2": F.xxhash64(*reversed(names), nulls)})
+
+
+def load_missing(wh: Warehouse, name: str, rows: DataFrame, time_col: str = "created_at") -> None:
+    """Append the rows that the target lacks, counting copies; its stored rows stay in place.
+
+    Fingerprints of all rows are compared first, since whole rows are many times wider.  Those that the target has
+    too few of are stored, so that Spark knows how few they are, and only their rows are compared as a whole.
+    """
+    if not wh.exists(name):
+        wh.append(name, rows)
+        return
+    prints = ["_print", "_print2"]
+    source, stored = _with_print(rows), _with_print(wh.read(name).select(*rows.columns))
+    count = lambda some, sign: some.select(*prints, F.col(time_col).alias("_at"), F.lit(sign).alias("_n"))
+    wh.overwrite(f"{name}_lacking", count(source, 1).unionByName(count(stored, -1)).groupBy(*prints, "_at").agg(F.sum("_n").alias("_n"))
+                 .where("_n > 0").drop("_n"))
+    lacking = wh.read(f"{name}_lacking")
+    # The times alone go first: Spark filters by them before it looks up dimensions.
+    times = lacking.select("_at").distinct()
+    short = lambda some: (some.join(times, F.col(time_col).eqNullSafe(F.col("_at")), "left_semi")
+                          .join(lacking, prints, "left_semi").drop(*prints))
+    wh.append(name, short(source).exceptAll(short(stored)))
 
 
 def _store(wh: Warehouse, name: str, rows: DataFrame, load: Load) -> DataFrame:

@@ -45,3 +45,18 @@ def test_backfill_completes_the_stored_tables(spark, data_dir, scratch):
         a, b = part.read(name), whole.read(name)
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
     assert all(r.rows_added == 0 for r in build.backfill(raw, part).collect())
+
+
+def test_missing_rows_are_found_by_narrow_fingerprints(spark, scratch):
+    schema = "a string, b string, created_at timestamp_ntz"
+    at = dt.datetime(2024, 5, 1)
+    stored = [("x", None, at), ("x", "y", at), ("x", "y", at), ("gone", "y", at)]
+    source = [("x", None, at), (None, "x", at), ("x", "y", at), ("x", "y", at), ("x", "y", at), ("x", "y", None), (None, None, None)]
+    wh, rows = Warehouse(spark, scratch), lambda found: sorted(map(repr, map(tuple, found.collect())))
+    build.load_missing(wh, "t", spark.createDataFrame(stored, schema))
+    build.load_missing(wh, "t", spark.createDataFrame(source, schema))
+    added = [(None, "x", at), ("x", "y", at), ("x", "y", None), (None, None, None)]
+    assert rows(wh.read("t")) == sorted(map(repr, stored + added))
+    # Only these were compared as whole rows.
+    lacking = wh.read("t_lacking")
+    assert lacking.count() == len(added) and not {"a", "b"} & set(lacking.columns)
