@@ -17,6 +17,8 @@ stock and the alerts as they stand.
 from __future__ import annotations
 
 import json
+import zlib
+from base64 import b64decode, b64encode
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -36,26 +38,27 @@ from larder.sources.schemas import COUNTS, ORDERS, TRANSITIONS
 ALERT_COLUMNS = ["location_name", BATCH, "product_id", "product_name", "event_at", "last_transition_type", "current_stock"]
 REVISIONS = (f"kind string, location_name string, {BATCH} string, product_id string, product_name string, event_at timestamp_ntz, "
              "last_transition_type string, current_stock bigint, revision int")
+_REVISION_COLUMNS = ["kind", "location_name", BATCH, "product_id", "product_name", "at", "last_transition_type", "current_stock", "revision"]
 SHARES = 64  # states of one production day
 _KINDS = {STOCK_ADDED_TYPE: 0, SOLD_TYPE: 2, COUNT_TYPE: 3}
 
 
-def _nulls_first(value) -> tuple:
-    return (value is not None, value if value is not None else 0)
+def _walk_order(row: tuple) -> tuple:
+    """Ledger order within a lot, one product after the other; missing values come first."""
+    product, _, at, kind, change = row
+    return (product is not None, product or "", at is not None, at or 0, _KINDS.get(kind, 1), kind is not None, kind or "",
+            change is not None, change or 0)
 
 
 def balances(events: Iterable[list]) -> Iterator[tuple]:
     """(product id, product name, at, type, change, balance before, balance) of one lot's events in ledger order."""
-    merged: dict[tuple, list] = {}
-    for number, (*key, amount) in enumerate(events):
-        apart = number if key[3] == "count" else None  # counts stay separate rows
-        merged.setdefault((*key, apart), []).append(amount)
-    rows = []
-    for (product, name, at, _, kind, _), amounts in merged.items():
-        known = [amount for amount in amounts if amount is not None]
-        rows.append((product, name, at, kind, sum(known) if known else None))
-    text = lambda value: (value is not None, value or "")
-    rows.sort(key=lambda r: (text(r[0]), _nulls_first(r[2]), _KINDS.get(r[3], 1), text(r[3]), _nulls_first(r[4])))
+    merged: dict[tuple, int | None] = {}
+    for number, (product, name, at, tag, kind, amount) in enumerate(events):
+        key = product, name, at, kind, tag, number if tag == "count" else None  # counts stay separate rows
+        known = merged.get(key)
+        merged[key] = amount if known is None else known if amount is None else known + amount
+    rows = [(*key[:4], change) for key, change in merged.items()]
+    rows.sort(key=_walk_order)
     product = stock = before = None
     for row in rows:
         if row[0] != product:
@@ -69,39 +72,59 @@ def balances(events: Iterable[list]) -> Iterator[tuple]:
         before = stock
 
 
+def _last_order(row: tuple) -> tuple:
+    """Which of the rows of one product name and instant is the last."""
+    product, _, _, kind, change, _, stock = row
+    return (_KINDS.get(kind, 1), kind is not None, kind or "", change is not None, change or 0, product, stock is not None, stock or 0)
+
+
 def standing(events: list[list]) -> Counter:
     """What holds after a lot's events: the last balance of each product name, and the alerts, with how often."""
     found, last = Counter(), {}
-    for product, name, at, kind, change, before, stock in balances(events):
+    for row in balances(events):
+        product, name, at, kind, _, before, stock = row
         if stock is not None and stock <= 0 and (before is None or before > 0):
             found["alert", product, name, at, kind, stock] += 1
         if at is not None:
-            order = (at, _KINDS.get(kind, 1), (kind is not None, kind or ""), _nulls_first(change), product, _nulls_first(stock))
-            if name not in last or order > last[name][0]:
-                last[name] = order, ("stock", product, name, at, kind, stock)
-    found.update(row for _, row in last.values())
+            known = last.get(name)
+            if known is None or at > known[2] or at == known[2] and _last_order(row) > _last_order(known):
+                last[name] = row
+    for product, name, at, kind, _, _, stock in last.values():
+        found["stock", product, name, at, kind, stock] += 1
     return found
 
 
+def pack(lots: dict[tuple, list]) -> str:
+    """The events of some lots as short text: Spark keeps the states of all lots in memory."""
+    return b64encode(zlib.compress(json.dumps([*lots.items()], separators=(",", ":")).encode(), 1)).decode()
+
+
+def unpack(text: str) -> dict[tuple, list]:
+    """The lots of :func:`pack`, or of a checkpoint that holds them as plain JSON."""
+    return {tuple(lot): events for lot, events in json.loads(text if text.startswith("[") else zlib.decompress(b64decode(text)))}
+
+
 def revise(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Add a micro-batch's events to their lots, and say what holds now and what no longer does."""
-    lots = {tuple(lot): events for lot, events in json.loads(state.get[0])} if state.exists else {}
+    lots = unpack(state.get[0]) if state.exists else {}
     new: dict[tuple, list] = {}
     for rows in batches:
-        for location, batch, product, name, at, tag, kind, amount in map(json.loads, rows["event"]):
+        for location, batch, product, name, at, tag, kind, amount in json.loads(f"[{','.join(rows['event'])}]"):
             event = [product, name, at and int(at), tag, kind, amount and int(amount)]
             new.setdefault((location, batch), []).append(event)
     revisions = []
     for lot, events in new.items():
         known = lots.get(lot, [])
         lots[lot] = known + events
-        before, after = standing(known), standing(lots[lot])
-        for rows, sign in ((after - before, 1), (before - after, -1)):
-            revisions += [(kind, *lot, *row, sign) for kind, *row in rows.elements()]
-    state.update((json.dumps([*lots.items()]),))
+        changes = standing(lots[lot])
+        if known:
+            changes.subtract(standing(known))
+        for (kind, *row), times in changes.items():
+            revisions += [(kind, *lot, *row, 1 if times > 0 else -1)] * abs(times)
+    state.update((pack(lots),))
     if revisions:
-        yield pd.DataFrame(revisions, columns=["kind", "location_name", BATCH, "product_id", "product_name", "at", "last_transition_type",
-                                               "current_stock", "revision"]).astype({"at": "Int64", "current_stock": "Int64"})
+        columns = dict(zip(_REVISION_COLUMNS, map(list, zip(*revisions))))
+        yield pd.DataFrame(columns | {name: pd.array(columns[name], "Int64") for name in ("at", "current_stock")})
 
 
 def stock_revisions(spark: SparkSession, landing: dict[str, str], reference: RawTables,

@@ -59,3 +59,16 @@ def test_lots_of_one_day_share_a_state():
     assert sorted(found) == [("alert", "b", 0, 1), ("stock", "b", 0, 1), ("stock", "b", 2, -1)]
     (found,) = arrive(("a", 3, "sold", "sold", -1))
     assert sorted(found) == [("stock", "a", 4, 1), ("stock", "a", 5, -1)]
+
+
+def test_states_are_stored_packed():
+    """Spark keeps the states of all lots in memory, so they must be far smaller than their events."""
+    sales = [["p", "soup", at, "sold", "sold", -1] for at in range(1000)]
+    plain = json.dumps([[["fridge", "a"], sales]])
+    state = Kept()
+    state.update((plain,))  # as in a checkpoint that holds plain JSON
+    rows = pd.DataFrame({"event": [json.dumps(["fridge", "a", "p", "soup", "1000", "sold", "sold", "-1"])]})
+    (found,) = live.revise(("day", 0), iter([rows]), state)
+    assert sorted(zip(found["kind"], found["current_stock"], found["revision"])) == [("stock", -1001, 1), ("stock", -1000, -1)]
+    assert len(state.get[0]) < len(plain) / 4
+    assert live.unpack(state.get[0]) == {("fridge", "a"): [*sales, ["p", "soup", 1000, "sold", "sold", -1]]}
